@@ -22,29 +22,19 @@ def count_by(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFra
 
 
 def count_changelog(
-    df: DataFrame, key: str, order: Sequence[str], name: str = "count"
+    df: DataFrame, key: str, order: Sequence[str], name: str = "count", buckets: int | None = None
 ) -> DataFrame:
     """The running total of each key after every row, in ``order`` (batch replay).
 
-    Computed as a rank within the key: ``row_number`` over the key, which is
-    the count of rows at or before this one because ``order`` is unique per
-    row. Totals, not deltas.
-    """
-    w = Window.partitionBy(key).orderBy(*[F.col(c) for c in order])
-    return df.where(F.col(key).isNotNull()).withColumn(name, F.row_number().over(w).cast("bigint"))
-
-
-def count_changelog_skew_safe(
-    df: DataFrame, key: str, order: Sequence[str], name: str = "count", buckets: int = 64
-) -> DataFrame:
-    """As ``count_changelog``, but a hot key is split across tasks.
-
-    Rows of each key are cut into ``buckets`` contiguous ranges of ``order``
-    (by range partitioning the whole input on the key and the order), the
-    rows of each range are counted in a small aggregate, and every row's total
-    is its rank inside its range plus the sizes of all earlier ranges of
-    its key. No task ever needs all rows of one key.
+    Totals, not deltas: a key's rows are numbered 1, 2, 3 ... in ``order``,
+    which must be unique per row. A hot key is split across tasks: the input
+    is range partitioned on (key, order) into ``buckets`` ranges (default:
+    the session's shuffle partition count), each row is ranked inside its
+    range, and the sizes of a key's earlier ranges (a small aggregate) are
+    added. No task ever needs all rows of one key.
     """
+    if buckets is None:
+        buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) for c in order]
     rows = df.where(F.col(key).isNotNull())
     ranged = rows.repartitionByRange(buckets, F.col(key), *order_cols).withColumn(

@@ -9,7 +9,7 @@ from fleetscope.functions.keys import host_of_wire_key, long_to_be_bytes, split_
 from fleetscope.operators.counting import (
     approx_distinct_by,
     count_by,
-    count_changelog_skew_safe,
+    count_changelog,
     top_k,
 )
 from fleetscope.plans.common import IMAGE_EVENTS, read_dump
@@ -42,7 +42,7 @@ def publish_image_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def image_count_changelog(spark: SparkSession, source_dir: str) -> DataFrame:
     """The image count table replayed as its changelog: the new total after each record."""
     obs = image_observations(read_dump(spark, source_dir, IMAGE_EVENTS))
-    log = count_changelog_skew_safe(obs, "image", ["timestamp", "partition", "offset"])
+    log = count_changelog(obs, "image", ["timestamp", "partition", "offset"])
     return log.select("partition", "offset", "image", "count")
 
 

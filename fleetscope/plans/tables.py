@@ -37,7 +37,8 @@ from fleetscope.plans.common import (
     entities,
     read_dump,
 )
-from fleetscope.plans.containers import MOUNT_COLUMNS, mount_rows
+from fleetscope.plans.containers import MOUNT_COLUMNS, latest_container_rows, mount_rows
+from fleetscope.plans.networks import latest_network_rows
 from fleetscope.plans.records import decode_container
 from fleetscope.schemas import CONTAINER, NETWORK
 from fleetscope.sources.topics import dedupe
@@ -284,14 +285,19 @@ def latest_rows(spec: TableSpec, rows: DataFrame) -> DataFrame:
 
 
 def container_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The typed container table: latest reported row per (host, container id)."""
-    latest = latest_rows(CONTAINER_TABLE, container_table_rows(entities(spark, source_dir, CONTAINER_SNAPSHOTS)))
+    """The container table's scalar columns: latest reported row per (host, container id).
+
+    Same newest-row rule as the maintained table (``maintain_tables``), with
+    only the scalar columns carried through the aggregate, so the nested
+    fields are never decoded for rows that lose.
+    """
+    latest = latest_container_rows(entities(spark, source_dir, CONTAINER_SNAPSHOTS))
     return latest.select("macaddress", "id", "image", "image_id", "state", "created", "observed_at")
 
 
 def network_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The typed network table: latest reported row per (host, network id)."""
-    latest = latest_rows(NETWORK_TABLE, network_table_rows(entities(spark, source_dir, NETWORK_SNAPSHOTS)))
+    """The network table's scalar columns: latest reported row per (host, network id)."""
+    latest = latest_network_rows(entities(spark, source_dir, NETWORK_SNAPSHOTS))
     return latest.select(
         "macaddress", "id", "name", "driver", "scope", "internal", "attachable", "attached", "observed_at"
     )
