@@ -3,10 +3,13 @@
     python -m fleetscope.jobs list
     python -m fleetscope.jobs run image_name_counts --source /data/dumps --output /data/out/image_counts
     python -m fleetscope.jobs tables --source /data/dumps --tables /data/tables --batch-id 7
+    python -m fleetscope.jobs quarantine --source /data/dumps --output /data/quarantine
 
 ``run`` writes the job's result to ``--output`` (Parquet by default,
 overwriting that folder). ``tables`` upserts the container, network and mount
-tables from the snapshot dumps as one batch.
+tables from the snapshot dumps as one batch. ``quarantine`` writes every
+rejected value and element, with its raw text, to ``snapshots/`` and
+``records/`` under ``--output``.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetscope.plans import containers, images, ingest, networks, records, tables, volumes
+from fleetscope.plans import containers, images, ingest, insights, networks, records, tables, volumes
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -73,6 +76,10 @@ JOBS: dict[str, Job] = {
     "network_table": tables.network_table,
     "mount_table": tables.mount_table,
     "table_definitions": tables.table_definitions,
+    # combined inventory questions
+    "volumes_in_use": insights.volumes_in_use,
+    "container_image_changes": insights.container_image_changes,
+    "exposed_ports": insights.exposed_ports,
 }
 
 
@@ -94,6 +101,9 @@ def main(argv: list[str] | None = None) -> None:
     p_tab.add_argument("--source", required=True)
     p_tab.add_argument("--tables", required=True, help="folder holding the table folders")
     p_tab.add_argument("--batch-id", type=int, required=True)
+    p_q = sub.add_parser("quarantine", help="write rejected values and elements with their raw text")
+    p_q.add_argument("--source", required=True)
+    p_q.add_argument("--output", required=True)
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -105,6 +115,10 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session("fleetscope-" + args.command)
     if args.command == "run":
         run(spark, args.job, args.source, args.output, args.format)
+    elif args.command == "quarantine":
+        base = args.output.rstrip("/")
+        ingest.quarantine_snapshots(spark, args.source, f"{base}/snapshots")
+        records.quarantine_records(spark, args.source, f"{base}/records")
     else:
         tables.maintain_tables(spark, args.source, args.tables, args.batch_id)
 

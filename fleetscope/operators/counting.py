@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -22,36 +22,37 @@ def count_by(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFra
 
 
 def count_changelog(
-    df: DataFrame, key: str, order: Sequence[str], name: str = "count", buckets: int | None = None
+    df: DataFrame, key: str, order: Sequence[str], bucket: Column, name: str = "count"
 ) -> DataFrame:
     """The running total of each key after every row, in ``order`` (batch replay).
 
     Totals, not deltas: a key's rows are numbered 1, 2, 3 ... in ``order``,
-    which must be unique per row. A hot key is split across tasks: the input
-    is range partitioned on (key, order) into ``buckets`` ranges (default:
-    the session's shuffle partition count), each row is ranked inside its
-    range, and the sizes of a key's earlier ranges (a small aggregate) are
-    added. No task ever needs all rows of one key.
+    which must be unique per row. ``bucket`` must never decrease along
+    ``order`` (for example the minute of the row's timestamp). Each row's
+    total is its rank inside its (key, bucket) plus the row counts of the
+    key's earlier buckets, which a small aggregate provides. So a key that
+    holds most rows is spread over its buckets instead of one task, and
+    every step is deterministic, so a retried task computes the same totals.
     """
-    if buckets is None:
-        buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) for c in order]
-    rows = df.where(F.col(key).isNotNull())
-    ranged = rows.repartitionByRange(buckets, F.col(key), *order_cols).withColumn(
-        "_part", F.spark_partition_id()
-    )
-    in_part = Window.partitionBy(key, "_part").orderBy(*order_cols)
-    ranked = ranged.withColumn("_local", F.row_number().over(in_part))
-    sizes = ranged.groupBy(key, "_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_base", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    rows = df.where(F.col(key).isNotNull()).withColumn("_bucket", bucket)
+    sizes = rows.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    bases = sizes.select(key, "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_base"))
+    in_bucket = Window.partitionBy(key, "_bucket").orderBy(*order_cols)
+    ranked = rows.withColumn("_local", F.row_number().over(in_bucket))
     return (
-        ranked.join(offsets, [key, "_part"], "inner")
+        ranked.join(bases, [key, "_bucket"], "inner")
         .withColumn(name, (F.col("_base") + F.col("_local")).cast("bigint"))
-        .drop("_part", "_local", "_base")
+        .drop("_bucket", "_local", "_base")
     )
 
 
+def minute_of(ts: str) -> Column:
+    """Whole minutes since the epoch: a bucket that never decreases with time."""
+    return F.floor(F.unix_micros(F.col(ts)) / F.lit(60_000_000))
+
+
 def top_k(df: DataFrame, key: str, count: str, k: int) -> DataFrame:
     """The ``k`` keys with the highest counts, ties by key ascending, ranked 1..k.
 

@@ -10,6 +10,7 @@ from fleetscope.operators.counting import (
     approx_distinct_by,
     count_by,
     count_changelog,
+    minute_of,
     top_k,
 )
 from fleetscope.plans.common import IMAGE_EVENTS, read_dump
@@ -42,7 +43,7 @@ def publish_image_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def image_count_changelog(spark: SparkSession, source_dir: str) -> DataFrame:
     """The image count table replayed as its changelog: the new total after each record."""
     obs = image_observations(read_dump(spark, source_dir, IMAGE_EVENTS))
-    log = count_changelog(obs, "image", ["timestamp", "partition", "offset"])
+    log = count_changelog(obs, "image", ["timestamp", "partition", "offset"], minute_of("timestamp"))
     return log.select("partition", "offset", "image", "count")
 
 

@@ -80,21 +80,36 @@ def record_mounts(spark: SparkSession, source_dir: str) -> DataFrame:
     return dedupe(rows).select(*RECORD_MOUNT_COLUMNS)
 
 
-def record_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Container records that are not one JSON object, and mount elements that are not objects."""
-    recs = read_dump(spark, source_dir, CONTAINER_RECORDS).withColumn(ENTITY, J.parse_value("value"))
+def record_reject_rows(records: DataFrame) -> DataFrame:
+    """Records that are not one JSON object (kind ``value``) and non-object mount elements (kind ``mount``).
+
+    ``raw`` is what was rejected: the value text as sent, or the mount element as JSON text.
+    """
+    recs = records.withColumn(ENTITY, J.parse_value("value"))
     obj = J.is_object(ENTITY)
     bad_values = recs.where(~obj).select(
-        *ID, F.lit(None).cast("int").alias("mount_pos"), F.lit("value").alias("kind")
+        *ID, F.lit(None).cast("int").alias("mount_pos"), F.lit("value").alias("kind"), F.col("value").alias("raw")
     )
     mounts = J.as_array(J.field(F.col(ENTITY), "mounts"))
     bad_mounts = (
         recs.where(obj)
         .select(*ID, F.posexplode(mounts).alias("mount_pos", "m"))
         .where(~J.is_object("m"))
-        .select(*ID, "mount_pos", F.lit("mount").alias("kind"))
+        .select(*ID, "mount_pos", F.lit("mount").alias("kind"), J.to_json_text("m").alias("raw"))
     )
-    return dedupe(bad_values.unionByName(bad_mounts)).drop("topic")
+    return bad_values.unionByName(bad_mounts)
+
+
+def quarantine_records(spark: SparkSession, source_dir: str, target_dir: str) -> None:
+    """Write the rejects of the container records, with their raw values, to ``target_dir``."""
+    rows = record_reject_rows(read_dump(spark, source_dir, CONTAINER_RECORDS))
+    dedupe(rows).write.mode("overwrite").parquet(target_dir)
+
+
+def record_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Container records that are not one JSON object, and mount elements that are not objects."""
+    rows = record_reject_rows(read_dump(spark, source_dir, CONTAINER_RECORDS)).drop("raw")
+    return dedupe(rows).drop("topic")
 
 
 # ---------------------------------------------------------------- typed decode
