@@ -38,12 +38,15 @@ def explode_snapshot(records: DataFrame) -> DataFrame:
 
 def snapshot_status(records: DataFrame) -> DataFrame:
     """Per record: the envelope, ``is_array`` and ``objects`` (object elements, repeats counted)."""
-    arr = J.parse_array("value")
-    return records.select(
+    parsed = records.select(*_KEEP, J.parse_array("value").alias("_elements"))
+    return parsed.select(
         *_KEEP,
-        arr.isNotNull().alias("is_array"),
-        F.size(F.filter(arr, lambda e: J.is_object(e))).alias("objects"),
-    ).withColumn("objects", F.when(F.col("is_array"), F.col("objects")))
+        F.col("_elements").isNotNull().alias("is_array"),
+        F.when(
+            F.col("_elements").isNotNull(),
+            F.size(F.filter("_elements", lambda e: J.is_object(e))),
+        ).alias("objects"),
+    )
 
 
 def parse_records(records: DataFrame) -> DataFrame:

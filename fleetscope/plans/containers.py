@@ -23,6 +23,7 @@ from fleetscope.operators.latest import (
 from fleetscope.operators.snapshots import (
     ENTITY,
     explode_array_field,
+    explode_snapshot,
     explode_object_field,
     snapshot_status,
     stamp_host,
@@ -333,33 +334,30 @@ def _latest_snapshots(spark: SparkSession, source_dir: str) -> tuple[DataFrame,
     return recs, latest
 
 
-def _current_observations(spark: SparkSession, source_dir: str) -> DataFrame:
-    from fleetscope.operators.snapshots import explode_snapshot
+def current_containers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The containers of each host's latest valid container snapshot.
 
+    Every snapshot is split and projected first; only then are the rows
+    joined to the latest record ids. If the id table is too large to
+    broadcast, the join shuffles these few columns, never the raw JSON.
+    """
     recs, latest = _latest_snapshots(spark, source_dir)
-    # Keep only the latest records before parsing them, so only those are split.
-    return explode_snapshot(restrict_to_latest(recs, latest))
-
-
-def current_containers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The containers of each host's latest valid container snapshot."""
-    obs = _current_observations(spark, source_dir)
-    rows = obs.select(
+    rows = explode_snapshot(recs).select(
         *ID,
         F.col("key").alias("macaddress"),
         "pos",
         e_text("id").alias("id"),
         e_text("image").alias("image"),
         e_text("state").alias("state"),
-        F.col("_snap_ts").alias("observed_at"),
     )
-    return dedupe(rows).drop(*ID)
+    current = restrict_to_latest(rows, latest).withColumnRenamed("_snap_ts", "observed_at")
+    return dedupe(current).drop(*ID)
 
 
 def current_mounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The mounts of the containers in each host's latest valid snapshot."""
-    obs = _current_observations(spark, source_dir)
-    m = explode_array_field(obs, ENTITY, "mounts", "mount_pos", "mount")
+    recs, latest = _latest_snapshots(spark, source_dir)
+    m = explode_array_field(explode_snapshot(recs), ENTITY, "mounts", "mount_pos", "mount")
     mc = F.col("mount")
     rows = m.select(
         *ID,
@@ -372,13 +370,11 @@ def current_mounts(spark: SparkSession, source_dir: str) -> DataFrame:
         J.string_of(mc, "name").alias("name"),
         J.bool_of(mc, "rw").alias("rw"),
     )
-    return dedupe(rows).drop(*ID)
+    return dedupe(restrict_to_latest(rows, latest).drop("_snap_ts")).drop(*ID)
 
 
 def removed_containers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Containers still in the latest-row table that their host's latest snapshot no longer lists."""
-    from fleetscope.operators.snapshots import explode_snapshot
-
     recs, latest = _latest_snapshots(spark, source_dir)
     valid = recs.where(F.col("key").isNotNull())
     obs = explode_snapshot(valid).select(

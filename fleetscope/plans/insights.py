@@ -26,11 +26,15 @@ from fleetscope.sources.topics import dedupe
 ID = ["topic", "partition", "offset"]
 
 
-def _current(spark: SparkSession, source_dir: str, dump: str) -> DataFrame:
-    """Object elements of each key's latest valid snapshot in ``dump``."""
+def _latest(spark: SparkSession, source_dir: str, dump: str) -> tuple[DataFrame, DataFrame]:
+    """The entities of ``dump`` and the record ids of each key's latest valid snapshot.
+
+    Callers project the entities to the columns they need and then keep the
+    latest snapshots' rows with ``restrict_to_latest``, so a join that cannot
+    be broadcast shuffles only those columns.
+    """
     recs = read_dump(spark, source_dir, dump)
-    latest = latest_valid_snapshots(snapshot_status(recs))
-    return explode_snapshot(restrict_to_latest(recs, latest))
+    return explode_snapshot(recs), latest_valid_snapshots(snapshot_status(recs))
 
 
 def volumes_in_use(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -40,24 +44,24 @@ def volumes_in_use(spark: SparkSession, source_dir: str) -> DataFrame:
     snapshot has a mount whose ``name`` equals the volume's name. Volumes
     with ``mounted_by`` 0 are candidates for clean-up.
     """
-    vols = dedupe(
-        _current(spark, source_dir, VOLUME_SNAPSHOTS).select(
-            *ID,
-            "pos",
-            F.col("key").alias("macaddress"),
-            e_string("name").alias("name"),
-            e_string("driver").alias("driver"),
-        )
+    vol_obs, vol_latest = _latest(spark, source_dir, VOLUME_SNAPSHOTS)
+    vols = vol_obs.select(
+        *ID,
+        F.col("key").alias("macaddress"),
+        e_string("name").alias("name"),
+        e_string("driver").alias("driver"),
     ).where("name IS NOT NULL")
-    vols = vols.select("macaddress", "name", "driver").distinct()
-    conts = _current(spark, source_dir, CONTAINER_SNAPSHOTS)
-    mounts = explode_array_field(conts, ENTITY, "mounts", "mount_pos", "mount")
+    vols = restrict_to_latest(vols, vol_latest).select("macaddress", "name", "driver").distinct()
+    conts, cont_latest = _latest(spark, source_dir, CONTAINER_SNAPSHOTS)
+    mounts = explode_array_field(conts, ENTITY, "mounts", "mount_pos", "mount").select(
+        *ID,
+        F.col("key").alias("macaddress"),
+        J.string_of(F.col("mount"), "name").alias("name"),
+        e_text("id").alias("container_id"),
+    )
     used = (
-        mounts.select(
-            F.col("key").alias("macaddress"),
-            J.string_of(F.col("mount"), "name").alias("name"),
-            e_text("id").alias("container_id"),
-        )
+        restrict_to_latest(mounts, cont_latest)
+        .select("macaddress", "name", "container_id")
         .where("name IS NOT NULL AND container_id IS NOT NULL")
         .distinct()
         .groupBy("macaddress", "name")
@@ -102,19 +106,17 @@ def exposed_ports(spark: SparkSession, source_dir: str) -> DataFrame:
     A count above one marks a clash. Ports whose public port is missing or
     not a number are not published and are left out.
     """
-    conts = _current(spark, source_dir, CONTAINER_SNAPSHOTS)
-    ports = explode_array_field(conts, ENTITY, "ports", "port_pos", "port")
-    rows = dedupe(
-        ports.select(
-            *ID,
-            "pos",
-            "port_pos",
-            F.col("key").alias("macaddress"),
-            J.double_of(F.col("port"), "publicPort").alias("public_port"),
-            J.string_of(F.col("port"), "type").alias("type"),
-            e_text("id").alias("container_id"),
-        )
-    ).where("public_port IS NOT NULL")
+    conts, latest = _latest(spark, source_dir, CONTAINER_SNAPSHOTS)
+    ports = explode_array_field(conts, ENTITY, "ports", "port_pos", "port").select(
+        *ID,
+        "pos",
+        "port_pos",
+        F.col("key").alias("macaddress"),
+        J.double_of(F.col("port"), "publicPort").alias("public_port"),
+        J.string_of(F.col("port"), "type").alias("type"),
+        e_text("id").alias("container_id"),
+    )
+    rows = dedupe(restrict_to_latest(ports.where("public_port IS NOT NULL"), latest).drop("_snap_ts"))
     return rows.groupBy("macaddress", "public_port", "type").agg(
         F.count_distinct("container_id").alias("containers"),
         F.count(F.lit(1)).alias("bindings"),
