@@ -60,10 +60,10 @@ def stamp_host(entity_json: Column, host: Column) -> Column:
     return J.with_field(entity_json, "macaddress", host)
 
 
-def explode_array_field(
+def explode_children(
     df: DataFrame, parent: str, name: str, pos_col: str, out_col: str, objects_only: bool = True
 ) -> DataFrame:
-    """Unnest the JSON array ``parent.name``; each element keeps the parent's columns.
+    """Unnest the JSON array ``parent.name``; each child keeps its parent's columns (host, id, position).
 
     ``pos_col`` is the element's 0-based index among all elements. With
     ``objects_only`` non-object elements are left out (their index still counts).
@@ -75,6 +75,11 @@ def explode_array_field(
     return out
 
 
+def filter_has_mounts(obs: DataFrame) -> DataFrame:
+    """Containers whose ``mounts`` is a JSON array; missing, null or mistyped mounts give none."""
+    return obs.where(J.as_array(J.field(F.col(ENTITY), "mounts")).isNotNull())
+
+
 def explode_object_field(
     df: DataFrame, parent: Column, name_col: str, value_col: str
 ) -> DataFrame:

@@ -22,7 +22,7 @@ from fleetscope.operators.latest import (
 )
 from fleetscope.operators.snapshots import (
     ENTITY,
-    explode_array_field,
+    explode_children,
     explode_snapshot,
     explode_object_field,
     snapshot_status,
@@ -100,7 +100,7 @@ def mount_rows(obs: DataFrame, positions: list[str]) -> DataFrame:
     (record id, plus ``pos`` for snapshots); with ``mount_pos`` they seed the
     stable ``uid``, so re-runs and replays give the same ids.
     """
-    m = explode_array_field(obs, ENTITY, "mounts", "mount_pos", "mount")
+    m = explode_children(obs, ENTITY, "mounts", "mount_pos", "mount")
     mc = F.col("mount")
     return m.select(
         *positions,
@@ -139,7 +139,7 @@ def container_mounts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def container_ports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every published or exposed port of every container observation."""
-    p = explode_array_field(_containers(spark, source_dir), ENTITY, "ports", "port_pos", "port")
+    p = explode_children(_containers(spark, source_dir), ENTITY, "ports", "port_pos", "port")
     pc = F.col("port")
     rows = p.select(
         *ID,
@@ -195,21 +195,6 @@ def container_labels(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- image pairs and counts
 
 
-def image_pairs(obs: DataFrame) -> DataFrame:
-    """(record position, host, container id, image name, image id) per observation, copies removed."""
-    return dedupe(
-        obs.select(
-            *ID,
-            "pos",
-            "timestamp",
-            "key",
-            e_text("id").alias("id"),
-            e_text("image").alias("image"),
-            e_text("imageId").alias("image_id"),
-        )
-    )
-
-
 def image_name_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many times each image name was seen across all container snapshots."""
     obs = dedupe(_containers(spark, source_dir).select(*ID, "pos", e_text("image").alias("image")))
@@ -357,7 +342,7 @@ def current_containers(spark: SparkSession, source_dir: str) -> DataFrame:
 def current_mounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The mounts of the containers in each host's latest valid snapshot."""
     recs, latest = _latest_snapshots(spark, source_dir)
-    m = explode_array_field(explode_snapshot(recs), ENTITY, "mounts", "mount_pos", "mount")
+    m = explode_children(explode_snapshot(recs), ENTITY, "mounts", "mount_pos", "mount")
     mc = F.col("mount")
     rows = m.select(
         *ID,

@@ -9,7 +9,7 @@ from fleetscope.functions import json as J
 from fleetscope.operators.latest import RECORD_ORDER, latest_valid_snapshots, restrict_to_latest
 from fleetscope.operators.snapshots import (
     ENTITY,
-    explode_array_field,
+    explode_children,
     explode_snapshot,
     snapshot_status,
 )
@@ -53,7 +53,7 @@ def volumes_in_use(spark: SparkSession, source_dir: str) -> DataFrame:
     ).where("name IS NOT NULL")
     vols = restrict_to_latest(vols, vol_latest).select("macaddress", "name", "driver").distinct()
     conts, cont_latest = _latest(spark, source_dir, CONTAINER_SNAPSHOTS)
-    mounts = explode_array_field(conts, ENTITY, "mounts", "mount_pos", "mount").select(
+    mounts = explode_children(conts, ENTITY, "mounts", "mount_pos", "mount").select(
         *ID,
         F.col("key").alias("macaddress"),
         J.string_of(F.col("mount"), "name").alias("name"),
@@ -107,7 +107,7 @@ def exposed_ports(spark: SparkSession, source_dir: str) -> DataFrame:
     not a number are not published and are left out.
     """
     conts, latest = _latest(spark, source_dir, CONTAINER_SNAPSHOTS)
-    ports = explode_array_field(conts, ENTITY, "ports", "port_pos", "port").select(
+    ports = explode_children(conts, ENTITY, "ports", "port_pos", "port").select(
         *ID,
         "pos",
         "port_pos",

@@ -1,6 +1,13 @@
 """Sources and sinks: topic dumps, live topics, folders and count topics."""
 
-from fleetscope.sources.sinks import counts_as_bytes, keyed_text, write_folder, write_kafka
+from fleetscope.sources.sinks import (
+    counts_as_bytes,
+    keyed_text,
+    write_counts,
+    write_folder,
+    write_kafka,
+    write_topic,
+)
 from fleetscope.sources.topics import (
     dedupe,
     dedupe_records,
@@ -18,5 +25,7 @@ __all__ = [
     "read_topic",
     "read_topic_stream",
     "write_folder",
+    "write_counts",
     "write_kafka",
+    "write_topic",
 ]

@@ -29,6 +29,22 @@ def counts_as_bytes(df: DataFrame, key: str = "image", count: str = "count") ->
     return df.select(F.col(key).alias("key"), long_to_be_bytes(F.col(count)).alias("value"))
 
 
+def write_topic(df: DataFrame, target: str, topic: str | None = None, fmt: str = "parquet") -> None:
+    """Append (key, value) pairs to a topic: a Kafka topic when ``topic`` is given
+    (``target`` is then the bootstrap servers), else a folder of ``fmt`` files.
+    """
+    pairs = df.select("key", "value")
+    if topic is not None:
+        write_kafka(pairs, target, topic)
+    else:
+        pairs.write.mode("append").format(fmt).save(target)
+
+
+def write_counts(counts: DataFrame, target: str, topic: str | None = None, key: str = "image") -> None:
+    """Publish counts as (key text, 8-byte big-endian count) pairs to a folder or Kafka topic."""
+    write_topic(counts_as_bytes(counts, key), target, topic)
+
+
 def write_kafka(df: DataFrame, bootstrap_servers: str, topic: str) -> None:
     """Append (key, value) pairs to a Kafka topic in batch.
 
