@@ -19,6 +19,7 @@ on the row it already has and reading keeps one row per uid.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +58,9 @@ class TableSpec:
     # Columns whose greatest value marks the newest row of a key; empty for
     # history tables, where every key is written once.
     order: tuple[str, ...] = ()
+    # Builds the nested columns from the raw ``entity`` of the rows that won,
+    # so losing observations are never decoded.
+    decode: Callable[[DataFrame], DataFrame] | None = None
 
     def definition(self) -> T.StructType:
         """The schema with key columns marked in their metadata."""
@@ -130,8 +134,99 @@ def _mount_table_schema() -> T.StructType:
     return T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in MOUNT_COLUMNS])
 
 
-CONTAINER_TABLE = TableSpec("container_details", _container_table_schema(), ("macaddress", "id"), tuple(ORDER))
-NETWORK_TABLE = TableSpec("network_details", _network_table_schema(), ("macaddress", "id"), tuple(ORDER))
+# ---------------------------------------------------------------- rows of each table
+
+
+def _position_columns() -> list:
+    return [
+        F.col("timestamp").alias("observed_at"),
+        F.col("partition").alias("source_partition"),
+        F.col("offset").alias("source_offset"),
+        F.col("pos").alias("source_pos"),
+    ]
+
+
+def container_table_rows(obs: DataFrame) -> DataFrame:
+    """Container table candidates: scalar columns, arrival position and the raw ``entity``."""
+    e = F.col(ENTITY)
+    return obs.select(
+        F.col("key").alias("macaddress"),
+        e_text("id").alias("id"),
+        e_text("image").alias("image"),
+        e_text("imageId").alias("image_id"),
+        e_text("state").alias("state"),
+        e_double("created").alias("created"),
+        J.text_of(e, "command").alias("command"),
+        J.text_of(e, "status").alias("status"),
+        *_position_columns(),
+        e,
+    ).where("macaddress IS NOT NULL AND id IS NOT NULL")
+
+
+def decode_container_rows(rows: DataFrame) -> DataFrame:
+    """Replace ``entity`` by the container's nested fields in their declared types."""
+    typed = decode_container(F.col(ENTITY), F.col("macaddress"))
+    nested = ["names", "ports", "labels", "hostConfig", "networkSettings", "mounts"]
+    return rows.select("*", *[typed[n].alias(n) for n in nested]).drop(ENTITY)
+
+
+def network_table_rows(obs: DataFrame) -> DataFrame:
+    """Network table candidates: scalar columns, arrival position and the raw ``entity``."""
+    e = F.col(ENTITY)
+    return obs.select(
+        F.col("key").alias("macaddress"),
+        e_text("id").alias("id"),
+        e_text("name").alias("name"),
+        e_text("driver").alias("driver"),
+        e_text("scope").alias("scope"),
+        e_bool("internal").alias("internal"),
+        e_bool("attachable").alias("attachable"),
+        e_bool("enableIPv6").alias("enable_ipv6"),
+        J.object_size(J.field(e, "containers")).alias("attached"),
+        *_position_columns(),
+        e,
+    ).where("macaddress IS NOT NULL AND id IS NOT NULL")
+
+
+def decode_network_rows(rows: DataFrame) -> DataFrame:
+    """Replace ``entity`` by the network's nested fields: labels, IPAM, attached containers, options."""
+    e = F.col(ENTITY)
+
+    def text_map(v):
+        return F.transform_values(J.as_object(v), lambda _k, x: J.as_text(x))
+
+    def attached(v):
+        return F.transform_values(
+            J.as_object(v),
+            lambda _k, x: F.struct(
+                *[J.string_of(x, f).alias(f) for f in ["endpointId", "macAddress", "ipv4Address", "ipv6Address"]]
+            ),
+        )
+
+    ipam = J.field(e, "ipam")
+    ipam_struct = F.when(
+        J.is_object(ipam),
+        F.struct(
+            J.text_of(ipam, "driver").alias("driver"),
+            F.transform(J.as_array(J.field(ipam, "config")), text_map).alias("config"),
+            text_map(J.field(ipam, "options")).alias("options"),
+        ),
+    )
+    return rows.select(
+        "*",
+        text_map(J.field(e, "labels")).alias("labels"),
+        ipam_struct.alias("ipam"),
+        attached(J.field(e, "containers")).alias("containers"),
+        text_map(J.field(e, "options")).alias("options"),
+    ).drop(ENTITY)
+
+
+CONTAINER_TABLE = TableSpec(
+    "container_details", _container_table_schema(), ("macaddress", "id"), tuple(ORDER), decode_container_rows
+)
+NETWORK_TABLE = TableSpec(
+    "network_details", _network_table_schema(), ("macaddress", "id"), tuple(ORDER), decode_network_rows
+)
 MOUNT_TABLE = TableSpec("container_to_mount", _mount_table_schema(), ("macaddress", "container_id", "uid"))
 
 TABLES = [CONTAINER_TABLE, NETWORK_TABLE, MOUNT_TABLE]
@@ -180,99 +275,25 @@ def read_table(spark: SparkSession, spec: TableSpec, table_dir: str) -> DataFram
 def upsert(spark: SparkSession, spec: TableSpec, table_dir: str, rows: DataFrame, batch_id: int) -> None:
     """Create the table if missing and upsert ``rows`` as batch ``batch_id``.
 
-    For latest-row tables only the newest row per key of the batch is kept,
-    so a batch folder never holds more than one row per key.
+    For latest-row tables ``rows`` are candidates (see ``container_table_rows``):
+    only the newest per key is kept and decoded, so a batch folder never holds
+    more than one row per key.
     """
     create_table(spark, spec, table_dir)
     if spec.order:
-        keys = list(spec.primary_key)
-        values = [c for c in spec.schema.fieldNames() if c not in keys]
-        rows = latest_by(rows, keys, list(spec.order), values)
+        rows = newest_candidates(spec, rows)
     write_batch(spec, table_dir, rows, batch_id)
 
 
-# ---------------------------------------------------------------- rows of each table
-
-
-def container_table_rows(obs: DataFrame) -> DataFrame:
-    """Typed container table rows (nested fields kept) from container observations."""
-    e = F.col(ENTITY)
-    typed = decode_container(e, F.col("key"))
-    return obs.select(
-        F.col("key").alias("macaddress"),
-        e_text("id").alias("id"),
-        e_text("image").alias("image"),
-        e_text("imageId").alias("image_id"),
-        e_text("state").alias("state"),
-        e_double("created").alias("created"),
-        J.text_of(e, "command").alias("command"),
-        J.text_of(e, "status").alias("status"),
-        typed["names"].alias("names"),
-        typed["ports"].alias("ports"),
-        typed["labels"].alias("labels"),
-        typed["hostConfig"].alias("hostConfig"),
-        typed["networkSettings"].alias("networkSettings"),
-        typed["mounts"].alias("mounts"),
-        F.col("timestamp").alias("observed_at"),
-        F.col("partition").alias("source_partition"),
-        F.col("offset").alias("source_offset"),
-        F.col("pos").alias("source_pos"),
-    ).where("macaddress IS NOT NULL AND id IS NOT NULL")
-
-
-def decode_network(e) -> dict:
-    """Typed nested network fields (labels, IPAM, attached containers, options)."""
-
-    def text_map(v):
-        return F.transform_values(J.as_object(v), lambda _k, x: J.as_text(x))
-
-    def attached(v):
-        return F.transform_values(
-            J.as_object(v),
-            lambda _k, x: F.struct(
-                *[J.string_of(x, f).alias(f) for f in ["endpointId", "macAddress", "ipv4Address", "ipv6Address"]]
-            ),
-        )
-
-    ipam = J.field(e, "ipam")
-    return {
-        "labels": text_map(J.field(e, "labels")),
-        "ipam": F.when(
-            J.is_object(ipam),
-            F.struct(
-                J.text_of(ipam, "driver").alias("driver"),
-                F.transform(J.as_array(J.field(ipam, "config")), text_map).alias("config"),
-                text_map(J.field(ipam, "options")).alias("options"),
-            ),
-        ),
-        "containers": attached(J.field(e, "containers")),
-        "options": text_map(J.field(e, "options")),
-    }
+def newest_candidates(spec: TableSpec, rows: DataFrame) -> DataFrame:
+    """The newest candidate row per primary key, with its nested columns decoded."""
+    keys = list(spec.primary_key)
+    values = [c for c in rows.columns if c not in keys]
+    latest = latest_by(rows, keys, list(spec.order), values)
+    return spec.decode(latest) if spec.decode else latest
 
 
-def network_table_rows(obs: DataFrame) -> DataFrame:
-    """Typed network table rows (IPAM, attachments, labels, options nested)."""
-    e = F.col(ENTITY)
-    nested = decode_network(e)
-    return obs.select(
-        F.col("key").alias("macaddress"),
-        e_text("id").alias("id"),
-        e_text("name").alias("name"),
-        e_text("driver").alias("driver"),
-        e_text("scope").alias("scope"),
-        e_bool("internal").alias("internal"),
-        e_bool("attachable").alias("attachable"),
-        e_bool("enableIPv6").alias("enable_ipv6"),
-        J.object_size(J.field(e, "containers")).alias("attached"),
-        nested["labels"].alias("labels"),
-        nested["ipam"].alias("ipam"),
-        nested["containers"].alias("containers"),
-        nested["options"].alias("options"),
-        F.col("timestamp").alias("observed_at"),
-        F.col("partition").alias("source_partition"),
-        F.col("offset").alias("source_offset"),
-        F.col("pos").alias("source_pos"),
-    ).where("macaddress IS NOT NULL AND id IS NOT NULL")
+# ---------------------------------------------------------------- rows of each table
 
 
 def latest_rows(spec: TableSpec, rows: DataFrame) -> DataFrame:

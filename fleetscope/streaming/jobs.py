@@ -239,12 +239,15 @@ def start_latest_table(
     """
     spark = records.sparkSession
     create_table(spark, spec, table_dir)
+    candidates = rows(explode_snapshot(records))
     keys = list(spec.primary_key)
-    values = [c for c in spec.schema.fieldNames() if c not in keys]
-    latest = latest_by(rows(explode_snapshot(records)), keys, list(spec.order), values)
+    values = [c for c in candidates.columns if c not in keys]
+    # State holds the newest candidate per key, raw entity included; nested
+    # columns are decoded only for the keys a batch changed.
+    latest = latest_by(candidates, keys, list(spec.order), values)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(spec, table_dir, batch, batch_id)
+        write_batch(spec, table_dir, spec.decode(batch) if spec.decode else batch, batch_id)
 
     return _start(latest, lambda w: w.outputMode("update").foreachBatch(write), checkpoint_dir, trigger, name)
 
