@@ -19,9 +19,13 @@ from fleetscope.sources.topics import dedupe
 ID = ["topic", "partition", "offset"]
 
 
-def image_observations(events: DataFrame) -> DataFrame:
-    """One row per image observation record, copies removed; the value is the image."""
-    return dedupe(events.select(*ID, "timestamp", F.col("value").alias("image")))
+def image_observations(events: DataFrame, *extra: str) -> DataFrame:
+    """One row per image observation record, copies removed; the value is the image.
+
+    Only the record id, the image and ``extra`` envelope columns are kept, so
+    the dedupe shuffles nothing a caller does not use.
+    """
+    return dedupe(events.select(*ID, *extra, F.col("value").alias("image")))
 
 
 def count_images(events: DataFrame) -> DataFrame:
@@ -42,7 +46,7 @@ def publish_image_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def image_count_changelog(spark: SparkSession, source_dir: str) -> DataFrame:
     """The image count table replayed as its changelog: the new total after each record."""
-    obs = image_observations(read_dump(spark, source_dir, IMAGE_EVENTS))
+    obs = image_observations(read_dump(spark, source_dir, IMAGE_EVENTS), "timestamp")
     log = count_changelog(obs, "image", ["timestamp", "partition", "offset"], minute_of("timestamp"))
     return log.select("partition", "offset", "image", "count")
 

@@ -46,15 +46,19 @@ def container_image_id(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def record_image_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Image name counts over container records, through the host_id pairs."""
-    pairs = dedupe(image_pair_rows(_records(spark, source_dir)))
-    return count_by(pairs, ["image"])
+    """Image name counts over container records, through the host_id pairs.
+
+    The count needs only the image of each pair, so the wire key is pruned
+    before copies are removed.
+    """
+    pairs = image_pair_rows(_records(spark, source_dir))
+    return count_by(dedupe(pairs.select(*ID, "image")), ["image"])
 
 
 def record_image_id_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Image id counts over container records, through the key-to-image-id pairs."""
-    pairs = dedupe(image_id_rows(_records(spark, source_dir)))
-    return count_by(pairs, ["image_id"])
+    pairs = image_id_rows(_records(spark, source_dir))
+    return count_by(dedupe(pairs.select(*ID, "image_id")), ["image_id"])
 
 
 RECORD_MOUNT_COLUMNS = [
