@@ -33,6 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetscope.operators.latest import latest_by
 from fleetscope.operators.snapshots import explode_snapshot, parse_records
+from fleetscope.plans.common import e_text
 from fleetscope.plans.containers import container_detail_rows, mount_rows
 from fleetscope.plans.ingest import snapshot_reject_rows
 from fleetscope.plans.networks import network_detail_rows
@@ -49,9 +50,12 @@ from fleetscope.plans.tables import (
 )
 from fleetscope.plans.volumes import volume_rows
 from fleetscope.schemas import RECORD_ID
+from fleetscope.sources.sinks import counts_as_bytes, write_kafka
 
 BATCH_COLUMN = "batch_id"
 
+# Keyword arguments of ``DataStreamWriter.trigger``, such as
+# ``{"availableNow": True}`` or ``{"processingTime": "1 minute"}``.
 Trigger = dict
 
 
@@ -170,17 +174,22 @@ def start_running_counts(
     checkpoint_dir: str,
     trigger: Trigger | None = None,
     name: str | None = None,
+    kafka: tuple[str, str] | None = None,
 ) -> StreamingQuery:
     """All-time count per ``key`` in the state store; each batch writes the changed totals.
 
     ``values`` must already be free of repeated deliveries. NULL keys are not
     counted. The partial count runs before the state shuffle, so a popular
-    key costs one row per task.
+    key costs one row per task. With ``kafka=(bootstrap_servers, topic)`` the
+    changed totals are also published there as 8-byte big-endian values
+    (at least once: a retried batch publishes its totals again).
     """
     counts = values.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("count"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_path(output_dir, batch_id))
+        if kafka:
+            write_kafka(counts_as_bytes(batch, key), *kafka)
 
     return _start(
         counts,
@@ -214,8 +223,6 @@ def start_snapshot_image_counts(
 
 def image_pairs_stream(records: DataFrame) -> DataFrame:
     """Image name and id per container observation of an already deduplicated stream."""
-    from fleetscope.plans.common import e_text
-
     obs = explode_snapshot(records)
     return obs.select(e_text("image").alias("image"), e_text("imageId").alias("image_id"))
 
