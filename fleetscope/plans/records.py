@@ -213,19 +213,19 @@ def bad_container_fields(entity: Column) -> Column:
 def decode_containers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed container records with the fields that do not fit their declared type.
 
-    The columns are read from the full declared decode (``decode_container``),
-    so a mistyped value is NULL here exactly as in the container table.
+    Reads the same type rules as the full declared decode
+    (``decoded_container_records``), but only for the columns returned, so
+    ports and mounts are counted without building their typed structs.
     Records that are not one JSON object are left to ``record_rejects``.
     """
     rec = _records(spark, source_dir)
     e = F.col(ENTITY)
-    c = decode_container(e, F.col("key"))
     rows = rec.select(
         *ID,
-        c["id"].alias("id"),
-        c["created"].alias("created"),
-        F.when(c["ports"].isNotNull(), F.size(c["ports"])).alias("port_count"),
-        F.when(c["mounts"].isNotNull(), F.size(c["mounts"])).alias("mount_count"),
+        e_text("id").alias("id"),
+        e_double("created").alias("created"),
+        J.array_size(J.field(e, "ports")).alias("port_count"),
+        J.array_size(J.field(e, "mounts")).alias("mount_count"),
         bad_container_fields(e).alias("bad_fields"),
     )
     return dedupe(rows).drop("topic")
