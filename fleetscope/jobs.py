@@ -5,8 +5,8 @@
     python -m fleetscope.jobs tables --source /data/dumps --tables /data/tables --batch-id 7
     python -m fleetscope.jobs quarantine --source /data/dumps --output /data/quarantine
 
-``run`` writes the job's result to ``--output`` (Parquet by default,
-overwriting that folder). ``tables`` upserts the container, network and mount
+``run`` writes the job's result to ``--output`` (Parquet by default; the
+folder must not exist yet). ``tables`` upserts the container, network and mount
 tables from the snapshot dumps as one batch. ``quarantine`` writes every
 rejected value and element, with its raw text, to ``snapshots/`` and
 ``records/`` under ``--output``.
@@ -84,8 +84,11 @@ JOBS: dict[str, Job] = {
 
 
 def run(spark: SparkSession, name: str, source_dir: str, output: str, fmt: str = "parquet") -> None:
-    """Run job ``name`` over the dumps in ``source_dir`` and write its result to ``output``."""
-    JOBS[name](spark, source_dir).write.mode("overwrite").format(fmt).save(output)
+    """Run job ``name`` over the dumps in ``source_dir`` and write its result to ``output``.
+
+    ``output`` must not exist yet: a job never replaces or deletes existing files.
+    """
+    JOBS[name](spark, source_dir).write.format(fmt).save(output)
 
 
 def main(argv: list[str] | None = None) -> None:

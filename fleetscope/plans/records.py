@@ -107,7 +107,7 @@ def record_reject_rows(records: DataFrame) -> DataFrame:
 def quarantine_records(spark: SparkSession, source_dir: str, target_dir: str) -> None:
     """Write the rejects of the container records, with their raw values, to ``target_dir``."""
     rows = record_reject_rows(read_dump(spark, source_dir, CONTAINER_RECORDS))
-    dedupe(rows).write.mode("overwrite").parquet(target_dir)
+    dedupe(rows).write.parquet(target_dir)
 
 
 def record_rejects(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,9 +5,10 @@ A table is a folder of Parquet files:
 * ``_definition/`` holds an empty Parquet file whose schema is the table's
   declared schema, with the primary key recorded in column metadata. It is
   written once by ``create_table`` and never changes.
-* ``batch_id=<n>/`` holds the rows written by batch ``n``. Writing batch
-  ``n`` overwrites exactly that folder, so a retried batch leaves the table
-  as it was, and a batch id is never shared by two different inputs.
+* ``batch_id=<n>/attempt=<id>/`` holds the rows written by one attempt at
+  batch ``n``. Nothing is ever replaced or deleted: a retried batch writes a
+  new attempt with the same rows, and readers fold attempts together, so a
+  retry leaves the table's content as it was.
 
 Latest-row tables (containers, networks) keep their ordering columns, so
 reading the table folds all batches with the same ``max_by`` as the batch
@@ -19,6 +20,7 @@ on the row it already has and reading keeps one row per uid.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -45,6 +47,7 @@ from fleetscope.schemas import CONTAINER, NETWORK
 from fleetscope.sources.topics import dedupe
 
 BATCH_COLUMN = "batch_id"
+ATTEMPT_COLUMN = "attempt"
 ORDER = ["observed_at", "source_partition", "source_offset", "source_pos"]
 
 
@@ -251,10 +254,14 @@ def table_definition(spark: SparkSession, table_dir: str) -> T.StructType:
 
 
 def write_batch(spec: TableSpec, table_dir: str, rows: DataFrame, batch_id: int) -> None:
-    """Write one batch of rows; a retry of the same batch id replaces its own folder only."""
+    """Write one attempt at batch ``batch_id`` into a new folder of its own."""
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields]
-    path = f"{table_dir.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
-    rows.select(*cols).write.mode("overwrite").parquet(path)
+    rows.select(*cols).write.parquet(attempt_path(table_dir, batch_id))
+
+
+def attempt_path(folder: str, batch_id: int) -> str:
+    """A new, unique folder for one attempt at batch ``batch_id`` under ``folder``."""
+    return f"{folder.rstrip('/')}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}=a{uuid.uuid4().hex}"
 
 
 def read_table(spark: SparkSession, spec: TableSpec, table_dir: str) -> DataFrame:
@@ -262,13 +269,14 @@ def read_table(spark: SparkSession, spec: TableSpec, table_dir: str) -> DataFram
     raw = (
         spark.read.schema(spec.schema)
         .option("basePath", table_dir)
-        .parquet(f"{table_dir.rstrip('/')}/{BATCH_COLUMN}=*")
+        .parquet(f"{table_dir.rstrip('/')}/{BATCH_COLUMN}=*/{ATTEMPT_COLUMN}=*")
         .select(*spec.schema.fieldNames())
     )
     if spec.order:
         return latest_rows(spec, raw)
     # History rows are keyed by a uid derived from their source position, so a
-    # replayed observation is an identical row and collapses here.
+    # replayed observation or a repeated attempt is an identical row and
+    # collapses here.
     return raw.distinct()
 
 

@@ -1,8 +1,7 @@
 """Writing results: keyed records to folders or topics, counts as 8-byte values.
 
-Folder sinks write Parquet by default. Batch writes of a whole result
-overwrite their folder, so re-running a job over the same input leaves the
-same files. Streaming jobs write through checkpointed sinks (see
+Folder sinks write Parquet by default and never replace or delete existing
+files: a whole result goes to a new folder, topic pairs are appended. Streaming jobs write through checkpointed sinks (see
 ``fleetscope.streaming``).
 """
 
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetscope.functions.keys import long_to_be_bytes
 
 
-def write_folder(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
+def write_folder(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:
     """Write a result to a folder."""
     df.write.mode(mode).format(fmt).save(path)
 

@@ -6,10 +6,11 @@ DataFrame functions as the batch jobs, and writes through a checkpointed
 sink, so a stopped job resumes where it left off and no record is lost or
 written twice:
 
-* Splits and pair projections write each micro-batch to
-  ``<output>/batch_id=<n>`` with overwrite, so a retried batch replaces its
-  own files only. Splits also write their rejects the same way to their own
-  folder.
+* Splits write each micro-batch to a new folder
+  ``<output>/batch_id=<n>/attempt=<id>``, and their rejects the same way to a
+  folder of their own. Nothing is replaced or deleted; if a batch is retried,
+  ``read_batches`` keeps one attempt per batch. Pair projections use Spark's
+  exactly-once file sink.
 * Running counts keep one total per key in the state store and emit, per
   micro-batch, the new total of every key the batch changed.
 * Latest-row tables keep the newest row per key in the state store
@@ -42,7 +43,9 @@ from fleetscope.plans.tables import (
     CONTAINER_TABLE,
     MOUNT_TABLE,
     NETWORK_TABLE,
+    ATTEMPT_COLUMN,
     TableSpec,
+    attempt_path,
     container_table_rows,
     create_table,
     network_table_rows,
@@ -67,7 +70,7 @@ def dedupe_stream(records: DataFrame, dedupe_within: str | None = None) -> DataF
 
 
 def _batch_path(folder: str, batch_id: int) -> str:
-    return f"{folder.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
+    return attempt_path(folder, batch_id)
 
 
 def _start(df: DataFrame, sink, checkpoint_dir: str, trigger: Trigger | None, name: str | None) -> StreamingQuery:
@@ -79,13 +82,26 @@ def _start(df: DataFrame, sink, checkpoint_dir: str, trigger: Trigger | None, na
     return writer.start()
 
 
-def read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """Everything a batch-folder sink has written so far."""
+def _read_attempts(spark: SparkSession, folder: str, schema) -> DataFrame:
+    base = folder.rstrip("/")
     return (
         spark.read.schema(schema)
-        .option("basePath", folder)
-        .parquet(f"{folder.rstrip('/')}/{BATCH_COLUMN}=*")
-        .select(*[f.name for f in schema.fields])
+        .option("basePath", base)
+        .parquet(f"{base}/{BATCH_COLUMN}=*/{ATTEMPT_COLUMN}=*")
+    )
+
+
+def read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """Everything a batch-folder sink has written so far, one attempt per batch.
+
+    A batch is retried with the same input, so any one complete attempt is
+    its output; the first by name is kept. Only the (batch, attempt) pairs
+    are aggregated, so choosing costs one small aggregate.
+    """
+    raw = _read_attempts(spark, folder, schema)
+    chosen = raw.groupBy(BATCH_COLUMN).agg(F.min(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
+    return raw.join(chosen, [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi").select(
+        *[f.name for f in schema.fields]
     )
 
 
@@ -107,8 +123,8 @@ def start_split(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            rows(explode_snapshot(batch)).write.mode("overwrite").parquet(_batch_path(output_dir, batch_id))
-            snapshot_reject_rows(batch).write.mode("overwrite").parquet(_batch_path(rejects_dir, batch_id))
+            rows(explode_snapshot(batch)).write.parquet(_batch_path(output_dir, batch_id))
+            snapshot_reject_rows(batch).write.parquet(_batch_path(rejects_dir, batch_id))
         finally:
             batch.unpersist()
 
@@ -187,7 +203,7 @@ def start_running_counts(
     counts = values.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("count"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(output_dir, batch_id))
+        batch.write.parquet(_batch_path(output_dir, batch_id))
         if kafka:
             write_kafka(counts_as_bytes(batch, key), *kafka)
 
@@ -202,8 +218,7 @@ def start_running_counts(
 
 def latest_totals(spark: SparkSession, output_dir: str, key: str) -> DataFrame:
     """The last total written for each key (totals never decrease, so the greatest)."""
-    schema = f"{key} string, count bigint"
-    raw = spark.read.schema(schema).option("basePath", output_dir).parquet(f"{output_dir.rstrip('/')}/{BATCH_COLUMN}=*")
+    raw = _read_attempts(spark, output_dir, f"{key} string, count bigint")
     return raw.groupBy(key).agg(F.max("count").alias("count"))
 
 

@@ -65,3 +65,15 @@ def test_publish_counts_decode(spark, data_dir):
     counts = {r.image: r["count"] for r in images.count_by_image(spark, source).collect()}
     pub = {r.key: int.from_bytes(bytes(r.value), "big", signed=True) for r in images.publish_image_counts(spark, source).collect()}
     assert pub == counts
+
+
+def test_retried_batch_reads_once(spark, scratch):
+    from fleetscope.plans.tables import attempt_path
+
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "n int, v string")
+    for _ in range(2):
+        # Two attempts at batch 0 (a retry), one at batch 1.
+        rows.write.parquet(attempt_path(f"{scratch}/out", 0))
+    rows.where("n = 1").write.parquet(attempt_path(f"{scratch}/out", 1))
+    got = sorted(tuple(r) for r in jobs.read_batches(spark, f"{scratch}/out", rows.schema).collect())
+    assert got == [(1, "a"), (1, "a"), (2, "b")]
