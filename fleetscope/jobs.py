@@ -4,12 +4,14 @@
     python -m fleetscope.jobs run image_name_counts --source /data/dumps --output /data/out/image_counts
     python -m fleetscope.jobs tables --source /data/dumps --tables /data/tables --batch-id 7
     python -m fleetscope.jobs quarantine --source /data/dumps --output /data/quarantine
+    python -m fleetscope.jobs compact --tables /data/tables
 
 ``run`` writes the job's result to ``--output`` (Parquet by default; the
 folder must not exist yet). ``tables`` upserts the container, network and mount
 tables from the snapshot dumps as one batch. ``quarantine`` writes every
 rejected value and element, with its raw text, to ``snapshots/`` and
-``records/`` under ``--output``.
+``records/`` under ``--output``. ``compact`` folds each table so that later
+reads skip the batches written before it.
 """
 
 from __future__ import annotations
@@ -107,6 +109,8 @@ def main(argv: list[str] | None = None) -> None:
     p_q = sub.add_parser("quarantine", help="write rejected values and elements with their raw text")
     p_q.add_argument("--source", required=True)
     p_q.add_argument("--output", required=True)
+    p_c = sub.add_parser("compact", help="fold each inventory table into its newest batch")
+    p_c.add_argument("--tables", required=True)
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -122,6 +126,9 @@ def main(argv: list[str] | None = None) -> None:
         base = args.output.rstrip("/")
         ingest.quarantine_snapshots(spark, args.source, f"{base}/snapshots")
         records.quarantine_records(spark, args.source, f"{base}/records")
+    elif args.command == "compact":
+        for spec in tables.TABLES:
+            tables.compact_table(spark, spec, f"{args.tables.rstrip('/')}/{spec.name}")
     else:
         tables.maintain_tables(spark, args.source, args.tables, args.batch_id)
 

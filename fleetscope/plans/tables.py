@@ -243,9 +243,37 @@ def _definition_path(table_dir: str) -> str:
 
 
 def create_table(spark: SparkSession, spec: TableSpec, table_dir: str) -> None:
-    """Write the table's definition if it is missing; an existing table is left alone."""
+    """Write the table's definition and an empty compaction log if they are missing.
+
+    An existing table is left alone.
+    """
     empty = spark.createDataFrame([], spec.definition())
     empty.coalesce(1).write.mode("ignore").parquet(_definition_path(table_dir))
+    log = spark.createDataFrame([], f"{BATCH_COLUMN} bigint")
+    log.coalesce(1).write.mode("ignore").parquet(_compaction_log(table_dir))
+
+
+def _compaction_log(table_dir: str) -> str:
+    return f"{table_dir.rstrip('/')}/_compactions"
+
+
+def _read_batches(spark: SparkSession, spec: TableSpec, table_dir: str) -> DataFrame:
+    """Rows of every attempt of the batches a reader needs, with their ``batch_id``.
+
+    After a compaction at batch ``c``, batches before ``c`` are already folded
+    into ``c``; the filter on the partition column keeps their files from
+    being listed or read at all.
+    """
+    base = table_dir.rstrip("/")
+    raw = (
+        spark.read.schema(spec.schema)
+        .option("basePath", base)
+        .parquet(f"{base}/{BATCH_COLUMN}=*/{ATTEMPT_COLUMN}=*")
+    )
+    start = spark.read.parquet(_compaction_log(table_dir)).agg(F.max(BATCH_COLUMN)).first()[0]
+    if start is not None:
+        raw = raw.where(F.col(BATCH_COLUMN) >= F.lit(start))
+    return raw
 
 
 def table_definition(spark: SparkSession, table_dir: str) -> T.StructType:
@@ -266,12 +294,7 @@ def attempt_path(folder: str, batch_id: int) -> str:
 
 def read_table(spark: SparkSession, spec: TableSpec, table_dir: str) -> DataFrame:
     """The table's current content: one row per primary key."""
-    raw = (
-        spark.read.schema(spec.schema)
-        .option("basePath", table_dir)
-        .parquet(f"{table_dir.rstrip('/')}/{BATCH_COLUMN}=*/{ATTEMPT_COLUMN}=*")
-        .select(*spec.schema.fieldNames())
-    )
+    raw = _read_batches(spark, spec, table_dir).select(*spec.schema.fieldNames())
     if spec.order:
         return latest_rows(spec, raw)
     # History rows are keyed by a uid derived from their source position, so a
@@ -280,6 +303,28 @@ def read_table(spark: SparkSession, spec: TableSpec, table_dir: str) -> DataFram
     return raw.distinct()
 
 
+def compact_table(spark: SparkSession, spec: TableSpec, table_dir: str) -> int:
+    """Fold the table into one new attempt of its newest batch, so later reads skip older batches.
+
+    Returns the batch id it compacted into. Nothing is deleted: older batch
+    folders stay until an operator removes them, and a reader that still
+    reads them gets the same content. Batches written while this runs have
+    higher ids and are read as usual.
+    """
+    raw = _read_batches(spark, spec, table_dir)
+    newest = raw.agg(F.max(BATCH_COLUMN)).first()[0]
+    if newest is None:
+        return -1
+    upto = _read_batches(spark, spec, table_dir).where(F.col(BATCH_COLUMN) <= F.lit(newest))
+    cols = spec.schema.fieldNames()
+    content = latest_rows(spec, upto.select(*cols)) if spec.order else upto.select(*cols).distinct()
+    write_batch(spec, table_dir, content, newest)
+    spark.createDataFrame([(newest,)], f"{BATCH_COLUMN} bigint").write.mode("append").parquet(
+        _compaction_log(table_dir)
+    )
+    return newest
+
+
 def upsert(spark: SparkSession, spec: TableSpec, table_dir: str, rows: DataFrame, batch_id: int) -> None:
     """Create the table if missing and upsert ``rows`` as batch ``batch_id``.
 

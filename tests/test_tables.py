@@ -1,5 +1,7 @@
 """Keyed tables: declared definitions, idempotent upserts, replays that change nothing."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from fleetscope.operators.snapshots import explode_snapshot
@@ -64,3 +66,22 @@ def test_table_definitions_cover_declared_columns(spark, data_dir):
     assert got[("container_to_mount", "uid")].key_position == 2
     assert got[("container_details", "image")].observed > 0
     assert got[("network_details", "ipam")].observed > 0
+
+
+def test_compaction_keeps_content_and_prunes_old_batches(spark, scratch, data_dir):
+    source = f"{data_dir}/sf0.001"
+    recs = read_topic(spark, f"{source}/container_snapshots.parquet")
+    table = f"{scratch}/containers"
+    for i in range(3):
+        part = recs.where(F.col("partition") % 3 == i)
+        tables.upsert(spark, CONTAINER_TABLE, table, tables.container_table_rows(explode_snapshot(part)), i)
+    before = _content(tables.read_table(spark, CONTAINER_TABLE, table))
+    assert tables.compact_table(spark, CONTAINER_TABLE, table) == 2
+    assert _content(tables.read_table(spark, CONTAINER_TABLE, table)) == before
+    plan = tables._read_batches(spark, CONTAINER_TABLE, table)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*batch_id#\d+ >= 2", plan)
+    # A later batch is still folded in; replaying everything changes nothing.
+    tables.upsert(spark, CONTAINER_TABLE, table, tables.container_table_rows(explode_snapshot(recs)), 3)
+    assert _content(tables.read_table(spark, CONTAINER_TABLE, table)) == before == _content(
+        tables.container_table(spark, source)
+    )
