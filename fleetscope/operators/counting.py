@@ -70,8 +70,9 @@ def approx_distinct_by(
     """Estimated distinct ``item`` values per ``key``, one HLL sketch per key.
 
     Sketches are built per task and merged, so memory per key is a few KB
-    whatever the key's share of rows. Below a few thousand distinct items the
-    sketch keeps exact coupons, so small counts come out exact.
+    whatever the key's share of rows. Until a key has about 1,500 distinct
+    items (``lg_config_k=14``) the sketch keeps individual 26-bit coupons, so
+    small counts come out exact unless two items share a coupon.
     """
     est = F.hll_sketch_estimate(F.hll_sketch_agg(F.col(item), lg_config_k))
     return df.groupBy(key).agg(F.round(est).cast("bigint").alias(name))

@@ -21,6 +21,8 @@ def build_session(app_name: str = "fleetscope", master: str | None = None, **con
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # A join side is broadcast only when its measured size is under this.
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),

@@ -11,6 +11,7 @@ from fleetscope.sources.sinks import (
 from fleetscope.sources.topics import (
     dedupe,
     dedupe_records,
+    kafka_to_envelope,
     read_kafka,
     read_topic,
     read_topic_stream,
@@ -20,6 +21,7 @@ __all__ = [
     "counts_as_bytes",
     "dedupe",
     "dedupe_records",
+    "kafka_to_envelope",
     "keyed_text",
     "read_kafka",
     "read_topic",

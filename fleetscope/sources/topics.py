@@ -57,11 +57,16 @@ def read_kafka(
         .option("startingOffsets", starting_offsets)
         .load()
     )
+    return kafka_to_envelope(raw)
+
+
+def kafka_to_envelope(raw: DataFrame) -> DataFrame:
+    """Rows of Spark's Kafka source (binary key and value) as envelope rows of text."""
     return raw.select(
-        "topic",
-        "partition",
-        "offset",
-        "timestamp",
+        F.col("topic").cast("string").alias("topic"),
+        F.col("partition").cast("int").alias("partition"),
+        F.col("offset").cast("bigint").alias("offset"),
+        F.col("timestamp").cast("timestamp").alias("timestamp"),
         F.col("key").cast("string").alias("key"),
         F.col("value").cast("string").alias("value"),
     )

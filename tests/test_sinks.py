@@ -1,5 +1,7 @@
 """Topic sinks write pairs that read back exactly."""
 
+from pyspark.sql import functions as F
+
 from fleetscope.plans import images
 from fleetscope.sources import keyed_text, write_counts, write_topic
 from fleetscope.sources.topics import read_topic
@@ -18,3 +20,17 @@ def test_keyed_pairs_round_trip(spark, scratch, data_dir):
     write_topic(pairs, f"{scratch}/pairs")
     got = sorted(map(tuple, spark.read.parquet(f"{scratch}/pairs").collect()), key=str)
     assert got == sorted(map(tuple, pairs.collect()), key=str)
+
+
+def test_kafka_rows_become_envelope_rows(spark):
+    from fleetscope.schemas import ENVELOPE
+    from fleetscope.sources import kafka_to_envelope
+
+    # Made-up rows in the shape Spark's Kafka source produces (binary key and value).
+    raw = spark.createDataFrame(
+        [(b"h1", b"[]", "t", 0, 5, "2026-03-02 00:00:00", 0), (None, None, "t", 1, 6, "2026-03-02 00:00:01", 0)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp string, timestampType int",
+    ).withColumn("timestamp", F.to_timestamp("timestamp"))
+    env = kafka_to_envelope(raw)
+    assert env.schema == ENVELOPE
+    assert [tuple(r)[4:] for r in env.orderBy("offset").collect()] == [("h1", "[]"), (None, None)]
