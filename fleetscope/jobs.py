@@ -82,6 +82,7 @@ JOBS: dict[str, Job] = {
     "volumes_in_use": insights.volumes_in_use,
     "container_image_changes": insights.container_image_changes,
     "exposed_ports": insights.exposed_ports,
+    "container_state_changes": insights.container_state_changes,
 }
 
 

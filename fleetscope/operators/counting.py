@@ -76,3 +76,32 @@ def approx_distinct_by(
     """
     est = F.hll_sketch_estimate(F.hll_sketch_agg(F.col(item), lg_config_k))
     return df.groupBy(key).agg(F.round(est).cast("bigint").alias(name))
+
+
+def previous_in_order(
+    df: DataFrame, key: str, order: Sequence[str], bucket: Column, value: str, name: str
+) -> DataFrame:
+    """Add ``name``: the ``value`` of the previous row of the same key in ``order`` (NULL for the first).
+
+    The same result as ``lag(value)`` over a window on ``key``, without
+    putting all rows of a key in one task. Rows are ranked inside
+    (key, bucket) groups, where ``bucket`` never decreases along ``order``.
+    The first row of a group takes the last value of the key's previous
+    non-empty group, found in a small per-group aggregate.
+    """
+    order_cols = [F.col(c) for c in order]
+    rows = df.withColumn("_bucket", bucket)
+    in_bucket = Window.partitionBy(key, "_bucket").orderBy(*order_cols)
+    ranked = rows.withColumn("_prev", F.lag(value).over(in_bucket)).withColumn(
+        "_rank", F.row_number().over(in_bucket)
+    )
+    last = rows.groupBy(key, "_bucket").agg(
+        F.max_by(F.col(value), F.struct(*order_cols)).alias("_last")
+    )
+    before = Window.partitionBy(key).orderBy("_bucket")
+    carried = last.select(key, "_bucket", F.lag("_last").over(before).alias("_carried"))
+    return (
+        ranked.join(carried, [key, "_bucket"], "inner")
+        .withColumn(name, F.when(F.col("_rank") == 1, F.col("_carried")).otherwise(F.col("_prev")))
+        .drop("_bucket", "_prev", "_rank", "_carried")
+    )

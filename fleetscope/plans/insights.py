@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.functions import json as J
+from fleetscope.operators.counting import minute_of, previous_in_order
 from fleetscope.operators.latest import RECORD_ORDER, latest_valid_snapshots, restrict_to_latest
 from fleetscope.operators.snapshots import (
     ENTITY,
@@ -121,3 +122,42 @@ def exposed_ports(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count_distinct("container_id").alias("containers"),
         F.count(F.lit(1)).alias("bindings"),
     )
+
+
+def container_state_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per (host, container id): observations, state changes between consecutive ones, restarts.
+
+    Observations are ordered by timestamp, partition, offset and pos.
+    ``state_changes`` counts consecutive pairs whose states differ (a NULL
+    state differs from any text); ``restarts`` counts pairs going from
+    ``exited`` to ``running``; ``last_state`` is the newest observation's
+    state. The previous observation is found without a window over the
+    whole container (``previous_in_order``), so a container with most of the
+    observations still spreads over many tasks.
+    """
+    obs = dedupe(
+        entities(spark, source_dir, CONTAINER_SNAPSHOTS)
+        .select(
+            *ID,
+            "pos",
+            "timestamp",
+            F.col("key").alias("macaddress"),
+            e_text("id").alias("id"),
+            e_text("state").alias("state"),
+        )
+        .where("macaddress IS NOT NULL AND id IS NOT NULL")
+    ).withColumns({"container": F.struct("macaddress", "id"), "observed": F.struct("state")})
+    order = ["timestamp", "partition", "offset", "pos"]
+    # The previous observation as a struct: NULL when there is none, so a
+    # first observation is told apart from one whose predecessor had no state.
+    paired = previous_in_order(obs, "container", order, minute_of("timestamp"), "observed", "prev")
+    has_prev = F.col("prev").isNotNull()
+    prev_state = F.col("prev.state")
+    return paired.groupBy("macaddress", "id").agg(
+        F.count(F.lit(1)).alias("observations"),
+        F.sum((has_prev & ~F.col("state").eqNullSafe(prev_state)).cast("bigint")).alias("state_changes"),
+        F.sum(
+            F.coalesce((prev_state == "exited") & (F.col("state") == "running"), F.lit(False)).cast("bigint")
+        ).alias("restarts"),
+        F.max_by("state", F.struct(*[F.col(c) for c in order])).alias("last_state"),
+    )
