@@ -253,8 +253,12 @@ def approx_containers_per_image(spark: SparkSession, source_dir: str) -> DataFra
             e_text("id").alias("id"),
         )
         .where("image IS NOT NULL AND macaddress IS NOT NULL AND id IS NOT NULL")
-        # A pair is hashed as one text value; the separator cannot occur in a host key.
-        .withColumn("container", F.concat_ws("\u0000", "macaddress", "id"))
+        # A pair is sketched as one text value: the host's length, a colon, the
+        # host and the id. The length prefix keeps any two different pairs apart.
+        .withColumn(
+            "container",
+            F.concat(F.length("macaddress").cast("string"), F.lit(":"), "macaddress", "id"),
+        )
     )
     return approx_distinct_by(obs, "image", "container", "containers")
 
