@@ -38,7 +38,7 @@ from fleetscope.plans.common import e_text
 from fleetscope.plans.containers import container_detail_rows, mount_rows
 from fleetscope.plans.ingest import snapshot_reject_rows
 from fleetscope.plans.networks import network_detail_rows
-from fleetscope.plans.records import image_id_rows, image_pair_rows
+from fleetscope.plans.records import image_id_rows, image_pair_rows, record_reject_rows
 from fleetscope.plans.tables import (
     CONTAINER_TABLE,
     MOUNT_TABLE,
@@ -291,16 +291,28 @@ def start_mount_table(
     trigger: Trigger | None = None,
     dedupe_within: str | None = None,
     name: str | None = None,
+    rejects_dir: str | None = None,
 ) -> StreamingQuery:
-    """Continuous append of mount observations from container records into the mount table."""
+    """Continuous append of mount observations from container records into the mount table.
+
+    With ``rejects_dir``, records that are not one JSON object and mount
+    elements that are not objects are written there too, with their raw text.
+    """
     spark = records.sparkSession
     create_table(spark, MOUNT_TABLE, table_dir)
-    mounts = mount_rows(parse_records(dedupe_stream(records, dedupe_within)), RECORD_ID)
+    deduped = dedupe_stream(records, dedupe_within)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(MOUNT_TABLE, table_dir, batch.withColumn("pos", F.lit(None).cast("int")), batch_id)
+        batch.persist()
+        try:
+            mounts = mount_rows(parse_records(batch), RECORD_ID).withColumn("pos", F.lit(None).cast("int"))
+            write_batch(MOUNT_TABLE, table_dir, mounts, batch_id)
+            if rejects_dir:
+                record_reject_rows(batch).write.parquet(_batch_path(rejects_dir, batch_id))
+        finally:
+            batch.unpersist()
 
-    return _start(mounts, lambda w: w.foreachBatch(write), checkpoint_dir, trigger, name)
+    return _start(deduped, lambda w: w.foreachBatch(write), checkpoint_dir, trigger, name)
 
 
 __all__ = [

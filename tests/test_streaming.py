@@ -77,3 +77,21 @@ def test_retried_batch_reads_once(spark, scratch):
     rows.where("n = 1").write.parquet(attempt_path(f"{scratch}/out", 1))
     got = sorted(tuple(r) for r in jobs.read_batches(spark, f"{scratch}/out", rows.schema).collect())
     assert got == [(1, "a"), (1, "a"), (2, "b")]
+
+
+def test_mount_stream_quarantines_rejects(spark, scratch, data_dir):
+    from fleetscope.plans import records
+
+    source = f"{data_dir}/odd"
+    landing, table, rej, cp = f"{scratch}/in", f"{scratch}/table", f"{scratch}/rej", f"{scratch}/cp"
+    recs = spark.read.parquet(f"{source}/container_records.parquet")
+    for i in range(2):
+        recs.where(F.col("partition") % 2 == i).coalesce(1).write.parquet(f"{landing}/b={i}")
+        _run(spark, landing, lambda s: jobs.start_mount_table(s, table, cp, rejects_dir=rej))
+    schema = "topic string, partition int, offset bigint, mount_pos int, kind string, raw string"
+    got = jobs.read_batches(spark, rej, spark.createDataFrame([], schema).schema)
+    want = records.record_rejects(spark, source)
+    cols = ["partition", "offset", "mount_pos", "kind"]
+    assert sorted(map(tuple, got.select(*cols).collect()), key=str) == sorted(
+        map(tuple, want.select(*cols).collect()), key=str
+    )
