@@ -363,23 +363,37 @@ def current_mounts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def removed_containers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Containers still in the latest-row table that their host's latest snapshot no longer lists."""
+    """Containers still in the latest-row table that their host's latest snapshot no longer lists.
+
+    A container is in its host's latest valid snapshot exactly when the
+    newest record holding it is that snapshot, because the latest snapshot
+    is the newest valid record of the host. So one aggregate per
+    (host, container id) and one join on the host (whose small side adaptive
+    execution broadcasts, and whose skew it splits) answer it; no
+    observation is joined.
+    """
     recs, latest = _latest_snapshots(spark, source_dir)
-    valid = recs.where(F.col("key").isNotNull())
-    obs = explode_snapshot(valid).select(
-        *ID, "timestamp", F.col("key").alias("macaddress"), e_text("id").alias("id")
-    ).where("id IS NOT NULL")
-    seen = obs.groupBy("macaddress", "id").agg(F.max("timestamp").alias("last_seen"))
-    current = (
-        restrict_to_latest(obs, latest)
-        .select("macaddress", "id")
-        .distinct()
+    obs = (
+        explode_snapshot(recs.where(F.col("key").isNotNull()))
+        .select(*RECORD_ORDER, F.col("key").alias("macaddress"), e_text("id").alias("id"))
+        .where("id IS NOT NULL")
+    )
+    seen = obs.groupBy("macaddress", "id").agg(
+        F.max(F.struct(*[F.col(c) for c in RECORD_ORDER])).alias("_last_record")
+    )
+    hosts = latest.select(
+        F.col("key").alias("macaddress"),
+        F.struct(*[F.col(c) for c in RECORD_ORDER]).alias("_host_latest"),
     )
-    host_latest = latest.select(F.col("key").alias("macaddress"), F.col("timestamp").alias("latest_snapshot"))
     return (
-        seen.join(current, ["macaddress", "id"], "left_anti")
-        .join(host_latest, ["macaddress"], "inner")
-        .select("macaddress", "id", "last_seen", "latest_snapshot")
+        seen.join(hosts, ["macaddress"], "inner")
+        .where(F.col("_last_record") != F.col("_host_latest"))
+        .select(
+            "macaddress",
+            "id",
+            F.col("_last_record.timestamp").alias("last_seen"),
+            F.col("_host_latest.timestamp").alias("latest_snapshot"),
+        )
     )
 
 
