@@ -118,3 +118,15 @@ def test_mistyped_fields(spark, tmp_path):
     assert (r.id, r.created, r.image, r.macaddress) == ("7", None, "A:1 ", "h")
     ports = sorted(p.private_port for p in containers.container_ports(spark, folder).collect() if p.private_port)
     assert ports == [80.0, 80.0]
+
+
+def test_volumes_keep_their_own_macaddress(spark, tmp_path):
+    import json
+
+    from fleetscope.plans import volumes
+
+    folder = str(tmp_path)
+    empty_dumps(spark, folder, except_=("volume_snapshots",))
+    dump(spark, folder, "volume_snapshots", [(0, 0, "h1", '[{"name":"v1","macaddress":"own"}]'), (0, 1, None, '[{"name":"v2"}]')])
+    got = {r.name: (r.key, json.loads(r.volume)) for r in volumes.volume_details(spark, folder).collect()}
+    assert got == {"v1": ("h1", {"macaddress": "own", "name": "v1"}), "v2": (None, {"name": "v2"})}

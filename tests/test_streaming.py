@@ -95,3 +95,14 @@ def test_mount_stream_quarantines_rejects(spark, scratch, data_dir):
     assert sorted(map(tuple, got.select(*cols).collect()), key=str) == sorted(
         map(tuple, want.select(*cols).collect()), key=str
     )
+
+
+def test_restarted_count_emits_only_changed_images(spark, scratch):
+    landing, out, cp = f"{scratch}/in", f"{scratch}/out", f"{scratch}/cp"
+    write_records(spark, f"{landing}/b=0", [(0, 0, "k", "web:1"), (0, 1, "k", "db:1")])
+    _run(spark, landing, lambda s: jobs.start_image_event_counts(s, out, cp))
+    write_records(spark, f"{landing}/b=1", [(0, 2, "k", "web:1")])
+    _run(spark, landing, lambda s: jobs.start_image_event_counts(s, out, cp))
+    raw = spark.read.option("basePath", out).parquet(f"{out}/batch_id=*/attempt=*")
+    last = raw.agg(F.max("batch_id")).first()[0]
+    assert [tuple(r) for r in raw.where(F.col("batch_id") == last).select("image", "count").collect()] == [("web:1", 2)]
