@@ -8,8 +8,9 @@ written twice:
 
 * Splits write each micro-batch to a new folder
   ``<output>/batch_id=<n>/attempt=<id>``, and their rejects the same way to a
-  folder of their own. Nothing is replaced or deleted; if a batch is retried,
-  ``read_batches`` keeps one attempt per batch. Pair projections use Spark's
+  folder of their own; a finished attempt is then logged in ``_commits``.
+  Nothing is replaced or deleted; if a batch is retried, ``read_batches``
+  keeps one committed attempt per batch. Pair projections use Spark's
   exactly-once file sink.
 * Running counts keep one total per key in the state store and emit, per
   micro-batch, the new total of every key the batch changed.
@@ -69,8 +70,25 @@ def dedupe_stream(records: DataFrame, dedupe_within: str | None = None) -> DataF
     return records.dropDuplicates(RECORD_ID)
 
 
-def _batch_path(folder: str, batch_id: int) -> str:
-    return attempt_path(folder, batch_id)
+def write_attempt(df: DataFrame, folder: str, batch_id: int) -> None:
+    """Write one attempt at batch ``batch_id`` and then record it in ``folder/_commits``.
+
+    The commit row is appended only after the data write has finished, so a
+    reader that keeps committed attempts never sees a half-written one. A
+    crash before the commit row leaves an attempt nobody reads, and the
+    stream retries the batch as a new attempt.
+    """
+    path = attempt_path(folder, batch_id)
+    df.write.parquet(path)
+    attempt = path.rsplit("=", 1)[1]
+    commit = df.sparkSession.createDataFrame(
+        [(batch_id, attempt)], f"{BATCH_COLUMN} bigint, {ATTEMPT_COLUMN} string"
+    )
+    commit.coalesce(1).write.mode("append").parquet(_commits_path(folder))
+
+
+def _commits_path(folder: str) -> str:
+    return f"{folder.rstrip('/')}/_commits"
 
 
 def _start(df: DataFrame, sink, checkpoint_dir: str, trigger: Trigger | None, name: str | None) -> StreamingQuery:
@@ -92,14 +110,15 @@ def _read_attempts(spark: SparkSession, folder: str, schema) -> DataFrame:
 
 
 def read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """Everything a batch-folder sink has written so far, one attempt per batch.
+    """Everything a batch-folder sink has committed so far, one attempt per batch.
 
-    A batch is retried with the same input, so any one complete attempt is
-    its output; the first by name is kept. Only the (batch, attempt) pairs
-    are aggregated, so choosing costs one small aggregate.
+    A batch is retried with the same input, so any one committed attempt is
+    its output; the first by name is kept. Choosing reads only the small
+    commit log.
     """
     raw = _read_attempts(spark, folder, schema)
-    chosen = raw.groupBy(BATCH_COLUMN).agg(F.min(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
+    commits = spark.read.schema(f"{BATCH_COLUMN} bigint, {ATTEMPT_COLUMN} string").parquet(_commits_path(folder))
+    chosen = commits.groupBy(BATCH_COLUMN).agg(F.min(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
     return raw.join(chosen, [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi").select(
         *[f.name for f in schema.fields]
     )
@@ -123,8 +142,8 @@ def start_split(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            rows(explode_snapshot(batch)).write.parquet(_batch_path(output_dir, batch_id))
-            snapshot_reject_rows(batch).write.parquet(_batch_path(rejects_dir, batch_id))
+            write_attempt(rows(explode_snapshot(batch)), output_dir, batch_id)
+            write_attempt(snapshot_reject_rows(batch), rejects_dir, batch_id)
         finally:
             batch.unpersist()
 
@@ -203,7 +222,7 @@ def start_running_counts(
     counts = values.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("count"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(_batch_path(output_dir, batch_id))
+        write_attempt(batch, output_dir, batch_id)
         if kafka:
             write_kafka(counts_as_bytes(batch, key), *kafka)
 
@@ -308,7 +327,7 @@ def start_mount_table(
             mounts = mount_rows(parse_records(batch), RECORD_ID).withColumn("pos", F.lit(None).cast("int"))
             write_batch(MOUNT_TABLE, table_dir, mounts, batch_id)
             if rejects_dir:
-                record_reject_rows(batch).write.parquet(_batch_path(rejects_dir, batch_id))
+                write_attempt(record_reject_rows(batch), rejects_dir, batch_id)
         finally:
             batch.unpersist()
 
@@ -331,4 +350,5 @@ __all__ = [
     "start_running_counts",
     "start_snapshot_image_counts",
     "start_volume_details",
+    "write_attempt",
 ]

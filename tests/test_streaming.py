@@ -71,10 +71,12 @@ def test_retried_batch_reads_once(spark, scratch):
     from fleetscope.plans.tables import attempt_path
 
     rows = spark.createDataFrame([(1, "a"), (2, "b")], "n int, v string")
+    # An attempt whose commit was never logged (a crash mid-batch) is ignored.
+    rows.where("n = 2").write.parquet(attempt_path(f"{scratch}/out", 0))
     for _ in range(2):
-        # Two attempts at batch 0 (a retry), one at batch 1.
-        rows.write.parquet(attempt_path(f"{scratch}/out", 0))
-    rows.where("n = 1").write.parquet(attempt_path(f"{scratch}/out", 1))
+        # Two committed attempts at batch 0 (a retry), one at batch 1.
+        jobs.write_attempt(rows, f"{scratch}/out", 0)
+    jobs.write_attempt(rows.where("n = 1"), f"{scratch}/out", 1)
     got = sorted(tuple(r) for r in jobs.read_batches(spark, f"{scratch}/out", rows.schema).collect())
     assert got == [(1, "a"), (1, "a"), (2, "b")]
 
