@@ -34,3 +34,15 @@ def test_kafka_rows_become_envelope_rows(spark):
     env = kafka_to_envelope(raw)
     assert env.schema == ENVELOPE
     assert [tuple(r)[4:] for r in env.orderBy("offset").collect()] == [("h1", "[]"), (None, None)]
+
+
+def test_landed_topics_round_trip(spark, scratch, data_dir):
+    from fleetscope.plans import ingest
+
+    source = f"{data_dir}/sf0.001"
+    ingest.land_topics(spark, source, f"{scratch}/landed", offsets_per_slice=100)
+    for name in ["container_snapshots", "image_events"]:
+        back = read_topic(spark, f"{scratch}/landed/{name}")
+        want = read_topic(spark, f"{source}/{name}.parquet").distinct()
+        assert back.count() == want.count()
+        assert back.exceptAll(want).count() == 0
