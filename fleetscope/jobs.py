@@ -5,13 +5,17 @@
     python -m fleetscope.jobs tables --source /data/dumps --tables /data/tables --batch-id 7
     python -m fleetscope.jobs quarantine --source /data/dumps --output /data/quarantine
     python -m fleetscope.jobs compact --tables /data/tables
+    python -m fleetscope.jobs stream container_table --landing /landing/container_snapshots \
+        --output /data/tables/container_details --checkpoint /chk/container_table [--once]
 
 ``run`` writes the job's result to ``--output`` (Parquet by default; the
 folder must not exist yet). ``tables`` upserts the container, network and mount
 tables from the snapshot dumps as one batch. ``quarantine`` writes every
 rejected value and element, with its raw text, to ``snapshots/`` and
 ``records/`` under ``--output``. ``compact`` folds each table so that later
-reads skip the batches written before it.
+reads skip the batches written before it. ``stream`` starts a streaming job
+over a folder where topic record files land (``--once`` processes what is
+there and stops; otherwise it keeps running).
 """
 
 from __future__ import annotations
@@ -86,6 +90,65 @@ JOBS: dict[str, Job] = {
 }
 
 
+def _stream_starters() -> dict:
+    """Streaming jobs by name; each takes (records, output, checkpoint, trigger)."""
+    from fleetscope.streaming import jobs as s
+
+    def split(start):
+        return lambda recs, out, cp, trigger: start(recs, f"{out}/records", f"{out}/rejects", cp, trigger=trigger)
+
+    return {
+        "container_details": split(s.start_container_details),
+        "network_details": split(s.start_network_details),
+        "volume_details": split(s.start_volume_details),
+        "container_image": lambda recs, out, cp, trigger: s.start_container_image(recs, out, cp, trigger=trigger),
+        "container_image_id": lambda recs, out, cp, trigger: s.start_container_image_id(
+            recs, out, cp, trigger=trigger
+        ),
+        "image_counts": lambda recs, out, cp, trigger: s.start_image_event_counts(recs, out, cp, trigger=trigger),
+        "image_name_counts": lambda recs, out, cp, trigger: s.start_snapshot_image_counts(
+            recs, "image", out, cp, trigger=trigger
+        ),
+        "image_id_counts": lambda recs, out, cp, trigger: s.start_snapshot_image_counts(
+            recs, "image_id", out, cp, trigger=trigger
+        ),
+        "container_table": lambda recs, out, cp, trigger: s.start_container_table(recs, out, cp, trigger=trigger),
+        "network_table": lambda recs, out, cp, trigger: s.start_network_table(recs, out, cp, trigger=trigger),
+        "mount_table": lambda recs, out, cp, trigger: s.start_mount_table(
+            recs, out, cp, trigger=trigger, rejects_dir=f"{out.rstrip('/')}-rejects"
+        ),
+    }
+
+
+STREAMS = [
+    "container_details",
+    "container_image",
+    "container_image_id",
+    "container_table",
+    "image_counts",
+    "image_id_counts",
+    "image_name_counts",
+    "mount_table",
+    "network_details",
+    "network_table",
+    "volume_details",
+]
+
+
+def run_stream(
+    spark: SparkSession, name: str, landing: str, output: str, checkpoint: str, once: bool = False
+):
+    """Start streaming job ``name`` over topic record files landing in ``landing``.
+
+    With ``once`` it processes what has landed and stops; otherwise it runs a
+    micro-batch every 30 seconds. Returns the ``StreamingQuery``.
+    """
+    from fleetscope.sources.topics import read_topic_stream
+
+    trigger = {"availableNow": True} if once else {"processingTime": "30 seconds"}
+    return _stream_starters()[name](read_topic_stream(spark, landing), output, checkpoint, trigger)
+
+
 def run(spark: SparkSession, name: str, source_dir: str, output: str, fmt: str = "parquet") -> None:
     """Run job ``name`` over the dumps in ``source_dir`` and write its result to ``output``.
 
@@ -112,6 +175,12 @@ def main(argv: list[str] | None = None) -> None:
     p_q.add_argument("--output", required=True)
     p_c = sub.add_parser("compact", help="fold each inventory table into its newest batch")
     p_c.add_argument("--tables", required=True)
+    p_s = sub.add_parser("stream", help="start a streaming job over landing record files")
+    p_s.add_argument("job", choices=STREAMS)
+    p_s.add_argument("--landing", required=True, help="folder where topic record files land")
+    p_s.add_argument("--output", required=True)
+    p_s.add_argument("--checkpoint", required=True)
+    p_s.add_argument("--once", action="store_true", help="process what has landed, then stop")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -123,6 +192,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session("fleetscope-" + args.command)
     if args.command == "run":
         run(spark, args.job, args.source, args.output, args.format)
+    elif args.command == "stream":
+        run_stream(spark, args.job, args.landing, args.output, args.checkpoint, args.once).awaitTermination()
     elif args.command == "quarantine":
         base = args.output.rstrip("/")
         ingest.quarantine_snapshots(spark, args.source, f"{base}/snapshots")
