@@ -41,10 +41,11 @@ from fleetscope.plans.ingest import snapshot_reject_rows
 from fleetscope.plans.networks import network_detail_rows
 from fleetscope.plans.records import image_id_rows, image_pair_rows, record_reject_rows
 from fleetscope.plans.tables import (
+    ATTEMPT_COLUMN,
+    BATCH_COLUMN,
     CONTAINER_TABLE,
     MOUNT_TABLE,
     NETWORK_TABLE,
-    ATTEMPT_COLUMN,
     TableSpec,
     attempt_path,
     container_table_rows,
@@ -56,8 +57,6 @@ from fleetscope.plans.volumes import volume_rows
 from fleetscope.schemas import RECORD_ID
 from fleetscope.sources.sinks import counts_as_bytes, write_kafka
 
-BATCH_COLUMN = "batch_id"
-
 # Keyword arguments of ``DataStreamWriter.trigger``, such as
 # ``{"availableNow": True}`` or ``{"processingTime": "1 minute"}``.
 Trigger = dict
