@@ -91,32 +91,25 @@ JOBS: dict[str, Job] = {
 
 
 def _stream_starters() -> dict:
-    """Streaming jobs by name; each takes (records, output, checkpoint, trigger)."""
+    """Streaming jobs by name; each takes (records, output, checkpoint, options)."""
     from fleetscope.streaming import jobs as s
 
-    def split(start):
-        return lambda recs, out, cp, trigger: start(recs, f"{out}/records", f"{out}/rejects", cp, trigger=trigger)
+    def no_dedupe(kw):
+        # Latest-row tables need no dedupe: copies carry identical rows.
+        return {k: v for k, v in kw.items() if k != "dedupe_within"}
 
     return {
-        "container_details": split(s.start_container_details),
-        "network_details": split(s.start_network_details),
-        "volume_details": split(s.start_volume_details),
-        "container_image": lambda recs, out, cp, trigger: s.start_container_image(recs, out, cp, trigger=trigger),
-        "container_image_id": lambda recs, out, cp, trigger: s.start_container_image_id(
-            recs, out, cp, trigger=trigger
-        ),
-        "image_counts": lambda recs, out, cp, trigger: s.start_image_event_counts(recs, out, cp, trigger=trigger),
-        "image_name_counts": lambda recs, out, cp, trigger: s.start_snapshot_image_counts(
-            recs, "image", out, cp, trigger=trigger
-        ),
-        "image_id_counts": lambda recs, out, cp, trigger: s.start_snapshot_image_counts(
-            recs, "image_id", out, cp, trigger=trigger
-        ),
-        "container_table": lambda recs, out, cp, trigger: s.start_container_table(recs, out, cp, trigger=trigger),
-        "network_table": lambda recs, out, cp, trigger: s.start_network_table(recs, out, cp, trigger=trigger),
-        "mount_table": lambda recs, out, cp, trigger: s.start_mount_table(
-            recs, out, cp, trigger=trigger, rejects_dir=f"{out.rstrip('/')}-rejects"
-        ),
+        "container_details": lambda r, o, c, kw: s.start_container_details(r, f"{o}/records", f"{o}/rejects", c, **kw),
+        "network_details": lambda r, o, c, kw: s.start_network_details(r, f"{o}/records", f"{o}/rejects", c, **kw),
+        "volume_details": lambda r, o, c, kw: s.start_volume_details(r, f"{o}/records", f"{o}/rejects", c, **kw),
+        "container_image": lambda r, o, c, kw: s.start_container_image(r, o, c, **kw),
+        "container_image_id": lambda r, o, c, kw: s.start_container_image_id(r, o, c, **kw),
+        "image_counts": lambda r, o, c, kw: s.start_image_event_counts(r, o, c, **kw),
+        "image_name_counts": lambda r, o, c, kw: s.start_snapshot_image_counts(r, "image", o, c, **kw),
+        "image_id_counts": lambda r, o, c, kw: s.start_snapshot_image_counts(r, "image_id", o, c, **kw),
+        "container_table": lambda r, o, c, kw: s.start_container_table(r, o, c, **no_dedupe(kw)),
+        "network_table": lambda r, o, c, kw: s.start_network_table(r, o, c, **no_dedupe(kw)),
+        "mount_table": lambda r, o, c, kw: s.start_mount_table(r, o, c, rejects_dir=f"{o.rstrip('/')}-rejects", **kw),
     }
 
 
@@ -136,17 +129,27 @@ STREAMS = [
 
 
 def run_stream(
-    spark: SparkSession, name: str, landing: str, output: str, checkpoint: str, once: bool = False
+    spark: SparkSession,
+    name: str,
+    landing: str,
+    output: str,
+    checkpoint: str,
+    once: bool = False,
+    dedupe_within: str | None = None,
 ):
     """Start streaming job ``name`` over topic record files landing in ``landing``.
 
     With ``once`` it processes what has landed and stops; otherwise it runs a
-    micro-batch every 30 seconds. Returns the ``StreamingQuery``.
+    micro-batch every 30 seconds. ``dedupe_within`` bounds the dedupe state
+    (see ``fleetscope.streaming.jobs``). Returns the ``StreamingQuery``.
     """
     from fleetscope.sources.topics import read_topic_stream
 
-    trigger = {"availableNow": True} if once else {"processingTime": "30 seconds"}
-    return _stream_starters()[name](read_topic_stream(spark, landing), output, checkpoint, trigger)
+    options = {
+        "trigger": {"availableNow": True} if once else {"processingTime": "30 seconds"},
+        "dedupe_within": dedupe_within,
+    }
+    return _stream_starters()[name](read_topic_stream(spark, landing), output, checkpoint, options)
 
 
 def run(spark: SparkSession, name: str, source_dir: str, output: str, fmt: str = "parquet") -> None:
@@ -181,6 +184,7 @@ def main(argv: list[str] | None = None) -> None:
     p_s.add_argument("--output", required=True)
     p_s.add_argument("--checkpoint", required=True)
     p_s.add_argument("--once", action="store_true", help="process what has landed, then stop")
+    p_s.add_argument("--dedupe-within", help="bound dedupe state to this event-time interval, e.g. '2 days'")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -193,7 +197,10 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "run":
         run(spark, args.job, args.source, args.output, args.format)
     elif args.command == "stream":
-        run_stream(spark, args.job, args.landing, args.output, args.checkpoint, args.once).awaitTermination()
+        query = run_stream(
+            spark, args.job, args.landing, args.output, args.checkpoint, args.once, args.dedupe_within
+        )
+        query.awaitTermination()
     elif args.command == "quarantine":
         base = args.output.rstrip("/")
         ingest.quarantine_snapshots(spark, args.source, f"{base}/snapshots")
