@@ -108,3 +108,16 @@ def test_restarted_count_emits_only_changed_images(spark, scratch):
     raw = spark.read.option("basePath", out).parquet(f"{out}/batch_id=*/attempt=*")
     last = raw.agg(F.max("batch_id")).first()[0]
     assert [tuple(r) for r in raw.where(F.col("batch_id") == last).select("image", "count").collect()] == [("web:1", 2)]
+
+
+def test_bounded_dedupe_drops_copies_across_batches(spark, scratch):
+    landing, out, cp = f"{scratch}/in", f"{scratch}/out", f"{scratch}/cp"
+    batches = [
+        [(0, 0, "k", "web:1", 0), (0, 1, "k", "db:1", 60)],
+        [(0, 1, "k", "db:1", 60), (0, 2, "k", "web:1", 30)],  # a copy of offset 1, and a late row
+    ]
+    for i, rows in enumerate(batches):
+        write_records(spark, f"{landing}/b={i}", rows)
+        _run(spark, landing, lambda s: jobs.start_image_event_counts(s, out, cp, dedupe_within="1 day"))
+    got = sorted(tuple(r) for r in jobs.latest_totals(spark, out, "image").collect())
+    assert got == [("db:1", 1), ("web:1", 2)]
