@@ -39,16 +39,20 @@ def records(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def e_text(name: str):
+    """Field ``name`` of the current entity: JSON string as is, number or boolean as text."""
     return J.text_of(F.col(ENTITY), name)
 
 
 def e_string(name: str):
+    """Field ``name`` of the current entity when it is a JSON string, else NULL."""
     return J.string_of(F.col(ENTITY), name)
 
 
 def e_double(name: str):
+    """Field ``name`` of the current entity when it is a JSON number, as a double."""
     return J.double_of(F.col(ENTITY), name)
 
 
 def e_bool(name: str):
+    """Field ``name`` of the current entity when it is JSON true or false."""
     return J.bool_of(F.col(ENTITY), name)
