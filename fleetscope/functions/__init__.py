@@ -1,5 +1,6 @@
 """Column functions: JSON field access with exact type rules, and key helpers."""
 
+from fleetscope.functions.decode import bad_container_fields, decode_container, decode_network
 from fleetscope.functions.json import (
     array_size,
     as_array,
@@ -36,8 +37,11 @@ __all__ = [
     "as_object",
     "as_string",
     "as_text",
+    "bad_container_fields",
     "bool_of",
     "compose_key",
+    "decode_container",
+    "decode_network",
     "double_of",
     "field",
     "host_of_wire_key",

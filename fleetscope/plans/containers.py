@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.functions import json as J
+from fleetscope.functions.decode import decode_container
 from fleetscope.functions.keys import stable_uuid
 from fleetscope.operators.counting import approx_distinct_by, count_by
 from fleetscope.operators.latest import (
@@ -49,18 +50,23 @@ def _containers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def container_detail_rows(obs: DataFrame) -> DataFrame:
-    """One typed row per container observation, stamped with the reporting host."""
+    """One typed row per container observation, stamped with the reporting host.
+
+    The fields come from the declared container decode; only the ones
+    returned are ever computed.
+    """
+    c = decode_container(F.col(ENTITY), F.col("key"))
     return obs.select(
         "topic",
         "partition",
         "offset",
         "pos",
-        F.col("key").alias("macaddress"),
-        e_text("id").alias("id"),
-        e_text("image").alias("image"),
-        e_text("imageId").alias("image_id"),
-        e_text("state").alias("state"),
-        e_double("created").alias("created"),
+        c["macaddress"].alias("macaddress"),
+        c["id"].alias("id"),
+        c["image"].alias("image"),
+        c["imageId"].alias("image_id"),
+        c["state"].alias("state"),
+        c["created"].alias("created"),
     )
 
 

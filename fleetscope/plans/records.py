@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.functions import json as J
+from fleetscope.functions.decode import bad_container_fields, decode_container
 from fleetscope.functions.keys import compose_key
 from fleetscope.operators.counting import count_by
 from fleetscope.operators.snapshots import ENTITY
 from fleetscope.plans.common import CONTAINER_RECORDS, e_double, e_text, read_dump, records
 from fleetscope.plans.containers import mount_rows
-from fleetscope.schemas import CONTAINER
 from fleetscope.sources.topics import dedupe
 
 ID = ["topic", "partition", "offset"]
@@ -119,97 +119,6 @@ def record_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- typed decode
 
 
-def _typed_array(v: Column, element) -> Column:
-    return F.transform(J.as_array(v), element)
-
-
-def _typed_map(v: Column, value) -> Column:
-    return F.transform_values(J.as_object(v), lambda _k, x: value(x))
-
-
-def decode_container(entity: Column, host: Column | None = None) -> Column:
-    """Decode a container JSON object into the declared nested container struct.
-
-    Fields whose JSON type does not fit their declared type become NULL;
-    ``bad_container_fields`` names them.
-    """
-
-    def port(p):
-        return F.struct(
-            J.string_of(p, "ip").alias("ip"),
-            J.double_of(p, "privatePort").alias("privatePort"),
-            J.double_of(p, "publicPort").alias("publicPort"),
-            J.string_of(p, "type").alias("type"),
-        )
-
-    def endpoint(ep):
-        return F.struct(
-            *[
-                (J.double_of(ep, f.name) if f.dataType.typeName() == "double" else J.string_of(ep, f.name)).alias(
-                    f.name
-                )
-                for f in CONTAINER["networkSettings"].dataType.valueType.valueType.fields
-            ]
-        )
-
-    def mount(m):
-        return F.struct(
-            *[
-                (J.bool_of(m, f.name) if f.name == "rw" else J.string_of(m, f.name)).alias(f.name)
-                for f in CONTAINER["mounts"].dataType.elementType.fields
-            ]
-        )
-
-    e = entity
-    fields = {
-        "command": J.text_of(e, "command"),
-        "created": J.double_of(e, "created"),
-        "id": J.text_of(e, "id"),
-        "image": J.text_of(e, "image"),
-        "imageId": J.text_of(e, "imageId"),
-        "names": _typed_array(J.field(e, "names"), J.as_text),
-        "ports": _typed_array(J.field(e, "ports"), port),
-        "labels": _typed_map(J.field(e, "labels"), J.as_text),
-        "status": J.text_of(e, "status"),
-        "state": J.text_of(e, "state"),
-        "hostConfig": _typed_map(J.field(e, "hostConfig"), J.as_text),
-        "networkSettings": _typed_map(
-            J.field(e, "networkSettings"), lambda nets: _typed_map(nets, endpoint)
-        ),
-        "mounts": _typed_array(J.field(e, "mounts"), mount),
-        "macaddress": host if host is not None else J.text_of(e, "macaddress"),
-    }
-    return F.struct(*[fields[f.name].cast(f.dataType).alias(f.name) for f in CONTAINER.fields])
-
-
-def bad_container_fields(entity: Column) -> Column:
-    """Sorted names of present, non-null top-level fields that do not fit their declared type."""
-
-    def present(name):
-        f = J.field(entity, name)
-        return f.isNotNull() & ~F.is_variant_null(f)
-
-    def port_bad(p):
-        def bad_num(name):
-            x = J.field(p, name)
-            return x.isNotNull() & ~F.is_variant_null(x) & ~J.is_number(x)
-
-        return bad_num("privatePort") | bad_num("publicPort")
-
-    checks = {
-        "created": ~J.is_number(J.field(entity, "created")),
-        "names": J.as_array(J.field(entity, "names")).isNull(),
-        "ports": J.as_array(J.field(entity, "ports")).isNull()
-        | F.exists(J.as_array(J.field(entity, "ports")), port_bad),
-        "mounts": J.as_array(J.field(entity, "mounts")).isNull(),
-        "labels": ~J.is_object(J.field(entity, "labels")),
-        "hostConfig": ~J.is_object(J.field(entity, "hostConfig")),
-        "networkSettings": ~J.is_object(J.field(entity, "networkSettings")),
-    }
-    flagged = [F.when(present(n) & F.coalesce(c, F.lit(False)), F.lit(n)) for n, c in checks.items()]
-    return F.array_sort(F.filter(F.array(*flagged), lambda x: x.isNotNull()))
-
-
 def decode_containers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed container records with the fields that do not fit their declared type.
 

@@ -42,7 +42,7 @@ from fleetscope.plans.common import (
 )
 from fleetscope.plans.containers import MOUNT_COLUMNS, latest_container_rows, mount_rows
 from fleetscope.plans.networks import latest_network_rows
-from fleetscope.plans.records import decode_container
+from fleetscope.functions.decode import decode_container, decode_network
 from fleetscope.schemas import CONTAINER, NETWORK
 from fleetscope.sources.topics import dedupe
 
@@ -193,35 +193,9 @@ def network_table_rows(obs: DataFrame) -> DataFrame:
 
 def decode_network_rows(rows: DataFrame) -> DataFrame:
     """Replace ``entity`` by the network's nested fields: labels, IPAM, attached containers, options."""
-    e = F.col(ENTITY)
-
-    def text_map(v):
-        return F.transform_values(J.as_object(v), lambda _k, x: J.as_text(x))
-
-    def attached(v):
-        return F.transform_values(
-            J.as_object(v),
-            lambda _k, x: F.struct(
-                *[J.string_of(x, f).alias(f) for f in ["endpointId", "macAddress", "ipv4Address", "ipv6Address"]]
-            ),
-        )
-
-    ipam = J.field(e, "ipam")
-    ipam_struct = F.when(
-        J.is_object(ipam),
-        F.struct(
-            J.text_of(ipam, "driver").alias("driver"),
-            F.transform(J.as_array(J.field(ipam, "config")), text_map).alias("config"),
-            text_map(J.field(ipam, "options")).alias("options"),
-        ),
-    )
-    return rows.select(
-        "*",
-        text_map(J.field(e, "labels")).alias("labels"),
-        ipam_struct.alias("ipam"),
-        attached(J.field(e, "containers")).alias("containers"),
-        text_map(J.field(e, "options")).alias("options"),
-    ).drop(ENTITY)
+    typed = decode_network(F.col(ENTITY), F.col("macaddress"))
+    nested = ["labels", "ipam", "containers", "options"]
+    return rows.select("*", *[typed[n].alias(n) for n in nested]).drop(ENTITY)
 
 
 CONTAINER_TABLE = TableSpec(
