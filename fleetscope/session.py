@@ -11,7 +11,9 @@ def build_session(app_name: str = "fleetscope", master: str | None = None, **con
     Adaptive execution re-plans joins from measured sizes (broadcasting a
     side only when it is measured under the threshold), coalesces small
     shuffle partitions and splits skewed join partitions. Streaming state
-    uses RocksDB so that large keyed state spills to disk.
+    uses RocksDB so that large keyed state spills to disk. Any setting can be
+    overridden through ``conf``; set ``spark.sql.shuffle.partitions`` for the
+    data size (see the README).
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -23,6 +25,10 @@ def build_session(app_name: str = "fleetscope", master: str | None = None, **con
         "spark.sql.adaptive.skewJoin.enabled": "true",
         # A join side is broadcast only when its measured size is under this.
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
+        # Raw snapshot JSON grows a few times when parsed: smaller scan splits
+        # keep parse tasks in memory; shuffles coalesce towards 128 MB.
+        "spark.sql.files.maxPartitionBytes": "64MB",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
