@@ -5,6 +5,8 @@ import pytest
 from fleetscope.plans import containers, images, ingest, records, tables
 from helpers import dump, empty_dumps
 
+# Snapshot, record and image values below are made up for the tests; some are
+# deliberately broken JSON (truncated, bare scalars, wrong types).
 SNAPSHOTS = [
     (0, 0, "h1", '[{"id":"a","image":"web:1","imageId":"i1","state":"running",'
                  '"mounts":[{"source":"/x","rw":true},{"source":"/y","rw":false}]},'
@@ -96,6 +98,7 @@ def test_count_by_image_and_changelog(spark, golden):
 
 
 def test_snapshot_rejects_elements_and_values(spark, tmp_path):
+    # Deliberately broken values, made up for the test.
     folder = str(tmp_path)
     empty_dumps(spark, folder, except_=("container_snapshots",))
     dump(spark, folder, "container_snapshots", [
@@ -109,6 +112,7 @@ def test_snapshot_rejects_elements_and_values(spark, tmp_path):
 
 
 def test_mistyped_fields(spark, tmp_path):
+    # A made-up container with mistyped fields.
     folder = str(tmp_path)
     empty_dumps(spark, folder, except_=("container_snapshots",))
     dump(spark, folder, "container_snapshots", [

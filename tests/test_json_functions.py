@@ -40,6 +40,7 @@ def test_object_and_array_checks(spark):
 
 
 def test_parse_array_rejects_non_arrays(spark):
+    # Made-up values, several deliberately broken.
     vals = ["[]", "[1]", '{"a":1}', "null", "", "5", '[{"a":1},', None, '"[1]"']
     df = spark.createDataFrame([(v,) for v in vals], "v string")
     got = [r[0] for r in df.select(J.parse_array("v").isNotNull()).collect()]
