@@ -1,6 +1,7 @@
 """Named batch jobs, and a command line to run one over a folder of topic dumps.
 
     python -m fleetscope.jobs list
+    python -m fleetscope.jobs explain current_containers --source /data/dumps
     python -m fleetscope.jobs run image_name_counts --source /data/dumps --output /data/out/image_counts
     python -m fleetscope.jobs tables --source /data/dumps --tables /data/tables --batch-id 7
     python -m fleetscope.jobs quarantine --source /data/dumps --output /data/quarantine
@@ -8,7 +9,8 @@
     python -m fleetscope.jobs stream container_table --landing /landing/container_snapshots \
         --output /data/tables/container_details --checkpoint /chk/container_table [--once]
 
-``run`` writes the job's result to ``--output`` (Parquet by default; the
+``explain`` prints a job's formatted physical plan (scans, pushed filters,
+exchanges, join strategies) without running it. ``run`` writes the job's result to ``--output`` (Parquet by default; the
 folder must not exist yet). ``tables`` upserts the container, network and mount
 tables from the snapshot dumps as one batch. ``quarantine`` writes every
 rejected value and element, with its raw text, to ``snapshots/`` and
@@ -178,6 +180,9 @@ def main(argv: list[str] | None = None) -> None:
     p_q.add_argument("--output", required=True)
     p_c = sub.add_parser("compact", help="fold each inventory table into its newest batch")
     p_c.add_argument("--tables", required=True)
+    p_e = sub.add_parser("explain", help="print a batch job's physical plan")
+    p_e.add_argument("job", choices=sorted(JOBS))
+    p_e.add_argument("--source", required=True)
     p_s = sub.add_parser("stream", help="start a streaming job over landing record files")
     p_s.add_argument("job", choices=STREAMS)
     p_s.add_argument("--landing", required=True, help="folder where topic record files land")
@@ -196,6 +201,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session("fleetscope-" + args.command)
     if args.command == "run":
         run(spark, args.job, args.source, args.output, args.format)
+    elif args.command == "explain":
+        JOBS[args.job](spark, args.source).explain("formatted")
     elif args.command == "stream":
         query = run_stream(
             spark, args.job, args.landing, args.output, args.checkpoint, args.once, args.dedupe_within
