@@ -24,3 +24,9 @@ def test_stream_once_equals_batch_table(spark, scratch, data_dir):
     got = tables.read_table(spark, tables.CONTAINER_TABLE, f"{scratch}/t").select(*cols)
     want = tables.container_table(spark, source).select(*cols)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_explain_prints_pruned_scan(spark, data_dir, capsys):
+    jobs.main(["explain", "hosts_per_image", "--source", f"{data_dir}/sf0.001"])
+    out = capsys.readouterr().out
+    assert "Physical Plan" in out and "ReadSchema: struct<key:string,value:string>" in out
