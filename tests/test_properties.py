@@ -13,7 +13,7 @@ from fleetscope.operators.snapshots import snapshot_status
 from fleetscope.plans import containers, images
 from fleetscope.sources.topics import dedupe_records, read_topic
 
-SCALES = ["sf0.001", "sf0.01"]
+SCALES = ["sf0.001", "sf0.01", "odd"]
 
 
 @pytest.mark.parametrize("scale", SCALES)
