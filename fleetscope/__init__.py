@@ -7,6 +7,11 @@ container-to-image pairs, keeps running counts per image, and maintains
 keyed latest-row inventory tables. Every job is a plain DataFrame function,
 so the same logic runs in batch over stored dumps and in Structured
 Streaming over live data.
+
+Entry points: ``fleetscope.plans`` (one function per job), ``fleetscope.streaming``
+(continuous jobs), ``fleetscope.plans.tables`` (keyed tables) and the command
+line ``python -m fleetscope`` (list, explain, run, tables, quarantine, compact,
+stream).
 """
 
 __version__ = "0.1.0"
