@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import base64
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -18,20 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.llm.common import table, whole_text
-from fleetscope.llm.tokens import PieceIds, vocabulary_folder
+from fleetscope.llm.tokens import PieceIds, byte_characters, vocabulary_folder
 
 # Values that the model format fixes: field numbers with their wire types, model and piece kinds.
 VARINT, FIXED32, BYTES = 0, 5, 2
 BPE_MODEL, UNKNOWN_PIECE = 2, 2
 
 
-def byte_characters() -> list[str]:
-    """A printable character for every byte: itself where it is visible in Latin-1, else from U+0100 on."""
-    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    others = iter(range(0x100, 0x200))
-    return [chr(byte if byte in visible else next(others)) for byte in range(256)]
-
-
 def _varint(value: int) -> bytes:
     out = bytearray()
     while value > 0x7F:
@@ -89,21 +82,20 @@ class ByteBpe:
 
         self.processor = SentencePieceProcessor(model_proto=model)
         characters = byte_characters()
-        self.to_characters = dict(enumerate(characters))
         to_byte = {character: byte for byte, character in enumerate(characters)}
         names = [self.processor.id_to_piece(i) for i in range(self.processor.get_piece_size() - 1)]
         self.tokens = [bytes(to_byte[c] for c in name) for name in names]
-        self.pieces = PieceIds(self._piece)
+        self.pieces = PieceIds(self._merge)
         # A pre-token that is a token itself is that token, also where merges would not lead to it.
         self.whole = {name: i for i, name in enumerate(names)}
 
-    def _piece(self, piece: str) -> list[int]:
-        name = piece.encode().decode("latin-1").translate(self.to_characters)
-        return [self.whole[name]] if name in self.whole else self.processor.encode(name)
+    def _merge(self, names: list[str]) -> list[list[int]]:
+        merged = self.processor.encode(names, num_threads=1)
+        return [[self.whole[name]] if name in self.whole else ids for name, ids in zip(names, merged, strict=True)]
 
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        return self.pieces.text(text)
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        return self.pieces.texts(texts)
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -123,7 +115,7 @@ def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], id_column: str =
     def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         bpe = worker_bpe(model.value)
         for texts in batches:
-            ids = [bpe.encode(text) for text in texts]
+            ids = list(bpe.encode(texts))
             yield pd.DataFrame({"ids": ids, "decoded": [bpe.decode(x) for x in ids]})
 
     return rows.select(F.col("id").alias(id_column), coded("text").alias("coded")).select(id_column, "coded.*")

@@ -127,7 +127,7 @@ class Packer:
 
 def pack_documents(
     docs: DataFrame,
-    tokenizer: Callable[[], Callable[[str], bytes]],
+    tokenizer: Callable[[], Callable[[list[str]], Iterator[bytes]]],
     end_id: int,
     window: int = WINDOW,
     id_column: str = "doc_id",
@@ -135,7 +135,7 @@ def pack_documents(
 ) -> DataFrame:
     """Pack every document, followed by ``end_id``, into sequences of at most ``window`` tokens.
 
-    ``tokenizer`` builds, in each task, the function from a text to its ids as little-endian
+    ``tokenizer`` builds, in each task, the function from texts to their ids as little-endian
     unsigned 32-bit integers. Returns one row per piece: the document's id, ``start`` (its
     tokens before this piece), ``length``, ``ids``, ``doc_tokens``, ``sequence_id`` and
     ``offset`` in the sequence. Each task packs its own rows as they stream past, so nothing
@@ -161,8 +161,9 @@ def pack_documents(
 
         for given in batches:
             id_type = given.schema.field("id").type
-            for document, text in zip(given.column("id").to_pylist(), given.column("text"), strict=True):
-                out += packer.add(document, encode(text.as_py()) + end)
+            texts = given.column("text").to_pylist()
+            for document, ids in zip(given.column("id").to_pylist(), encode(texts), strict=True):
+                out += packer.add(document, ids + end)
                 if len(out) >= POOL:
                     yield batch()
         out += packer.finish()

@@ -3,23 +3,22 @@
 from __future__ import annotations
 
 import os
+import struct
 import sys
 import unicodedata
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 
-import numpy as np
 import regex
 
 #: How byte-level vocabularies of this family cut a text before they merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Pre-tokens that one worker remembers; beyond that it starts afresh.
-REMEMBERED = 400_000
+#: Characters of pre-tokens that one worker remembers; beyond that it starts afresh.
+REMEMBERED = 6_000_000
 
-
-def ids_to_bytes(ids: Iterable[int]) -> bytes:
-    return np.fromiter(ids, "<u4").tobytes()
+#: Characters of texts whose new pre-tokens are encoded in one call.
+TOGETHER = 300_000
 
 
 def vocabulary_folder() -> str:
@@ -27,29 +26,53 @@ def vocabulary_folder() -> str:
     return os.environ["TOKENIZER_DIR"]
 
 
-class PieceIds(dict):
-    """Pre-token to its ids, as little-endian unsigned 32-bit integers; ``encode`` gives those not yet known."""
+def byte_characters() -> list[str]:
+    """A printable character for every byte: itself where it is visible in Latin-1, else from U+0100 on."""
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(0x100, 0x200))
+    return [chr(byte if byte in visible else next(others)) for byte in range(256)]
 
-    def __init__(self, encode: Callable[[str], Iterable[int]]):
-        super().__init__()
-        self.encode = encode
-        self.split = regex.compile(SPLIT_PATTERN).findall
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = ids_to_bytes(self.encode(piece))
-        if len(piece) <= 64:
-            self[piece] = ids
-        return ids
+def ids_to_bytes(ids: Sequence[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
 
-    def text(self, text: str) -> bytes:
-        """The ids of a whole text."""
-        if len(self) > REMEMBERED:
-            self.clear()
-        return b"".join(map(self.__getitem__, self.split(text)))
+class PieceIds:
+    """Ids of texts. ``encode`` merges pre-tokens that are new, spelt in byte characters."""
+
+    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]]):
+        self.encode = encode
+        self.split = regex.compile(SPLIT_PATTERN).findall
+        self.spelling = dict(enumerate(byte_characters()))
+        self.known: dict[str, bytes] = {}
+        self.characters = 0
+
+    def texts(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each whole text, worked out for some texts at a time."""
+        group, characters = [], 0
+        for text in texts:
+            group.append(self.split(text))
+            characters += len(text)
+            if characters > TOGETHER:
+                yield from self._ids(group)
+                group, characters = [], 0
+        yield from self._ids(group)
+
+    def _ids(self, group: list[list[str]]) -> Iterator[bytes]:
+        if self.characters > REMEMBERED:
+            self.known, self.characters = {}, 0
+        new = list(set().union(*group).difference(self.known))
+        if new:
+            self.characters += sum(map(len, new))
+            names = [piece.encode().decode("latin-1").translate(self.spelling) for piece in new]
+            self.known.update(zip(new, map(ids_to_bytes, self.encode(names)), strict=True))
+        for pieces in group:
+            yield b"".join(map(self.known.__getitem__, pieces))
 
 
 @lru_cache(maxsize=1)
-def json_tokenizer(definition: str) -> Callable[[str], bytes]:
+def json_tokenizer(definition: str) -> Callable[[Sequence[str]], Iterator[bytes]]:
     """Ids by the byte-level tokenizer that ``definition`` (the JSON file's text) describes.
 
     Texts are the same to it whole or by pre-token, save those that hold one of its special
@@ -58,14 +81,19 @@ def json_tokenizer(definition: str) -> Callable[[str], bytes]:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
-    known = PieceIds(lambda piece: tokenizer.encode(piece, add_special_tokens=False).ids)
+    merge = tokenizer.model.tokenize
+    known = PieceIds(lambda names: ([token.id for token in merge(name)] for name in names))
     assigned = regex.findall(r"\P{Cn}", "".join(map(chr, range(0x80, sys.maxunicode + 1))))
     too_new = frozenset(c for c in assigned if unicodedata.category(c) == "Cn")
     special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
 
-    def ids(text: str) -> bytes:
-        if any(token in text for token in special) or not (text.isascii() or too_new.isdisjoint(text)):
-            return ids_to_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
-        return known.text(text)
+    def whole(text: str) -> bool:
+        return any(token in text for token in special) or not (text.isascii() or too_new.isdisjoint(text))
+
+    def ids(texts: Sequence[str]) -> Iterator[bytes]:
+        apart = [whole(text) for text in texts]
+        by_piece = known.texts(text for text, odd in zip(texts, apart, strict=True) if not odd)
+        for text, odd in zip(texts, apart, strict=True):
+            yield ids_to_bytes(tokenizer.encode(text, add_special_tokens=False).ids) if odd else next(by_piece)
 
     return ids
