@@ -19,15 +19,20 @@ def whole_text(column: str | Column) -> Column:
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit(""))
 
 
-def stored(frame: DataFrame) -> DataFrame:
-    """Write the rows to the checkpoint folder, so that later steps neither recompute nor lose them.
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The folder that the session names in ``spark.checkpoint.dir``, which all executors share.
 
-    The folder is the one the session names in ``spark.checkpoint.dir``; only a session
-    without one (a local run) gets a temporary folder.
+    Only a session without one (a local run) gets a temporary folder.
     """
-    context = frame.sparkSession.sparkContext
+    context = spark.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(context.getConf().get("spark.checkpoint.dir") or tempfile.mkdtemp(prefix="checkpoints-"))
+    return context.getCheckpointDir()
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """Write the rows to the checkpoint folder, so that later steps neither recompute nor lose them."""
+    checkpoint_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
