@@ -29,14 +29,30 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The parser stops at the end of the first value. A text is therefore put in front of a
+# marker in one array: only if it is exactly one value is the marker the second element.
+_MARKER = "end of value"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _only_value(text: Column | str, kind: str, marker: str, is_marker) -> Column:
+    wrapped = F.concat(F.lit("["), _col(text), F.lit(f",{marker}]"))
+    parsed = F.from_json(wrapped, f"array<{kind}>", _STRICT)
+    # As the argument of a lambda function, the parsed text is worked out once.
+    whole = F.transform(F.array(parsed), lambda p: F.when((F.size(p) == 2) & is_marker(F.get(p, F.lit(1))), F.get(p, F.lit(0))))
+    return F.get(whole, F.lit(0))
+
+
 def parse_array(text: Column | str) -> Column:
-    """Parse JSON text into ``array<variant>``; NULL unless it is one JSON array."""
-    return F.from_json(_col(text), "array<variant>")
+    """Parse JSON text into ``array<variant>``; NULL unless it is one JSON array and nothing else."""
+    return _only_value(
+        text, "array<variant>", f'["{_MARKER}"]', lambda m: F.try_variant_get(F.get(m, F.lit(0)), "$", "string") == _MARKER
+    )
 
 
 def parse_value(text: Column | str) -> Column:
-    """Parse JSON text into a VARIANT; NULL when the text is not valid JSON."""
-    return F.try_parse_json(_col(text))
+    """Parse JSON text into a VARIANT; NULL unless it is one JSON value and nothing else."""
+    return _only_value(text, "variant", f'"{_MARKER}"', lambda m: F.try_variant_get(m, "$", "string") == _MARKER)
 
 
 def field(v: Column | str, name: str) -> Column:

@@ -96,10 +96,6 @@ def _stream_starters() -> dict:
     """Streaming jobs by name; each takes (records, output, checkpoint, options)."""
     from fleetscope.streaming import jobs as s
 
-    def no_dedupe(kw):
-        # Latest-row tables need no dedupe: copies carry identical rows.
-        return {k: v for k, v in kw.items() if k != "dedupe_within"}
-
     return {
         "container_details": lambda r, o, c, kw: s.start_container_details(r, f"{o}/records", f"{o}/rejects", c, **kw),
         "network_details": lambda r, o, c, kw: s.start_network_details(r, f"{o}/records", f"{o}/rejects", c, **kw),
@@ -109,8 +105,8 @@ def _stream_starters() -> dict:
         "image_counts": lambda r, o, c, kw: s.start_image_event_counts(r, o, c, **kw),
         "image_name_counts": lambda r, o, c, kw: s.start_snapshot_image_counts(r, "image", o, c, **kw),
         "image_id_counts": lambda r, o, c, kw: s.start_snapshot_image_counts(r, "image_id", o, c, **kw),
-        "container_table": lambda r, o, c, kw: s.start_container_table(r, o, c, **no_dedupe(kw)),
-        "network_table": lambda r, o, c, kw: s.start_network_table(r, o, c, **no_dedupe(kw)),
+        "container_table": lambda r, o, c, kw: s.start_container_table(r, o, c, **kw),
+        "network_table": lambda r, o, c, kw: s.start_network_table(r, o, c, **kw),
         "mount_table": lambda r, o, c, kw: s.start_mount_table(r, o, c, rejects_dir=f"{o.rstrip('/')}-rejects", **kw),
     }
 
@@ -137,19 +133,16 @@ def run_stream(
     output: str,
     checkpoint: str,
     once: bool = False,
-    dedupe_within: str | None = None,
 ):
     """Start streaming job ``name`` over topic record files landing in ``landing``.
 
     With ``once`` it processes what has landed and stops; otherwise it runs a
-    micro-batch every 30 seconds. ``dedupe_within`` bounds the dedupe state
-    (see ``fleetscope.streaming.jobs``). Returns the ``StreamingQuery``.
+    micro-batch every 30 seconds. Returns the ``StreamingQuery``.
     """
     from fleetscope.sources.topics import read_topic_stream
 
     options = {
         "trigger": {"availableNow": True} if once else {"processingTime": "30 seconds"},
-        "dedupe_within": dedupe_within,
     }
     return _stream_starters()[name](read_topic_stream(spark, landing), output, checkpoint, options)
 
@@ -189,7 +182,6 @@ def main(argv: list[str] | None = None) -> None:
     p_s.add_argument("--output", required=True)
     p_s.add_argument("--checkpoint", required=True)
     p_s.add_argument("--once", action="store_true", help="process what has landed, then stop")
-    p_s.add_argument("--dedupe-within", help="bound dedupe state to this event-time interval, e.g. '2 days'")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -204,9 +196,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "explain":
         JOBS[args.job](spark, args.source).explain("formatted")
     elif args.command == "stream":
-        query = run_stream(
-            spark, args.job, args.landing, args.output, args.checkpoint, args.once, args.dedupe_within
-        )
+        query = run_stream(spark, args.job, args.landing, args.output, args.checkpoint, args.once)
         query.awaitTermination()
     elif args.command == "quarantine":
         base = args.output.rstrip("/")

@@ -26,9 +26,9 @@ def snapshot_elements(records: DataFrame) -> DataFrame:
     """
     keep = [c for c in records.columns if c != "value"]
     parsed = records.select(*keep, J.parse_array("value").alias("elements"))
-    return parsed.select(
-        *keep, F.posexplode("elements").alias("pos", ENTITY)
-    ).withColumn("is_object", J.is_object(ENTITY))
+    # The outer form keeps Spark from adding a "not empty" filter that would parse every value again.
+    elements = parsed.select(*keep, F.posexplode_outer("elements").alias("pos", ENTITY)).where("pos IS NOT NULL")
+    return elements.withColumn("is_object", J.is_object(ENTITY))
 
 
 def explode_snapshot(records: DataFrame) -> DataFrame:
@@ -69,17 +69,12 @@ def explode_children(
     ``objects_only`` non-object elements are left out (their index still counts).
     """
     arr = J.as_array(J.field(F.col(parent), name))
-    out = df.select("*", F.posexplode(arr).alias(pos_col, out_col))
+    out = df.select("*", F.posexplode_outer(arr).alias(pos_col, out_col)).where(F.col(pos_col).isNotNull())
     if objects_only:
         out = out.where(J.is_object(out_col))
     return out
 
 
-def filter_has_mounts(obs: DataFrame) -> DataFrame:
-    """Containers whose ``mounts`` is a JSON array; missing, null or mistyped mounts give none."""
-    return obs.where(J.as_array(J.field(F.col(ENTITY), "mounts")).isNotNull())
-
-
 def explode_object_field(
     df: DataFrame, parent: Column, name_col: str, value_col: str
 ) -> DataFrame:

@@ -78,5 +78,7 @@ def approx_hosts_per_image(spark: SparkSession, source_dir: str) -> DataFrame:
     events = read_dump(spark, source_dir, IMAGE_EVENTS).where(
         F.col("key").isNotNull() & F.col("value").isNotNull()
     )
-    obs = events.select(F.col("value").alias("image"), host_of_wire_key(F.col("key")).alias("host"))
+    # The sketch ignores empty text, so every host gets a character in front.
+    host = F.concat(F.lit("_"), host_of_wire_key(F.col("key")))
+    obs = events.select(F.col("value").alias("image"), host.alias("host"))
     return approx_distinct_by(obs, "image", "host", "hosts")

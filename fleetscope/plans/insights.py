@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.functions import json as J
@@ -38,12 +38,18 @@ def _latest(spark: SparkSession, source_dir: str, dump: str) -> tuple[DataFrame,
     return explode_snapshot(recs), latest_valid_snapshots(snapshot_status(recs))
 
 
+def _container() -> Column:
+    """What tells the containers of one snapshot apart: the id, or the place in the list where it has none."""
+    return F.coalesce(e_text("id"), F.concat(F.lit("at "), F.col("pos").cast("string")))
+
+
 def volumes_in_use(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per host, each volume of its latest volume snapshot and how many current containers mount it.
 
     A volume is mounted when a container of the host's latest container
     snapshot has a mount whose ``name`` equals the volume's name. Volumes
-    with ``mounted_by`` 0 are candidates for clean-up.
+    with ``mounted_by`` 0 are candidates for clean-up; it is NULL where the
+    host has no valid container snapshot, as nothing is known there.
     """
     vol_obs, vol_latest = _latest(spark, source_dir, VOLUME_SNAPSHOTS)
     vols = vol_obs.select(
@@ -58,18 +64,21 @@ def volumes_in_use(spark: SparkSession, source_dir: str) -> DataFrame:
         *ID,
         F.col("key").alias("macaddress"),
         J.string_of(F.col("mount"), "name").alias("name"),
-        e_text("id").alias("container_id"),
+        _container().alias("container"),
     )
     used = (
         restrict_to_latest(mounts, cont_latest)
-        .select("macaddress", "name", "container_id")
-        .where("name IS NOT NULL AND container_id IS NOT NULL")
+        .select("macaddress", "name", "container")
+        .where("name IS NOT NULL")
         .distinct()
         .groupBy("macaddress", "name")
         .agg(F.count(F.lit(1)).alias("mounted_by"))
     )
-    return vols.join(used, ["macaddress", "name"], "left").select(
-        "macaddress", "name", "driver", F.coalesce("mounted_by", F.lit(0)).cast("bigint").alias("mounted_by")
+    reporting = cont_latest.select(F.col("key").alias("macaddress"), F.lit(0).alias("none")).distinct()
+    return (
+        vols.join(used, ["macaddress", "name"], "left")
+        .join(reporting, "macaddress", "left")
+        .select("macaddress", "name", "driver", F.coalesce("mounted_by", "none").cast("bigint").alias("mounted_by"))
     )
 
 
@@ -104,22 +113,30 @@ def container_image_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 def exposed_ports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per host, public port and protocol: how many containers of its latest snapshot publish it.
 
-    A count above one marks a clash. Ports whose public port is missing or
-    not a number are not published and are left out.
+    A count above one marks a clash. ``bindings`` counts each container's
+    address and private port once, also when the snapshot repeats the
+    container. Port numbers written as text count as numbers; ports without
+    a public port are not published and are left out.
     """
     conts, latest = _latest(spark, source_dir, CONTAINER_SNAPSHOTS)
+
+    def number(name: str):
+        return F.expr(f"try_cast({name} AS double)")
+
     ports = explode_children(conts, ENTITY, "ports", "port_pos", "port").select(
         *ID,
-        "pos",
-        "port_pos",
         F.col("key").alias("macaddress"),
-        J.double_of(F.col("port"), "publicPort").alias("public_port"),
+        J.text_of(F.col("port"), "publicPort").alias("public"),
+        J.text_of(F.col("port"), "privatePort").alias("private"),
+        J.string_of(F.col("port"), "ip").alias("ip"),
         J.string_of(F.col("port"), "type").alias("type"),
-        e_text("id").alias("container_id"),
+        _container().alias("container"),
     )
-    rows = dedupe(restrict_to_latest(ports.where("public_port IS NOT NULL"), latest).drop("_snap_ts"))
-    return rows.groupBy("macaddress", "public_port", "type").agg(
-        F.count_distinct("container_id").alias("containers"),
+    published = ports.withColumns({"public_port": number("public"), "private_port": number("private")})
+    rows = restrict_to_latest(published.where("public_port IS NOT NULL"), latest)
+    bindings = rows.select("macaddress", "public_port", "type", "container", "ip", "private_port").distinct()
+    return bindings.groupBy("macaddress", "public_port", "type").agg(
+        F.count_distinct("container").alias("containers"),
         F.count(F.lit(1)).alias("bindings"),
     )
 

@@ -22,10 +22,14 @@ def _records(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def image_pair_rows(rec: DataFrame) -> DataFrame:
-    """(``<host>_<id>``, image name) per container record; a NULL part is written ``null``."""
+    """(``<host>_<id>``, image name) per container record.
+
+    A NULL part is written ``null``, and an id that is an object or array as its JSON text.
+    """
+    container_id = F.coalesce(e_text("id"), J.to_json_text(J.field(F.col(ENTITY), "id")))
     return rec.select(
         *ID,
-        compose_key(F.col("key"), e_text("id")).alias("key_id"),
+        compose_key(F.col("key"), container_id).alias("key_id"),
         e_text("image").alias("image"),
     )
 

@@ -5,6 +5,6 @@ WITH recs AS (
   SELECT *, "value"::JSON AS e FROM recs WHERE (CASE WHEN json_valid("value") THEN json_type("value") END) = 'OBJECT'
 )
 SELECT "partition", "offset",
-       coalesce("key", 'null') || '_' || coalesce(CASE WHEN json_type(e, '$.id') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(e, '$.id') END, 'null') AS key_id,
+       coalesce("key", 'null') || '_' || coalesce(json_extract_string(e, '$.id'), 'null') AS key_id,
        CASE WHEN json_type(e, '$.image') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(e, '$.image') END AS image
 FROM obs

@@ -19,9 +19,13 @@ p AS (
          unnest(range(json_array_length(e, '$.ports')::BIGINT))::INTEGER AS port_pos
   FROM c WHERE json_type(e, '$.ports') = 'ARRAY'
 ), rows AS (
-  SELECT "key" AS macaddress, CASE WHEN json_type(p, '$.publicPort') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN json_extract(p, '$.publicPort')::DOUBLE END AS public_port, CASE WHEN json_type(p, '$.type') = 'VARCHAR' THEN json_extract_string(p, '$.type') END AS type,
-         CASE WHEN json_type(e, '$.id') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(e, '$.id') END AS container_id
+  SELECT DISTINCT "key" AS macaddress,
+         TRY_CAST(CASE WHEN json_type(p, '$.publicPort') NOT IN ('OBJECT', 'ARRAY', 'NULL') THEN json_extract_string(p, '$.publicPort') END AS DOUBLE) AS public_port,
+         TRY_CAST(CASE WHEN json_type(p, '$.privatePort') NOT IN ('OBJECT', 'ARRAY', 'NULL') THEN json_extract_string(p, '$.privatePort') END AS DOUBLE) AS private_port,
+         CASE WHEN json_type(p, '$.ip') = 'VARCHAR' THEN json_extract_string(p, '$.ip') END AS ip,
+         CASE WHEN json_type(p, '$.type') = 'VARCHAR' THEN json_extract_string(p, '$.type') END AS type,
+         coalesce(CASE WHEN json_type(e, '$.id') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(e, '$.id') END, 'at ' || pos) AS container
   FROM p WHERE json_type(p) = 'OBJECT'
 )
-SELECT macaddress, public_port, type, count(DISTINCT container_id) AS containers, count(*) AS bindings
+SELECT macaddress, public_port, type, count(DISTINCT container) AS containers, count(*) AS bindings
 FROM rows WHERE public_port IS NOT NULL GROUP BY 1, 2, 3

@@ -30,12 +30,12 @@ WITH v_recs AS (
 ),
 vols AS (SELECT DISTINCT "key" AS macaddress, CASE WHEN json_type(e, '$.name') = 'VARCHAR' THEN json_extract_string(e, '$.name') END AS name, CASE WHEN json_type(e, '$.driver') = 'VARCHAR' THEN json_extract_string(e, '$.driver') END AS driver FROM v),
 m AS (
-  SELECT "key", e, unnest(json_extract(e, '$.mounts[*]')) AS m FROM c WHERE json_type(e, '$.mounts') = 'ARRAY'
+  SELECT "key", e, pos, unnest(json_extract(e, '$.mounts[*]')) AS m FROM c WHERE json_type(e, '$.mounts') = 'ARRAY'
 ), used AS (
   SELECT macaddress, name, count(*) AS mounted_by FROM (
-    SELECT DISTINCT "key" AS macaddress, CASE WHEN json_type(m, '$.name') = 'VARCHAR' THEN json_extract_string(m, '$.name') END AS name, CASE WHEN json_type(e, '$.id') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(e, '$.id') END AS container_id
+    SELECT DISTINCT "key" AS macaddress, CASE WHEN json_type(m, '$.name') = 'VARCHAR' THEN json_extract_string(m, '$.name') END AS name, coalesce(CASE WHEN json_type(e, '$.id') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(e, '$.id') END, 'at ' || pos) AS container
     FROM m WHERE json_type(m) = 'OBJECT')
-  WHERE name IS NOT NULL AND container_id IS NOT NULL GROUP BY 1, 2
+  WHERE name IS NOT NULL GROUP BY 1, 2
 )
-SELECT v.macaddress, v.name, v.driver, coalesce(u.mounted_by, 0)::BIGINT AS mounted_by
+SELECT v.macaddress, v.name, v.driver, CASE WHEN v.macaddress IN (SELECT "key" FROM c_arr WHERE "key" IS NOT NULL) THEN coalesce(u.mounted_by, 0) END::BIGINT AS mounted_by
 FROM vols v LEFT JOIN used u USING (macaddress, name) WHERE v.name IS NOT NULL

@@ -217,13 +217,15 @@ def _definition_path(table_dir: str) -> str:
 
 
 def create_table(spark: SparkSession, spec: TableSpec, table_dir: str) -> None:
-    """Write the table's definition and an empty compaction log if they are missing.
+    """Write the table's definition, a first batch without rows and an empty compaction log if they are missing.
 
     An existing table is left alone.
     """
     empty = spark.createDataFrame([], spec.definition())
     empty.coalesce(1).write.mode("ignore").parquet(_definition_path(table_dir))
-    log = spark.createDataFrame([], f"{BATCH_COLUMN} bigint")
+    rows = spark.createDataFrame([], spec.schema)
+    rows.coalesce(1).write.mode("ignore").parquet(f"{table_dir.rstrip('/')}/{BATCH_COLUMN}=-1/{ATTEMPT_COLUMN}=created")
+    log = spark.createDataFrame([], f"{ATTEMPT_COLUMN} string")
     log.coalesce(1).write.mode("ignore").parquet(_compaction_log(table_dir))
 
 
@@ -232,11 +234,11 @@ def _compaction_log(table_dir: str) -> str:
 
 
 def _read_batches(spark: SparkSession, spec: TableSpec, table_dir: str) -> DataFrame:
-    """Rows of every attempt of the batches a reader needs, with their ``batch_id``.
+    """Rows of every attempt that no compaction has folded yet, with their ``batch_id`` and ``attempt``.
 
-    After a compaction at batch ``c``, batches before ``c`` are already folded
-    into ``c``; the filter on the partition column keeps their files from
-    being listed or read at all.
+    The compaction log names the folded attempts one by one, because batch numbers may
+    start again (a new checkpoint). The filter is on a partition column, so their files are
+    not read. The names are as few as the table's folders, which Spark lists anyway.
     """
     base = table_dir.rstrip("/")
     raw = (
@@ -244,10 +246,8 @@ def _read_batches(spark: SparkSession, spec: TableSpec, table_dir: str) -> DataF
         .option("basePath", base)
         .parquet(f"{base}/{BATCH_COLUMN}=*/{ATTEMPT_COLUMN}=*")
     )
-    start = spark.read.parquet(_compaction_log(table_dir)).agg(F.max(BATCH_COLUMN)).first()[0]
-    if start is not None:
-        raw = raw.where(F.col(BATCH_COLUMN) >= F.lit(start))
-    return raw
+    folded = [row[0] for row in spark.read.parquet(_compaction_log(table_dir)).distinct().collect()]
+    return raw.where(~F.col(ATTEMPT_COLUMN).isin(folded)) if folded else raw
 
 
 def table_definition(spark: SparkSession, table_dir: str) -> T.StructType:
@@ -278,24 +278,23 @@ def read_table(spark: SparkSession, spec: TableSpec, table_dir: str) -> DataFram
 
 
 def compact_table(spark: SparkSession, spec: TableSpec, table_dir: str) -> int:
-    """Fold the table into one new attempt of its newest batch, so later reads skip older batches.
+    """Fold the table into one new attempt of its newest batch, so later reads skip the older ones.
 
-    Returns the batch id it compacted into. Nothing is deleted: older batch
+    Returns the batch id it compacted into. Nothing is deleted: folded batch
     folders stay until an operator removes them, and a reader that still
-    reads them gets the same content. Batches written while this runs have
-    higher ids and are read as usual.
+    reads them gets the same content. Exactly the attempts that were read are
+    logged as folded, so batches written while this runs, or later under a
+    lower number, are read as usual.
     """
     raw = _read_batches(spark, spec, table_dir)
     newest = raw.agg(F.max(BATCH_COLUMN)).first()[0]
     if newest is None:
         return -1
-    upto = _read_batches(spark, spec, table_dir).where(F.col(BATCH_COLUMN) <= F.lit(newest))
-    cols = spec.schema.fieldNames()
-    content = latest_rows(spec, upto.select(*cols)) if spec.order else upto.select(*cols).distinct()
-    write_batch(spec, table_dir, content, newest)
-    spark.createDataFrame([(newest,)], f"{BATCH_COLUMN} bigint").write.mode("append").parquet(
-        _compaction_log(table_dir)
-    )
+    folded = raw.select(ATTEMPT_COLUMN).distinct()
+    folded = spark.createDataFrame([tuple(row) for row in folded.collect()], f"{ATTEMPT_COLUMN} string")
+    rows = raw.select(*spec.schema.fieldNames())
+    write_batch(spec, table_dir, latest_rows(spec, rows) if spec.order else rows.distinct(), newest)
+    folded.coalesce(1).write.mode("append").parquet(_compaction_log(table_dir))
     return newest
 
 

@@ -20,8 +20,14 @@ from pyspark.sql import functions as F
 from fleetscope.schemas import ENVELOPE, ENVELOPE_COLUMNS
 
 
+def _keep_repeated_names(spark: SparkSession) -> None:
+    """Let a JSON object repeat a field name (the last one counts); otherwise its whole record would be lost."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def read_topic(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read a stored topic dump (a file or folder) with the envelope schema."""
+    _keep_repeated_names(spark)
     return spark.read.schema(ENVELOPE).format(fmt).load(path).select(*ENVELOPE_COLUMNS)
 
 
@@ -32,6 +38,7 @@ def read_topic_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream topic records as files land in ``path`` (Structured Streaming file source)."""
+    _keep_repeated_names(spark)
     reader = spark.readStream.schema(ENVELOPE).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -10,7 +10,7 @@ written twice:
   ``<output>/batch_id=<n>/attempt=<id>``, and their rejects the same way to a
   folder of their own; a finished attempt is then logged in ``_commits``.
   Nothing is replaced or deleted; if a batch is retried, ``read_batches``
-  keeps one committed attempt per batch. Pair projections use Spark's
+  keeps one committed attempt per query and batch. Pair projections use Spark's
   exactly-once file sink.
 * Running counts keep one total per key in the state store and emit, per
   micro-batch, the new total of every key the batch changed.
@@ -19,10 +19,7 @@ written twice:
   table folder as one batch, see ``fleetscope.plans.tables``.
 
 Repeated deliveries are removed with a streaming dedupe on the record id.
-By default the dedupe is exact and its state never expires; pass
-``dedupe_within`` (an event-time interval) to bound the state, at the cost
-of dropping records that arrive later than that interval behind the newest
-event time seen.
+The dedupe is exact however late a record arrives, so its state never expires.
 """
 
 from __future__ import annotations
@@ -62,10 +59,8 @@ from fleetscope.sources.sinks import counts_as_bytes, write_kafka
 Trigger = dict
 
 
-def dedupe_stream(records: DataFrame, dedupe_within: str | None = None) -> DataFrame:
+def dedupe_stream(records: DataFrame) -> DataFrame:
     """Drop repeated deliveries of a record (same topic, partition, offset)."""
-    if dedupe_within:
-        return records.withWatermark("timestamp", dedupe_within).dropDuplicatesWithinWatermark(RECORD_ID)
     return records.dropDuplicates(RECORD_ID)
 
 
@@ -80,12 +75,15 @@ def write_attempt(df: DataFrame, folder: str, batch_id: int) -> None:
     path = attempt_path(folder, batch_id)
     df.write.parquet(path)
     attempt = path.rsplit("=", 1)[1]
-    commit = df.sparkSession.createDataFrame(
-        [(batch_id, attempt)], f"{BATCH_COLUMN} bigint, {ATTEMPT_COLUMN} string"
-    )
+    # The id of the streaming query stays the same when it restarts from its checkpoint.
+    query = df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    commit = df.sparkSession.createDataFrame([(query, batch_id, attempt)], COMMIT)
     commit.coalesce(1).write.mode("append").parquet(_commits_path(folder))
 
 
+COMMIT = f"query string, {BATCH_COLUMN} bigint, {ATTEMPT_COLUMN} string"
+
+
 def _commits_path(folder: str) -> str:
     return f"{folder.rstrip('/')}/_commits"
 
@@ -109,15 +107,16 @@ def _read_attempts(spark: SparkSession, folder: str, schema) -> DataFrame:
 
 
 def read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """Everything a batch-folder sink has committed so far, one attempt per batch.
+    """Everything a batch-folder sink has committed so far, one attempt per query and batch.
 
     A batch is retried with the same input, so any one committed attempt is
-    its output; the first by name is kept. Choosing reads only the small
-    commit log.
+    its output; the first by name is kept. Queries with checkpoints of their
+    own number their batches alike, so they are told apart. Choosing reads
+    only the small commit log.
     """
     raw = _read_attempts(spark, folder, schema)
-    commits = spark.read.schema(f"{BATCH_COLUMN} bigint, {ATTEMPT_COLUMN} string").parquet(_commits_path(folder))
-    chosen = commits.groupBy(BATCH_COLUMN).agg(F.min(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
+    commits = spark.read.schema(COMMIT).parquet(_commits_path(folder))
+    chosen = commits.groupBy("query", BATCH_COLUMN).agg(F.min(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
     return raw.join(chosen, [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi").select(
         *[f.name for f in schema.fields]
     )
@@ -133,7 +132,6 @@ def start_split(
     rejects_dir: str,
     checkpoint_dir: str,
     trigger: Trigger | None = None,
-    dedupe_within: str | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
     """Split a snapshot stream into entity rows and rejects, each in its own folder."""
@@ -146,7 +144,7 @@ def start_split(
         finally:
             batch.unpersist()
 
-    deduped = dedupe_stream(records, dedupe_within)
+    deduped = dedupe_stream(records)
     return _start(deduped, lambda w: w.foreachBatch(write), checkpoint_dir, trigger, name)
 
 
@@ -174,11 +172,10 @@ def start_pairs(
     output_dir: str,
     checkpoint_dir: str,
     trigger: Trigger | None = None,
-    dedupe_within: str | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
     """Project container records to pairs and append them to a Parquet folder (file sink)."""
-    out = pairs(parse_records(dedupe_stream(records, dedupe_within)))
+    out = pairs(parse_records(dedupe_stream(records)))
     return _start(
         out,
         lambda w: w.format("parquet").option("path", output_dir).outputMode("append"),
@@ -240,17 +237,17 @@ def latest_totals(spark: SparkSession, output_dir: str, key: str) -> DataFrame:
     return raw.groupBy(key).agg(F.max("count").alias("count"))
 
 
-def start_image_event_counts(records: DataFrame, output_dir: str, checkpoint_dir: str, dedupe_within: str | None = None, **kw) -> StreamingQuery:
+def start_image_event_counts(records: DataFrame, output_dir: str, checkpoint_dir: str, **kw) -> StreamingQuery:
     """Running count per image string over the image observation stream."""
-    values = dedupe_stream(records, dedupe_within).select(F.col("value").alias("image"))
+    values = dedupe_stream(records).select(F.col("value").alias("image"))
     return start_running_counts(values, "image", output_dir, checkpoint_dir, **kw)
 
 
 def start_snapshot_image_counts(
-    records: DataFrame, field: str, output_dir: str, checkpoint_dir: str, dedupe_within: str | None = None, **kw
+    records: DataFrame, field: str, output_dir: str, checkpoint_dir: str, **kw
 ) -> StreamingQuery:
     """Running count per image name (``field="image"``) or id (``"image_id"``) over container snapshots."""
-    pairs = image_pairs_stream(dedupe_stream(records, dedupe_within))
+    pairs = image_pairs_stream(dedupe_stream(records))
     return start_running_counts(pairs.select(field), field, output_dir, checkpoint_dir, **kw)
 
 
@@ -307,7 +304,6 @@ def start_mount_table(
     table_dir: str,
     checkpoint_dir: str,
     trigger: Trigger | None = None,
-    dedupe_within: str | None = None,
     name: str | None = None,
     rejects_dir: str | None = None,
 ) -> StreamingQuery:
@@ -318,7 +314,7 @@ def start_mount_table(
     """
     spark = records.sparkSession
     create_table(spark, MOUNT_TABLE, table_dir)
-    deduped = dedupe_stream(records, dedupe_within)
+    deduped = dedupe_stream(records)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

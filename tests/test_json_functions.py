@@ -51,3 +51,14 @@ def test_with_field_replaces_and_omits(spark):
     df = spark.createDataFrame([('{"a":1,"macaddress":"old"}', "h1"), ('{"a":1,"macaddress":"old"}', None)], "v string, k string")
     got = [r[0] for r in df.select(J.with_field(J.parse_value("v"), "macaddress", F.col("k"))).collect()]
     assert got == ['{"a":1,"macaddress":"h1"}', '{"a":1}']
+
+
+def test_only_whole_valid_values_are_parsed(spark):
+    # Deliberately broken texts beside sound ones.
+    broken = ['[{"id":"a"}] x', "[1][2]", "[1],[2]", "['a']", "[NaN]", "", "[1]] x", "tru"]
+    sound = ["[]", ' [1] ', '[{"x":1,"x":2}]']
+    df = spark.createDataFrame([(t,) for t in broken + sound], "v string")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    for parse in (J.parse_array, J.parse_value):
+        got = [r[0] for r in df.select(parse("v").isNotNull()).collect()]
+        assert got == [False] * len(broken) + [True] * len(sound)

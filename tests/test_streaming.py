@@ -110,14 +110,24 @@ def test_restarted_count_emits_only_changed_images(spark, scratch):
     assert [tuple(r) for r in raw.where(F.col("batch_id") == last).select("image", "count").collect()] == [("web:1", 2)]
 
 
-def test_bounded_dedupe_drops_copies_across_batches(spark, scratch):
+def test_late_records_count_and_copies_across_batches_do_not(spark, scratch):
     landing, out, cp = f"{scratch}/in", f"{scratch}/out", f"{scratch}/cp"
     batches = [
         [(0, 0, "k", "web:1", 0), (0, 1, "k", "db:1", 60)],
-        [(0, 1, "k", "db:1", 60), (0, 2, "k", "web:1", 30)],  # a copy of offset 1, and a late row
+        [(0, 1, "k", "db:1", 60), (0, 2, "k", "web:1", -90 * 86400)],  # a copy of offset 1, and a very late row
     ]
     for i, rows in enumerate(batches):
         write_records(spark, f"{landing}/b={i}", rows)
-        _run(spark, landing, lambda s: jobs.start_image_event_counts(s, out, cp, dedupe_within="1 day"))
+        _run(spark, landing, lambda s: jobs.start_image_event_counts(s, out, cp))
     got = sorted(tuple(r) for r in jobs.latest_totals(spark, out, "image").collect())
     assert got == [("db:1", 1), ("web:1", 2)]
+
+
+def test_queries_with_own_checkpoints_share_an_output_folder(spark, scratch):
+    out = f"{scratch}/out"
+    for i in range(2):
+        landing = f"{scratch}/in{i}"
+        write_records(spark, f"{landing}/b=0", [(0, i, "k", '[{"id": "c%d"}]' % i)])
+        _run(spark, landing, lambda s, i=i: jobs.start_volume_details(s, out, f"{scratch}/rejects", f"{scratch}/cp{i}"))
+    rows = jobs.read_batches(spark, out, spark.read.parquet(f"{out}/batch_id=0/attempt=*").schema)
+    assert sorted(r.volume for r in rows.collect()) == ['{"id":"c0"}', '{"id":"c1"}']

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from fleetscope.operators.snapshots import explode_snapshot
 from fleetscope.plans import tables
 from fleetscope.plans.tables import CONTAINER_TABLE, MOUNT_TABLE
+from fleetscope.schemas import ENVELOPE
 from fleetscope.sources.topics import read_topic
 from helpers import dump, empty_dumps
 
@@ -79,9 +80,28 @@ def test_compaction_keeps_content_and_prunes_old_batches(spark, scratch, data_di
     assert tables.compact_table(spark, CONTAINER_TABLE, table) == 2
     assert _content(tables.read_table(spark, CONTAINER_TABLE, table)) == before
     plan = tables._read_batches(spark, CONTAINER_TABLE, table)._jdf.queryExecution().executedPlan().toString()
-    assert re.search(r"PartitionFilters: \[[^\]]*batch_id#\d+ >= 2", plan)
+    assert re.search(r"PartitionFilters: \[NOT attempt#\d+ I", plan)
     # A later batch is still folded in; replaying everything changes nothing.
     tables.upsert(spark, CONTAINER_TABLE, table, tables.container_table_rows(explode_snapshot(recs)), 3)
     assert _content(tables.read_table(spark, CONTAINER_TABLE, table)) == before == _content(
         tables.container_table(spark, source)
     )
+
+
+def _one_container(spark, host: str, at: int):
+    records = spark.createDataFrame([("t", 0, at, None, host, '[{"id": "c"}]')], ENVELOPE)
+    records = records.withColumn("timestamp", F.timestamp_seconds(F.lit(at)))
+    return tables.container_table_rows(explode_snapshot(records))
+
+
+def test_rows_of_lower_batch_numbers_survive_a_compaction(spark, scratch):
+    table = f"{scratch}/containers"
+    tables.create_table(spark, CONTAINER_TABLE, table)
+    assert tables.read_table(spark, CONTAINER_TABLE, table).count() == 0
+    tables.compact_table(spark, CONTAINER_TABLE, table)
+    for host, batch in (("a", 4), ("b", 5)):
+        tables.upsert(spark, CONTAINER_TABLE, table, _one_container(spark, host, batch), batch)
+    tables.compact_table(spark, CONTAINER_TABLE, table)
+    tables.upsert(spark, CONTAINER_TABLE, table, _one_container(spark, "c", 6), 0)
+    hosts = tables.read_table(spark, CONTAINER_TABLE, table).select("macaddress").collect()
+    assert sorted(row[0] for row in hosts) == ["a", "b", "c"]
