@@ -23,9 +23,8 @@ from fleetscope.functions.json import (
 )
 from fleetscope.functions.keys import (
     compose_key,
-    host_of_wire_key,
     long_to_be_bytes,
-    split_first,
+    split_wire_key,
     stable_uuid,
 )
 
@@ -44,13 +43,12 @@ __all__ = [
     "decode_network",
     "double_of",
     "field",
-    "host_of_wire_key",
     "is_object",
     "long_to_be_bytes",
     "object_size",
     "parse_array",
     "parse_value",
-    "split_first",
+    "split_wire_key",
     "stable_uuid",
     "string_of",
     "text_of",

@@ -13,23 +13,16 @@ def compose_key(host: Column, entity_id: Column) -> Column:
     )
 
 
-def split_first(key: Column, sep: str = "_") -> tuple[Column, Column]:
-    """Split at the first ``sep``: (head, rest); rest is NULL when there is no ``sep``.
+def split_wire_key(key: Column, sep: str = "_") -> tuple[Column, Column]:
+    """Split ``<host>_<container id>`` at the last ``sep``: (host, container id).
 
-    ``h_a_b`` gives (``h``, ``a_b``) and ``h`` gives (``h``, NULL).
+    Container ids never hold ``sep`` but host names may: ``edge_1_c`` gives
+    (``edge_1``, ``c``). A key without ``sep`` is all host, and its id is NULL.
     """
-    parts = F.split(key, sep, 2)
-    return F.get(parts, 0), F.get(parts, 1)
-
-
-def host_of_wire_key(key: Column, sep: str = "_") -> Column:
-    """The host part of ``<host>_<container id>``: everything before the last ``sep``.
-
-    Container ids never hold ``sep`` but host names may, so the last separator
-    is the one that splits. A key without ``sep`` is all host.
-    """
-    idx = F.length(key) - F.locate(sep, F.reverse(key)) + 1
-    return F.when(F.locate(sep, key) == 0, key).otherwise(F.substring(key, F.lit(1), idx - 1))
+    parted = F.contains(key, F.lit(sep))
+    rest = F.substring_index(key, sep, -1)
+    host = F.substring(key, F.lit(1), F.length(key) - F.length(rest) - len(sep))
+    return F.when(parted, host).otherwise(key), F.when(parted, rest)
 
 
 def stable_uuid(*parts: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.functions.keys import host_of_wire_key, long_to_be_bytes, split_first
+from fleetscope.functions.keys import long_to_be_bytes, split_wire_key
 from fleetscope.operators.counting import (
     approx_distinct_by,
     count_by,
@@ -59,7 +59,7 @@ def top_images(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
 def split_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Composite host_container keys split back into host and container id."""
     events = read_dump(spark, source_dir, IMAGE_EVENTS)
-    host, cid = split_first(F.col("key"))
+    host, cid = split_wire_key(F.col("key"))
     rows = events.select(
         *ID,
         host.alias("macaddress"),
@@ -79,6 +79,6 @@ def approx_hosts_per_image(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("key").isNotNull() & F.col("value").isNotNull()
     )
     # The sketch ignores empty text, so every host gets a character in front.
-    host = F.concat(F.lit("_"), host_of_wire_key(F.col("key")))
+    host = F.concat(F.lit("_"), split_wire_key(F.col("key"))[0])
     obs = events.select(F.col("value").alias("image"), host.alias("host"))
     return approx_distinct_by(obs, "image", "host", "hosts")

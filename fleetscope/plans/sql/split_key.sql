@@ -1,9 +1,9 @@
--- Composite keys split at their first underscore.
+-- Composite keys split at their last underscore.
 WITH recs AS (
   SELECT DISTINCT topic, "partition", "offset", "timestamp", "key", "value" FROM image_events
 )
 SELECT "partition", "offset",
-       CASE WHEN "key" IS NULL THEN NULL WHEN strpos("key", '_') = 0 THEN "key" ELSE substr("key", 1, strpos("key", '_') - 1) END AS macaddress,
-       CASE WHEN "key" IS NULL OR strpos("key", '_') = 0 THEN NULL ELSE substr("key", strpos("key", '_') + 1) END AS container_id,
+       CASE WHEN "key" LIKE '%\_%' ESCAPE '\' THEN regexp_extract("key", '^(.*)_[^_]*$', 1, 's') ELSE "key" END AS macaddress,
+       CASE WHEN "key" LIKE '%\_%' ESCAPE '\' THEN regexp_extract("key", '_([^_]*)$', 1) END AS container_id,
        "value" AS image
 FROM recs

@@ -4,21 +4,14 @@ import re
 
 from pyspark.sql import functions as F
 
-from fleetscope.functions.keys import compose_key, host_of_wire_key, long_to_be_bytes, split_first, stable_uuid
+from fleetscope.functions.keys import compose_key, long_to_be_bytes, split_wire_key, stable_uuid
 
 
-def test_compose_and_split(spark):
-    df = spark.createDataFrame([("h1", "a"), (None, "a"), ("h_1", None)], "h string, i string")
-    assert [r[0] for r in df.select(compose_key(F.col("h"), F.col("i"))).collect()] == ["h1_a", "null_a", "h_1_null"]
-    keys = spark.createDataFrame([("h_a_b",), ("h",), (None,), ("h_",)], "k string")
-    head, rest = split_first(F.col("k"))
-    assert [tuple(r) for r in keys.select(head, rest).collect()] == [("h", "a_b"), ("h", None), (None, None), ("h", "")]
-
-
-def test_host_of_wire_key_splits_at_last_underscore(spark):
-    keys = spark.createDataFrame([("edge_node_1_abc",), ("02:42:00:00:00:01_abc",), ("plain",)], "k string")
-    got = [r[0] for r in keys.select(host_of_wire_key(F.col("k"))).collect()]
-    assert got == ["edge_node_1", "02:42:00:00:00:01", "plain"]
+def test_wire_keys_split_at_the_last_underscore(spark):
+    given = [("edge_node_1_c",), ("h",), ("h_",), ("_c",), ("h_null",), (None,)]
+    host, container = split_wire_key(F.col("k"))
+    got = [tuple(r) for r in spark.createDataFrame(given, "k string").select(host, container).collect()]
+    assert got == [("edge_node_1", "c"), ("h", None), ("h", ""), ("", "c"), ("h", "null"), (None, None)]
 
 
 def test_stable_uuid_format_and_determinism(spark):
