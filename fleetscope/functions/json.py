@@ -145,15 +145,17 @@ def to_json_text(v: Column | str) -> Column:
     return F.to_json(_col(v))
 
 
-def with_field(obj: Column | str, name: str, value: Column) -> Column:
-    """JSON text of object ``obj`` with field ``name`` set to a string ``value``.
+def with_fields(obj: Column | str, values: dict[str, Column]) -> Column:
+    """JSON text of object ``obj`` with the named fields set to string ``values``.
 
-    Any earlier field of that name is replaced; when ``value`` is NULL the
-    field is left out. All other fields are kept as sent.
+    Any earlier fields of those names are replaced; a field whose value is NULL
+    is left out. All other fields are kept as sent.
     """
-    m = as_object(obj)
-    kept = F.map_filter(m, lambda k, _v: k != F.lit(name))
-    added = F.when(
-        value.isNotNull(), F.create_map(F.lit(name), value.cast("variant"))
-    ).otherwise(F.create_map().cast("map<string,variant>"))
-    return F.to_json(F.map_concat(kept, added))
+    kept = F.map_filter(as_object(obj), lambda k, _v: ~k.isin(*values))
+    entries = [part for name, value in values.items() for part in (F.lit(name), value.cast("variant"))]
+    return F.to_json(F.map_concat(kept, F.map_filter(F.create_map(*entries), lambda _k, v: v.isNotNull())))
+
+
+def with_field(obj: Column | str, name: str, value: Column) -> Column:
+    """JSON text of object ``obj`` with one field set (see ``with_fields``)."""
+    return with_fields(obj, {name: value})

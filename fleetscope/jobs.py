@@ -5,6 +5,7 @@
     python -m fleetscope.jobs run image_name_counts --source /data/dumps --output /data/out/image_counts
     python -m fleetscope.jobs tables --source /data/dumps --tables /data/tables --batch-id 7
     python -m fleetscope.jobs quarantine --source /data/dumps --output /data/quarantine
+    python -m fleetscope.jobs publish mounts --source /data/dumps --target /data/topics/mounts
     python -m fleetscope.jobs compact --tables /data/tables
     python -m fleetscope.jobs stream container_table --landing /landing/container_snapshots \
         --output /data/tables/container_details --checkpoint /chk/container_table [--once]
@@ -14,7 +15,8 @@ exchanges, join strategies) without running it. ``run`` writes the job's result
 folder must not exist yet). ``tables`` upserts the container, network and mount
 tables from the snapshot dumps as one batch. ``quarantine`` writes every
 rejected value and element, with its raw text, to ``snapshots/`` and
-``records/`` under ``--output``. ``compact`` folds each table so that later
+``records/`` under ``--output``. ``publish`` appends (key, value) pairs to a folder, or to a Kafka
+topic if ``--topic`` names one (``--target`` then names the servers). ``compact`` folds each table so that later
 reads skip the batches written before it. ``stream`` starts a streaming job
 over a folder where topic record files land (``--once`` processes what is
 there and stops; otherwise it keeps running).
@@ -27,7 +29,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetscope.plans import containers, images, ingest, insights, networks, records, tables, volumes
+from fleetscope.plans import audits, containers, history, images, ingest, insights, networks, publish, records, tables, volumes
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -89,6 +91,13 @@ JOBS: dict[str, Job] = {
     "container_image_changes": insights.container_image_changes,
     "exposed_ports": insights.exposed_ports,
     "container_state_changes": insights.container_state_changes,
+    # history, audits and records for others
+    "container_history": history.container_history,
+    "image_running_hours": history.image_running_hours,
+    "topic_audit": audits.topic_audit,
+    "network_endpoint_audit": audits.network_endpoint_audit,
+    "container_mounts_wire": records.container_mounts_wire,
+    "container_table_publish": publish.container_table_publish,
 }
 
 
@@ -171,6 +180,11 @@ def main(argv: list[str] | None = None) -> None:
     p_q = sub.add_parser("quarantine", help="write rejected values and elements with their raw text")
     p_q.add_argument("--source", required=True)
     p_q.add_argument("--output", required=True)
+    p_p = sub.add_parser("publish", help="append keyed records to a folder or topic")
+    p_p.add_argument("records", choices=sorted(publish.PUBLISHED))
+    p_p.add_argument("--source", required=True)
+    p_p.add_argument("--target", required=True)
+    p_p.add_argument("--topic")
     p_c = sub.add_parser("compact", help="fold each inventory table into its newest batch")
     p_c.add_argument("--tables", required=True)
     p_e = sub.add_parser("explain", help="print a batch job's physical plan")
@@ -202,6 +216,8 @@ def main(argv: list[str] | None = None) -> None:
         base = args.output.rstrip("/")
         ingest.quarantine_snapshots(spark, args.source, f"{base}/snapshots")
         records.quarantine_records(spark, args.source, f"{base}/records")
+    elif args.command == "publish":
+        publish.publish(spark, args.records, args.source, args.target, args.topic)
     elif args.command == "compact":
         for spec in tables.TABLES:
             tables.compact_table(spark, spec, f"{args.tables.rstrip('/')}/{spec.name}")

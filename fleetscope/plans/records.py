@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions import json as J
 from fleetscope.functions.decode import bad_container_fields, decode_container
-from fleetscope.functions.keys import compose_key
+from fleetscope.functions.keys import compose_key, stable_uuid
 from fleetscope.operators.counting import count_by
-from fleetscope.operators.snapshots import ENTITY
+from fleetscope.operators.snapshots import ENTITY, explode_children
 from fleetscope.plans.common import CONTAINER_RECORDS, e_double, e_text, read_dump, records
 from fleetscope.plans.containers import mount_rows
 from fleetscope.sources.topics import dedupe
@@ -88,6 +88,23 @@ def record_mounts(spark: SparkSession, source_dir: str) -> DataFrame:
     return dedupe(rows).select(*RECORD_MOUNT_COLUMNS)
 
 
+def container_mounts_wire(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publishable mounts of the container records: JSON text with host and container id, unknown fields kept.
+
+    The ``uid`` stands beside the text, and replaces any that the mount came with.
+    """
+    mounts = explode_children(_records(spark, source_dir), ENTITY, "mounts", "mount_pos", "mount")
+    owner = {"macaddress": F.col("key"), "container_id": e_text("id"), "uid": F.lit(None).cast("string")}
+    rows = mounts.select(
+        *ID,
+        "mount_pos",
+        "key",
+        J.with_fields("mount", owner).alias("mount"),
+        stable_uuid(*[F.col(c) for c in ID], F.col("mount_pos")).alias("uid"),
+    )
+    return dedupe(rows).drop("topic")
+
+
 def record_reject_rows(records: DataFrame) -> DataFrame:
     """Records that are not one JSON object (kind ``value``) and non-object mount elements (kind ``mount``).
 
