@@ -24,13 +24,13 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetscope.functions import json as J
 from fleetscope.operators.latest import latest_by
-from fleetscope.operators.snapshots import ENTITY, explode_snapshot
+from fleetscope.operators.snapshots import ENTITY, explode_children, explode_snapshot
 from fleetscope.plans.common import (
     CONTAINER_SNAPSHOTS,
     NETWORK_SNAPSHOTS,
@@ -43,7 +43,7 @@ from fleetscope.plans.common import (
 from fleetscope.plans.containers import MOUNT_COLUMNS, latest_container_rows, mount_rows
 from fleetscope.plans.networks import latest_network_rows
 from fleetscope.functions.decode import decode_container, decode_network
-from fleetscope.schemas import CONTAINER, NETWORK
+from fleetscope.schemas import CONTAINER, NETWORK, RECORD_ID
 from fleetscope.sources.topics import dedupe
 
 BATCH_COLUMN = "batch_id"
@@ -381,23 +381,26 @@ def table_definitions(spark: SparkSession, source_dir: str) -> DataFrame:
             defs.append((spec.name, f.name, f.dataType.simpleString(), pk))
     defs_df = spark.createDataFrame(defs, "table string, column string, type string, key_position int")
 
-    source_field = {"image_id": "imageId", "enable_ipv6": "enableIPv6", "container_id": "id"}
+    source_field = {"image_id": "imageId", "enable_ipv6": "enableIPv6"}
 
-    def present_fields(obs: DataFrame, table: str) -> DataFrame:
+    def present_fields(obs: DataFrame, table: str, positions: list[str], *added: Column) -> DataFrame:
         m = J.as_object(F.col(ENTITY))
-        keys = F.map_keys(F.map_filter(m, lambda _k, v: ~F.is_variant_null(v)))
-        return obs.select(F.explode(keys).alias("field")).groupBy("field").agg(
+        keys = F.concat(F.map_keys(F.map_filter(m, lambda _k, v: ~F.is_variant_null(v))), *added)
+        fields = dedupe(obs.select(*RECORD_ID, *positions, F.array_sort(keys).alias("fields")))
+        return fields.select(F.explode("fields").alias("field")).groupBy("field").agg(
             F.count(F.lit(1)).alias("observed")
         ).withColumn("table", F.lit(table))
 
     containers = explode_snapshot(read_dump(spark, source_dir, CONTAINER_SNAPSHOTS))
     networks = explode_snapshot(read_dump(spark, source_dir, NETWORK_SNAPSHOTS))
-    mounts = containers.select(F.posexplode(J.as_array(J.field(F.col(ENTITY), "mounts"))).alias("p", ENTITY))
-    mounts = mounts.where(J.is_object(ENTITY))
+    mounts = explode_children(containers, ENTITY, "mounts", "mount_pos", "mount").select(
+        *RECORD_ID, "pos", "mount_pos", e_text("id").isNotNull().alias("owned"), F.col("mount").alias(ENTITY)
+    )
+    owner = F.when(F.col("owned"), F.array(F.lit("container_id"))).otherwise(F.array().cast("array<string>"))
     seen = (
-        present_fields(containers, CONTAINER_TABLE.name)
-        .unionByName(present_fields(networks, NETWORK_TABLE.name))
-        .unionByName(present_fields(mounts, MOUNT_TABLE.name))
+        present_fields(containers, CONTAINER_TABLE.name, ["pos"])
+        .unionByName(present_fields(networks, NETWORK_TABLE.name, ["pos"]))
+        .unionByName(present_fields(mounts, MOUNT_TABLE.name, ["pos", "mount_pos"], owner))
     )
     mapping = spark.createDataFrame(
         [(c, f) for c, f in source_field.items()], "column string, field string"

@@ -5,7 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from fleetscope.operators.snapshots import explode_snapshot
-from fleetscope.plans import tables
+from fleetscope.plans import containers, tables
 from fleetscope.plans.tables import CONTAINER_TABLE, MOUNT_TABLE
 from fleetscope.schemas import ENVELOPE
 from fleetscope.sources.topics import read_topic
@@ -67,6 +67,8 @@ def test_table_definitions_cover_declared_columns(spark, data_dir):
     assert got[("container_to_mount", "uid")].key_position == 2
     assert got[("container_details", "image")].observed > 0
     assert got[("network_details", "ipam")].observed > 0
+    owned = containers.container_mounts(spark, f"{data_dir}/sf0.001").where("container_id IS NOT NULL").count()
+    assert got[("container_to_mount", "container_id")].observed == owned
 
 
 def test_compaction_keeps_content_and_prunes_old_batches(spark, scratch, data_dir):
