@@ -110,19 +110,16 @@ def record_reject_rows(records: DataFrame) -> DataFrame:
 
     ``raw`` is what was rejected: the value text as sent, or the mount element as JSON text.
     """
-    recs = records.withColumn(ENTITY, J.parse_value("value"))
-    obj = J.is_object(ENTITY)
-    bad_values = recs.where(~obj).select(
-        *ID, F.lit(None).cast("int").alias("mount_pos"), F.lit("value").alias("kind"), F.col("value").alias("raw")
-    )
+    parsed = records.select(*ID, "value", J.parse_value("value").alias(ENTITY))
+    is_value = (~J.is_object(ENTITY)).alias("is_value")
     mounts = J.as_array(J.field(F.col(ENTITY), "mounts"))
-    bad_mounts = (
-        recs.where(obj)
-        .select(*ID, F.posexplode(mounts).alias("mount_pos", "m"))
-        .where(~J.is_object("m"))
-        .select(*ID, "mount_pos", F.lit("mount").alias("kind"), J.to_json_text("m").alias("raw"))
+    rows = parsed.select(*ID, "value", is_value, F.posexplode_outer(mounts).alias("mount_pos", "mount"))
+    return rows.where("is_value OR mount_pos IS NOT NULL").where(~J.is_object("mount")).select(
+        *ID,
+        "mount_pos",
+        F.when(F.col("is_value"), "value").otherwise("mount").alias("kind"),
+        F.when(F.col("is_value"), F.col("value")).otherwise(J.to_json_text("mount")).alias("raw"),
     )
-    return bad_values.unionByName(bad_mounts)
 
 
 def quarantine_records(spark: SparkSession, source_dir: str, target_dir: str) -> None:
