@@ -146,10 +146,15 @@ def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
 
 def without_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` without the rows that ``duplicate_groups`` does not keep; all columns stay as they are."""
-    dropped = duplicate_groups(docs, id_column, text_column).where("NOT kept").select(F.col(id_column).alias("dropped"))
-    named = docs.alias("docs")
-    return named.join(dropped.alias("gone"), F.col(f"docs.{id_column}").eqNullSafe(F.col("gone.dropped")), "left_anti")
+    """``docs`` without the rows that ``duplicate_groups`` does not keep; all columns stay as they are.
+
+    Where rows of different texts share an id, each text is kept or dropped for itself.
+    """
+    groups = duplicate_groups(docs, id_column, text_column).where("NOT kept")
+    gone = groups.select(F.col(id_column).alias("dropped"), "text_sha256").alias("gone")
+    same_id = F.col(f"docs.{id_column}").eqNullSafe(F.col("gone.dropped"))
+    sha = F.sha2(one_spaced(whole_text(f"docs.{text_column}")), 256)
+    return docs.alias("docs").join(gone, same_id & (sha == F.col("gone.text_sha256")), "left_anti")
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
