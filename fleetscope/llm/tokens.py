@@ -1,11 +1,9 @@
-"""Token ids of texts by way of their pre-tokens, each of which is encoded once and remembered."""
+"""Token ids of whole texts by byte-level vocabularies."""
 
 from __future__ import annotations
 
 import os
 import struct
-import sys
-import unicodedata
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 
@@ -39,7 +37,10 @@ def ids_to_bytes(ids: Sequence[int]) -> bytes:
 
 
 class PieceIds:
-    """Ids of texts. ``encode`` merges pre-tokens that are new, spelt in byte characters."""
+    """Ids of texts by way of their pre-tokens, each of which is encoded once and remembered.
+
+    ``encode`` merges pre-tokens that are new, spelt in byte characters.
+    """
 
     def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]]):
         self.encode = encode
@@ -72,28 +73,29 @@ class PieceIds:
 
 
 @lru_cache(maxsize=1)
-def json_tokenizer(definition: str) -> Callable[[Sequence[str]], Iterator[bytes]]:
+def json_tokenizer(definition: str) -> Callable[[Iterable[str]], Iterator[bytes]]:
     """Ids by the byte-level tokenizer that ``definition`` (the JSON file's text) describes.
 
-    Texts are the same to it whole or by pre-token, save those that hold one of its special
-    tokens or a character too new for its Unicode tables: these it encodes whole.
+    Its vocabulary must be in the order of its merges, so that the ids are ranks: by these
+    tiktoken gets the same ids in less time. Texts that hold a special token, or a run of white
+    space too long for tiktoken's matcher, go to the tokenizer itself.
     """
+    from tiktoken import Encoding
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
-    merge = tokenizer.model.tokenize
-    known = PieceIds(lambda names: ([token.id for token in merge(name)] for name in names))
-    assigned = regex.findall(r"\P{Cn}", "".join(map(chr, range(0x80, sys.maxunicode + 1))))
-    too_new = frozenset(c for c in assigned if unicodedata.category(c) == "Cn")
     special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-
-    def whole(text: str) -> bool:
-        return any(token in text for token in special) or not (text.isascii() or too_new.isdisjoint(text))
-
-    def ids(texts: Sequence[str]) -> Iterator[bytes]:
-        apart = [whole(text) for text in texts]
-        by_piece = known.texts(text for text, odd in zip(texts, apart, strict=True) if not odd)
-        for text, odd in zip(texts, apart, strict=True):
-            yield ids_to_bytes(tokenizer.encode(text, add_special_tokens=False).ids) if odd else next(by_piece)
-
-    return ids
+    to_byte = {character: byte for byte, character in enumerate(byte_characters())}
+    names = {name: i for name, i in tokenizer.get_vocab().items() if name not in special}
+    ranks = {bytes(map(to_byte.__getitem__, name)): i for name, i in names.items()}
+    ranked = Encoding("ranked", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def ids(text: str) -> bytes:
+        if not any(token in text for token in special):
+            try:
+                return ranked.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
+            except ValueError:
+                pass
+        return ids_to_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
+
+    return lambda texts: map(ids, texts)
