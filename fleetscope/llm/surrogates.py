@@ -45,7 +45,9 @@ DIGITS, HEX = "0123456789", "0123456789abcdef"
 PERSON = rf"\b(?P<title>{'|'.join(t for ts in TITLES.values() for t in ts)})\b\.?\s(?P<person>[^\W\d_][\w'-]+(?:\s[^\W\d_a-zà-ÿа-я][\w'-]+)?)"
 FOUND = re.compile(
     r"""(?<![\w.+-])(?P<email>[\w.+-]{1,64}+@[\w-]{1,63}+(?:\.[\w-]{1,63}+)+)"""
-    r"""|\b(?:password|passwd|pwd|secret|token|api_?key)\s{0,3}[=:]\s{0,3}["']?(?P<secret>[^\s"']{6,})"""
+    # Key words may end a longer name, as in DB_PASSWORD or accessToken, and may stand in quotes.
+    r"""|(?=[apstAPST])(?i:password|passwd|pwd|(?:secret|token|api)(?:[_-]?access)?[_-]?key|secret|token)"""
+    r"""(?:\\?["'])?\s{0,3}[=:]\s{0,3}(?:\\?["'])?(?P<secret>[^\s"']{5,}[^\s"'\\])"""
     r"""|\bAKIA(?P<access_key>[0-9A-Z]{16})\b"""
     r"""|(?<![\w.])(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?!\.?\w)"""
     r"""|(?<!\w)(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}-\d{4})(?!\w)"""
@@ -124,6 +126,8 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
         return re.sub(r"[^\W\d_][\w'-]*", lambda m: name(m[0], key), text)
     if re.fullmatch("[0-9a-f]{12,}", text):
         return in_format(text, [HEX], key, kind)
+    if re.fullmatch("[0-9A-F]{12,}", text):
+        return in_format(text.lower(), [HEX], key, kind).upper()
     return in_format(text, [DIGITS, *LETTERS], key, kind)
 
 
