@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import sys
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -42,7 +43,10 @@ LETTERS = ["abcdefghijklmnopqrstuvwxyz", "àáâãäåæçèéêëìíîïðñò
 SOUNDS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "àáâäèéêëìíîïòóôöùúûü", "çñ", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ"]
 DIGITS, HEX = "0123456789", "0123456789abcdef"
 
-PERSON = rf"\b(?P<title>{'|'.join(t for ts in TITLES.values() for t in ts)})\b\.?\s(?P<person>[^\W\d_][\w'-]+(?:\s[^\W\d_a-zà-ÿа-я][\w'-]+)?)"
+# A name begins with a capital, or with a letter of a script that has none.
+SMALL = "".join(filter(str.islower, map(chr, range(sys.maxunicode + 1))))
+NAME = rf"(?![{SMALL}])[^\W\d_][\w'-]+"
+PERSON = rf"\b(?P<title>{'|'.join(t for ts in TITLES.values() for t in ts)})\b\.?\s(?P<person>{NAME}(?:\s{NAME})?)"
 FOUND = re.compile(
     r"""(?<![\w.+-])(?P<email>[\w.+-]{1,64}+@[\w-]{1,63}+(?:\.[\w-]{1,63}+)+)"""
     # Key words may end a longer name, as in DB_PASSWORD or accessToken, and may stand in quotes.
