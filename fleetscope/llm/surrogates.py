@@ -7,8 +7,10 @@ entity always gets the same surrogate, and two entities never share one.
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 import sys
+import unicodedata
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -40,12 +42,23 @@ GIVEN_NAMES = [
 
 # Letters that stand in for each other, lower case; names keep vowels and consonants apart.
 LETTERS = ["abcdefghijklmnopqrstuvwxyz", "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ", "абвгдежзийклмнопрстуфхцчшщъыьэюя", "αβγδεζηθικλμνξοπρστυφχψω"]
-SOUNDS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "àáâäèéêëìíîïòóôöùúûü", "çñ", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ"]
+SOUNDS = [
+    *("aeiou", "bcdfghjklmnpqrstvwxyz", "àáâäèéêëìíîïòóôöùúûü", "çñ", "ąęėįųūőűăāēī", "ćčďđğłľńňřśšşťţźżž", "ıß"),
+    *("аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "αεηιουω", "άέήίόύώ", "ΐΰ", "βγδζθκλμνξπρστφχψ", "ς"),
+    *("ابتثجحخدذرزسشصضطظعغفقكلمنهوي", "אבגדהוזחטיכלמנסעפצקרשת"),
+    "王李张刘陈杨赵黄周吴徐孙胡朱高林何郭马罗梁宋郑谢韩唐冯于董萧程曹袁邓许傅沈曾彭吕",
+    "伟芳娜秀英敏静丽强磊军洋勇艳杰娟涛明超兰霞平刚桂文华建国玉红春梅海燕志鹏婷雪",
+]
 DIGITS, HEX = "0123456789", "0123456789abcdef"
 
-# A name begins with a capital, or with a letter of a script that has none.
-SMALL = "".join(filter(str.islower, map(chr, range(sys.maxunicode + 1))))
-NAME = rf"(?![{SMALL}])[^\W\d_][\w'-]+"
+# A name begins with a capital, or with a letter of a script that has none; there, one letter can be a name.
+# Vowel signs and accents that are characters of their own belong to the name.
+CHARACTERS = [chr(i) for i in range(sys.maxunicode + 1)]
+SMALL = "".join(c for c in CHARACTERS if c.islower() and c.title() != c)
+CAPITAL = "".join(filter(str.isupper, CHARACTERS))
+MARKS = "".join(c for c in CHARACTERS if unicodedata.category(c) in ("Mn", "Mc"))
+PART = rf"[^\W\d_][\w{MARKS}'-]*"
+NAME = rf"(?![{SMALL}])(?:[^\W\d_][\w{MARKS}'-]+|(?![{CAPITAL}])[^\W\d_])"
 PERSON = rf"\b(?P<title>{'|'.join(t for ts in TITLES.values() for t in ts)})\b\.?\s(?P<person>{NAME}(?:\s{NAME})?)"
 FOUND = re.compile(
     r"""(?<![\w.+-])(?P<email>[\w.+-]{1,64}+@[\w-]{1,63}+(?:\.[\w-]{1,63}+)+)"""
@@ -61,32 +74,76 @@ FOUND = re.compile(
 )
 
 
-def permuted(values: list[int], sizes: list[int], key: bytes, kind: str) -> list[int]:
-    """A keyed permutation of the lists whose i-th value is below ``sizes[i]``: a Feistel network over even and odd places."""
+def mixed(values: list[int], sizes: list[int], key: bytes, kind: str, back: bool = False) -> list[int]:
+    """A keyed permutation of the lists whose i-th value is below ``sizes[i]``, or its inverse: a Feistel network over even and odd places."""
     values = list(values)
-    for step in range(ROUNDS):
+    for step in reversed(range(ROUNDS)) if back else range(ROUNDS):
         moved = range(step % 2, len(values), 2)
         others = values[1 - step % 2 :: 2]
         stream = hashlib.shake_256(repr((key, kind, step, sizes, others)).encode()).digest(4 * len(values))
         for i in moved:
-            values[i] = (values[i] + int.from_bytes(stream[4 * i : 4 * i + 4])) % sizes[i]
+            by = int.from_bytes(stream[4 * i : 4 * i + 4])
+            values[i] = (values[i] + (-by if back else by)) % sizes[i]
     return values
 
 
+@lru_cache(maxsize=10_000)
+def stride(count: int, key: bytes, kind: str) -> int:
+    """A keyed number below ``count`` whose multiples reach every other number modulo ``count``."""
+    by = 1 + int.from_bytes(hashlib.sha256(repr((key, kind, count)).encode()).digest()) % (count - 1)
+    while math.gcd(by, count) != 1:
+        by = by % (count - 1) + 1
+    return by
+
+
+def permuted(values: list[int], sizes: list[int], key: bytes, kind: str) -> list[int]:
+    """A keyed permutation of such lists that leaves none as it is.
+
+    The mixed list, read as a number, moves on by a fixed stride and is mixed back. Sixteen
+    places are enough for that, however long the list.
+    """
+    values = mixed(values, sizes, key, kind)
+    places = [i for i, size in enumerate(sizes) if size > 1][:16]
+    if places:
+        carry = stride(math.prod(sizes[i] for i in places), key, kind)
+        for i in places:
+            carry, values[i] = divmod(values[i] + carry, sizes[i])
+    return mixed(values, sizes, key, kind, back=True)
+
+
+def small(character: str) -> str:
+    """The small letter of a capital, if each is the other's only form; else the character itself."""
+    lower = character.lower()
+    return lower if len(lower) == 1 and lower.upper() == character else character
+
+
+@lru_cache(maxsize=100_000)
+def alphabet_of(character: str, alphabets: tuple[str, ...]) -> str:
+    """The characters that can stand in for a small letter or digit.
+
+    Those outside ``alphabets`` are replaced within their block of 256 code points, by others of the same script and kind.
+    """
+
+    def sort(c: str) -> tuple:
+        return unicodedata.name(c, "").split(" ")[0], unicodedata.category(c), small(c.upper()) == c if len(c.upper()) == 1 else False
+
+    listed = next((a for a in alphabets if character in a), None)
+    if listed or not character.isalnum():
+        return listed or ""
+    block = ord(character) & ~0xFF
+    return "".join(c for c in map(chr, range(block, block + 256)) if sort(c) == sort(character) and not any(c in a for a in alphabets))
+
+
 def in_format(text: str, alphabets: list[str], key: bytes, kind: str) -> str:
-    """Permute the characters of ``text`` within their alphabets. Upper case stays upper case; other signs stay."""
-    places, values, sizes, letters = [], [], [], []
-    for i, character in enumerate(text):
-        alphabet = next((a for a in alphabets if character.lower() in a), None)
-        if alphabet:
-            places.append(i)
-            values.append(alphabet.index(character.lower()))
-            sizes.append(len(alphabet))
-            letters.append(alphabet)
+    """Permute the letters and digits of ``text`` within their alphabets. Upper case stays upper case; other signs stay."""
+    forms = [small(character) for character in text]
+    own = [alphabet_of(form, tuple(alphabets)) for form in forms]
+    places = [i for i, alphabet in enumerate(own) if alphabet]
+    values = permuted([own[i].index(forms[i]) for i in places], [len(own[i]) for i in places], key, kind)
     out = list(text)
-    for i, value, alphabet in zip(places, permuted(values, sizes, key, kind), letters, strict=True):
-        new = alphabet[value]
-        out[i] = new.upper() if text[i] != text[i].lower() else new
+    for i, value in zip(places, values, strict=True):
+        new = own[i][value]
+        out[i] = new.upper() if text[i] != forms[i] else new
     return "".join(out)
 
 
@@ -127,7 +184,7 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
         address, ending = text.rsplit(".", 1)
         return in_format(address, [DIGITS, *LETTERS], key, kind) + "." + ending
     if kind == "person":
-        return re.sub(r"[^\W\d_][\w'-]*", lambda m: name(m[0], key), text)
+        return re.sub(PART, lambda m: name(m[0], key), text)
     if re.fullmatch("[0-9a-f]{12,}", text):
         return in_format(text, [HEX], key, kind)
     if re.fullmatch("[0-9A-F]{12,}", text):
@@ -148,13 +205,13 @@ def replaced(text: str, key: bytes) -> tuple[str, dict[str, int]]:
         kinds[kind] += 1
         begin = found.start(kind) - found.start()
         if kind == "person":
-            people.update(re.findall(r"[^\W\d_][\w'-]*", found[kind]))
+            people.update(re.findall(PART, found[kind]))
             return found[0]
         return found[0][:begin] + surrogate(kind, found[kind], key) + found[0][begin + len(found[kind]) :]
 
     text = FOUND.sub(change, text)
     if people:
-        again = re.compile(rf"(?<!\w)(?:{'|'.join(map(re.escape, sorted(people, key=len, reverse=True)))})(?!\w)")
+        again = re.compile(rf"(?<!\w)(?:{'|'.join(map(re.escape, sorted(people, key=len, reverse=True)))})(?![\w{MARKS}])")
         text = again.sub(lambda m: surrogate("person", m[0], key), text)
     return text, dict(kinds)
 
