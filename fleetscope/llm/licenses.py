@@ -1,7 +1,7 @@
 """Licences of files: from notices in their own text, else from the nearest directory above.
 
-Every line is compared with the templates by the cosine of sparse TF-IDF vectors. A licence
-file speaks for its directory and all below, until a nearer one does.
+Whole texts, their blocks, paragraphs, sentences and lines are compared with notices, standard
+headers and licence texts by the cosine of sparse TF-IDF vectors. A licence file speaks for its directory and all below, until a nearer one does.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from importlib.resources import files as resources
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.llm.common import whole_text
 
-#: The least cosine at which a line counts as a notice.
+#: The least cosine at which a passage counts as a notice.
 LEAST = 0.7
 
 # Usual notices of public licences, by their SPDX identifiers.
@@ -33,6 +34,47 @@ TEMPLATES = {
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
 }
 
+TEMPLATES["AGPL-3.0"] = ["Licensed under the GNU Affero General Public License, version 3", "SPDX-License-Identifier: AGPL-3.0"]
+TEMPLATES["LGPL-2.1"] = ["Licensed under the GNU Lesser General Public License, version 2.1", "SPDX-License-Identifier: LGPL-2.1"]
+TEMPLATES["BSD-2-Clause"] = ["Licensed under the BSD 2-Clause License", "SPDX-License-Identifier: BSD-2-Clause"]
+
+# Standard file headers: the paragraph that names the licence, and what follows it.
+TEMPLATES["MPL-2.0"].append(
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+    "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."
+)
+APACHE_HEADER = (
+    'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with '
+    "the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+    'Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" '
+    "BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language "
+    "governing permissions and limitations under the License.",
+)
+TEMPLATES["Apache-2.0"] += [APACHE_HEADER[0], " ".join(APACHE_HEADER)]
+GNU_HEADER = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0} as published by "
+    "the Free Software Foundation, either version {1} of the License, or (at your option) any later version.",
+    "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of "
+    "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0} for more details. You should have received a copy of "
+    "the GNU {0} along with this program. If not, see <https://www.gnu.org/licenses/>.",
+)
+GNU_LICENCES = {
+    "GPL-2.0": ("General Public License", "2"),
+    "GPL-3.0": ("General Public License", "3"),
+    "LGPL-2.1": ("Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("Lesser General Public License", "3"),
+    "AGPL-3.0": ("Affero General Public License", "3"),
+}
+for spdx, names in GNU_LICENCES.items():
+    TEMPLATES[spdx] += [GNU_HEADER[0].format(*names), " ".join(GNU_HEADER).format(*names)]
+
+# Whole licence texts, in files named by their identifiers.
+for file in sorted(resources("fleetscope.llm").joinpath("licence_texts").iterdir(), key=lambda entry: entry.name):
+    TEMPLATES[file.name.removesuffix(".txt")].append(file.read_text(encoding="utf-8"))
+
+#: A passage without any of these is no notice.
+HINTS = ("icen", "ICEN", " CC ", "edistribut", "EDISTRIBUT")
+
 LICENCE_FILE = r"(?i)^(licen[sc]e|copying|notice)([.-].*)?$"
 
 WORD = re.compile(r"\w+(?:\.\d+)*")
@@ -42,6 +84,25 @@ def terms(line: str) -> Counter[str]:
     return Counter(WORD.findall(line.lower()))
 
 
+def passages(text: str) -> set[str]:
+    """What may be a notice in ``text``: all of it, its blocks between blank lines, their paragraphs, and sentences and lines.
+
+    Line breaks within a passage don't matter, and neither do comment signs, as they are no words.
+    """
+
+    def hinted(parts: list[str]) -> list[str]:
+        return [part for part in parts if any(hint in part for hint in HINTS)]
+
+    found = set(hinted([text]))
+    for block in hinted(re.split(r"\n\s*\n", text)) if found else []:
+        found.add(block)
+        for paragraph in hinted(re.split(r"\n[^\w\n]*(?=\n)", block)):
+            found.add(paragraph)
+            found.update(hinted(re.split(r"(?<=[^\W\d]\.)\s", paragraph)))
+            found.update(hinted(re.split(r"\n|(?<=[^\W\d]\.) ", paragraph)))
+    return found
+
+
 VOCABULARY = frozenset(term for notices in TEMPLATES.values() for notice in notices for term in terms(notice))
 
 
@@ -55,20 +116,20 @@ class Notices:
 
     def _unit(self, counts: Counter[str]) -> dict[str, float]:
         """Terms outside the templates count as the rarest: they only make a line less like any of them."""
-        vector = {term: n * self.rarity.get(term, self.rarest) for term, n in counts.items()}
+        vector = {term: (1 + math.log(n)) * self.rarity.get(term, self.rarest) for term, n in counts.items()}
         length = math.sqrt(sum(x * x for x in vector.values()))
         return {term: x / length for term, x in vector.items()}
 
     def best(self, text: str) -> tuple[str | None, float]:
-        """The licence whose template is closest to any line or sentence of ``text``, if close enough."""
+        """The licence whose template is closest to any passage of ``text``, if close enough."""
         found = (None, 0.0)
-        for line in re.split(r"\n|(?<=[^\W\d]\.) ", text):
-            if "icen" in line or "ICEN" in line or " CC " in line:
-                vector = self._unit(terms(line))
-                for licence, template in self.templates:
-                    cosine = sum(x * vector.get(term, 0.0) for term, x in template.items())
-                    if cosine > max(found[1], LEAST):
-                        found = (licence, cosine)
+        for passage in sorted(passages(text)):
+            vector = self._unit(terms(passage))
+            for licence, template in self.templates:
+                less, more = sorted((vector, template), key=len)
+                cosine = sum(x * more.get(term, 0.0) for term, x in less.items())
+                if cosine > max(found[1], LEAST):
+                    found = (licence, cosine)
         return found
 
 
@@ -86,7 +147,7 @@ def _holding(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def licensed_files(files: DataFrame) -> DataFrame:
     """Find the licence of each of ``files (path, text)``.
 
-    Returns ``path``, ``own_licence`` with its ``cosine`` (null where no line is a notice),
+    Returns ``path``, ``own_licence`` with its ``cosine`` (null where no passage is a notice),
     ``licence`` and ``licence_from``: the file itself, or the directory it inherits from. If a
     directory has several licence files, the closest notice counts, then the first path. Null
     texts are empty; a null path inherits nothing; rows that repeat are returned each time.
