@@ -75,6 +75,9 @@ for file in sorted(resources("fleetscope.llm").joinpath("licence_texts").iterdir
 #: A passage without any of these is no notice.
 HINTS = ("icen", "ICEN", " CC ", "edistribut", "EDISTRIBUT")
 
+#: The licence of a directory whose licence files match no template.
+UNKNOWN = "unknown"
+
 LICENCE_FILE = r"(?i)^(licen[sc]e|copying|notice)([.-].*)?$"
 
 WORD = re.compile(r"\w+(?:\.\d+)*")
@@ -149,7 +152,8 @@ def licensed_files(files: DataFrame) -> DataFrame:
 
     Returns ``path``, ``own_licence`` with its ``cosine`` (null where no passage is a notice),
     ``licence`` and ``licence_from``: the file itself, or the directory it inherits from. If a
-    directory has several licence files, the closest notice counts, then the first path. Null
+    directory has several licence files, the closest notice counts, then the first path; if none
+    of them has a notice, the licence is ``UNKNOWN``. Null
     texts are empty; a null path inherits nothing; rows that repeat are returned each time.
     Other columns are not read.
     """
@@ -165,9 +169,10 @@ def licensed_files(files: DataFrame) -> DataFrame:
     own = rows.select("path", closest("text").alias("own")).select("path", F.col("own.licence").alias("own_licence"), "own.cosine")
     folder = F.regexp_replace(F.regexp_extract("path", r"^(.*)/[^/]*$", 1), "/+$", "")
     own = own.withColumn("folder", folder)
-    speaks = F.regexp_extract("path", r"([^/]*)$", 1).rlike(LICENCE_FILE) & F.col("own_licence").isNotNull()
-    order = F.struct(-F.col("cosine"), "path")
-    spoken = own.where(speaks).groupBy(F.col("folder").alias("above")).agg(F.min_by("own_licence", order).alias("inherited"))
+    speaks = F.regexp_extract("path", r"([^/]*)$", 1).rlike(LICENCE_FILE)
+    order = F.struct(F.when(F.col("own_licence").isNotNull(), -F.col("cosine")).otherwise(0.0), "path")
+    said = F.coalesce("own_licence", F.lit(UNKNOWN))
+    spoken = own.where(speaks).groupBy(F.col("folder").alias("above")).agg(F.min_by(said, order).alias("inherited"))
 
     parts = F.split("folder", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, F.lit(1), n), "/"))
