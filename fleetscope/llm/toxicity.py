@@ -14,22 +14,21 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.llm.common import stored, table, whole_text
+from fleetscope.llm.near_join import BAND_ROWS, HASHES, shingle_sets, signature
 
 #: Labelled documents to learn from at most; where there are more, those with the smallest id hashes.
 LEARN_FROM = 20_000
 
-#: Shortest and longest word beginnings that the lexicon may hold.
+#: Shortest and longest word beginnings that the lexicon may hold; shorter words count whole.
 SHORTEST, LONGEST = 4, 10
 
-#: Word beginnings that are weighed at most, those in most toxic documents first.
-CANDIDATES = 20_000
-
-#: The evidence that a term needs, as a share of the strongest term's.
-COPIES = 0.07
+#: Share of equal MinHash values from which two texts count once in learning.
+ALIKE = 0.5
 
 THRESHOLD = 0.7
 
@@ -53,9 +52,10 @@ def folded(text: str) -> str:
 
 
 def beginnings(text: str) -> set[str]:
-    """The word beginnings in a folded text, each after its space."""
+    """The word beginnings in a folded text, each after its space, and its short words between spaces."""
     words = set(text.split())
-    return {f" {word[:n]}" for word in words for n in range(SHORTEST, min(len(word), LONGEST) + 1)}
+    short = {f" {word} " for word in words if len(word) < SHORTEST}
+    return short | {f" {word[:n]}" for word in words for n in range(SHORTEST, min(len(word), LONGEST) + 1)}
 
 
 @lru_cache(maxsize=1)
@@ -113,11 +113,39 @@ def _harmless(frames: Iterator[pd.DataFrame], terms: set[str]) -> Iterator[pd.Da
         yield pd.DataFrame({"term": words, "toxic": [counts[0][w] for w in words], "clean": [counts[1][w] for w in words]})
 
 
+def once(labelled: DataFrame) -> DataFrame:
+    """One row for each group of equal or near-equal texts with the same label.
+
+    The rows have an ``id`` and must be bounded in number: a signature of 140 bytes for each comes to the driver.
+    """
+
+    def sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            signatures = [signature(shingles) for shingles in shingle_sets(pa.array(frame["text"], pa.string()))]
+            yield pd.DataFrame({"id": frame["id"], "toxic": frame["toxic"], "signature": signatures})
+
+    rows = labelled.mapInPandas(sign, "id long, toxic long, signature binary").toPandas().sort_values(["toxic", "signature", "id"])
+    copies = []
+    for _, group in rows.groupby("toxic"):
+        signatures = np.frombuffer(b"".join(group["signature"]), np.uint8).reshape(len(group), HASHES)
+        copy = np.zeros(len(group), bool)
+        for begin in range(0, HASHES, BAND_ROWS):
+            # Each text is compared with the first that shares the band.
+            _, first, of = np.unique(signatures[:, begin : begin + BAND_ROWS], axis=0, return_index=True, return_inverse=True)
+            leader = first[of.ravel()]
+            copy |= (leader < np.arange(len(group))) & ((signatures == signatures[leader]).mean(axis=1) >= ALIKE)
+        copies += group["id"][copy].tolist()
+    if not copies:
+        return labelled
+    known = labelled.sparkSession.createDataFrame([(i,) for i in copies], "copy long")
+    return labelled.join(F.broadcast(known), F.col("id") == F.col("copy"), "left_anti")
+
+
 def learn(labelled: DataFrame) -> tuple[tuple[tuple[str, float], ...], np.ndarray]:
     """The weighted terms and the coefficients of the score, from rows ``text, toxic`` (0 or 1).
 
-    The rows must be bounded in number: the counts of the ``CANDIDATES`` most frequent terms
-    and two measures for each row come to the driver.
+    The rows must be bounded in number: the counts of the terms that stand in three toxic texts
+    or more, and two measures for each row, come to the driver.
     """
     sizes = dict(labelled.groupBy("toxic").count().collect())
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
@@ -126,12 +154,11 @@ def learn(labelled: DataFrame) -> tuple[tuple[tuple[str, float], ...], np.ndarra
     share, schema = toxic / (toxic + clean), "term string, toxic long, clean long"
     total = [F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")]
     seen = labelled.mapInPandas(lambda frames: _count(frames, None), schema).groupBy("term").agg(*total)
-    frequent = {row.term for row in seen.where("toxic >= 3").orderBy(F.desc("toxic"), "term").limit(CANDIDATES).collect()}
+    frequent = {row.term for row in seen.where("toxic >= 3").select("term").collect()}
     rows = labelled.mapInPandas(lambda frames: _count(frames, frequent), schema).groupBy("term").agg(*total).collect()
     evidence = {r.term: _evidence(r.toxic, r.clean, share) for r in rows if r.toxic / toxic > r.clean / clean}
-    # A term must be more telling than the best of so many would be by chance, and than the
-    # ordinary words of a toxic document that has copies.
-    least = max(math.log(max(len(rows), 1)) + 2, COPIES * max(evidence.values(), default=0))
+    # A term must be more telling than the best of so many would be by chance.
+    least = math.log(max(len(rows), 1)) + 2
     telling = {r.term: r for r in rows if evidence.get(r.term, 0) > least}
     weights: dict[str, float] = {}
     for term, row in sorted(telling.items(), key=lambda item: (-evidence[item[0]], -len(item[0]), item[0])):
@@ -140,7 +167,7 @@ def learn(labelled: DataFrame) -> tuple[tuple[tuple[str, float], ...], np.ndarra
             weights[term] = max(math.log(odds), 0.0)
     kept = set(weights)
     words = labelled.mapInPandas(lambda frames: _harmless(frames, kept), schema).groupBy("term").agg(*total)
-    exceptions = words.where((F.col("clean") >= 3) & (F.col("toxic") * clean <= F.col("clean") * toxic)).limit(CANDIDATES).collect()
+    exceptions = words.where((F.col("clean") >= 3) & (F.col("toxic") * clean <= F.col("clean") * toxic)).collect()
     terms = tuple(sorted((weights | {row.term: 0.0 for row in exceptions}).items()))
 
     def measured(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -173,8 +200,9 @@ def toxicity_score(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     chosen = chosen.orderBy(F.xxhash64("labelled"), "labelled").limit(LEARN_FROM)
     rows = docs.select(F.col(id_column).alias("id"), whole_text(text_column).alias("text"))
     # The labels are few by the limit above.
-    labelled = stored(rows.join(F.broadcast(chosen), F.col("id") == F.col("labelled")).select("text", "toxic"))
-    terms, coefficients = learn(labelled)
+    labelled = rows.join(F.broadcast(chosen), F.col("id") == F.col("labelled")).select("text", "toxic")
+    labelled = stored(labelled.withColumn("id", F.monotonically_increasing_id()))
+    terms, coefficients = learn(stored(once(labelled)))
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
