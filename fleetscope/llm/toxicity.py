@@ -1,8 +1,8 @@
 """Toxicity by a weighted lexicon, learned from labelled documents.
 
 Texts are folded first, so that look-alike letters and digits in place of letters don't hide
-a word. An Aho-Corasick automaton finds the lexicon's word beginnings; words known to be
-harmless are exceptions. The weights found, against the length of the text, give the score.
+a word. An Aho-Corasick automaton finds the lexicon's word beginnings; words and phrases known
+to be harmless are exceptions. The weights found, against the length of the text, give the score.
 """
 
 from __future__ import annotations
@@ -47,8 +47,8 @@ FOLD = str.maketrans(
 
 
 def folded(text: str) -> str:
-    """``text`` in lower case with look-alikes replaced, every word after a space."""
-    return " " + text.lower().translate(FOLD) + " "
+    """``text`` in lower case with look-alikes replaced, every word after one space."""
+    return f" {' '.join(text.lower().translate(FOLD).split())} "
 
 
 def beginnings(text: str) -> set[str]:
@@ -72,13 +72,18 @@ def automaton(terms: tuple[tuple[str, float], ...]):
 def measures(text: str, terms: tuple[tuple[str, float], ...]) -> tuple[float, float]:
     """The weight of the lexicon's words in ``text``: for each 100 characters, and in all (both damped).
 
-    Of terms that begin at the same word, the longest counts; exceptions weigh nothing.
+    Exceptions weigh nothing, and neither do terms within them.
     """
     if not terms:
         return 0.0, 0.0
     form = folded(text)
-    at = {end - length: weight for end, (length, weight) in automaton(terms).iter(form)}
-    total = sum(at.values())
+    found, harmless = {}, set()
+    for end, (length, weight) in automaton(terms).iter(form):
+        if weight:
+            found[end - length + 1] = weight
+        else:
+            harmless.update(range(end - length + 1, end))
+    total = sum(weight for begin, weight in found.items() if begin not in harmless)
     return math.log1p(100 * total / len(form)), math.log1p(total)
 
 
@@ -102,12 +107,16 @@ def _count(frames: Iterator[pd.DataFrame], only: set[str] | None) -> Iterator[pd
 
 
 def _harmless(frames: Iterator[pd.DataFrame], terms: set[str]) -> Iterator[pd.DataFrame]:
-    """Whole words that begin like a term, with the toxic and clean documents they stand in."""
+    """Whole words that begin like a term, and the phrases of two and three words around them, with the toxic and clean documents they stand in."""
     counts = Counter(), Counter()
     for frame in frames:
         for text, toxic in zip(frame["text"], frame["toxic"], strict=True):
-            words = {f" {word} " for word in set(folded(text).split())}
-            counts[not toxic].update(w for w in words if any(w[: n + 1] in terms for n in range(SHORTEST, LONGEST + 1)))
+            words, found = folded(text).split(), set()
+            like = {word for word in set(words) if not terms.isdisjoint(beginnings(word))}
+            for i in (i for i, word in enumerate(words) if word in like) if like else ():
+                spans = ((b, b + n) for n in (1, 2, 3) for b in range(max(i - n + 1, 0), min(i, len(words) - n) + 1))
+                found.update(f" {' '.join(words[b:e])} " for b, e in spans)
+            counts[not toxic].update(found)
     words = list(counts[1])
     if words:
         yield pd.DataFrame({"term": words, "toxic": [counts[0][w] for w in words], "clean": [counts[1][w] for w in words]})
