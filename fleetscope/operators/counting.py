@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetscope.operators.storage import stored
+
 
 def count_by(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
     """Rows per key, repeats included; rows with a NULL key part are not counted.
@@ -21,36 +23,33 @@ def count_by(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFra
     return df.where(cond).groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def count_changelog(
-    df: DataFrame, key: str, order: Sequence[str], bucket: Column, name: str = "count"
-) -> DataFrame:
-    """The running total of each key after every row, in ``order`` (batch replay).
-
-    Totals, not deltas: a key's rows are numbered 1, 2, 3 ... in ``order``,
-    which must be unique per row. ``bucket`` must never decrease along
-    ``order`` (for example the minute of the row's timestamp). Each row's
-    total is its rank inside its (key, bucket) plus the row counts of the
-    key's earlier buckets, which a small aggregate provides. So a key that
-    holds most rows is spread over its buckets instead of one task, and
-    every step is deterministic, so a retried task computes the same totals.
+def in_ranges(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows sorted by ``order`` and stored, with their ``_range`` and their place ``_at`` in it."""
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    return stored(ordered.withColumns({"_range": F.spark_partition_id(), "_at": F.monotonically_increasing_id()}))
+
+
+def numbered(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "n") -> DataFrame:
+    """Number the rows of each key 1, 2, 3 ... in ``order``, and add ``<name>_last``, the key's number of rows.
+
+    A range sort by key and order deals the rows evenly, however many belong to one key or
+    fall into one moment. Each range counts its own rows of a key, and a prefix sum over
+    these few counts says how many came in earlier ranges. The sorted rows are stored first,
+    so that every step sees the same ranges. Keys must not be NULL; rows that are equal in
+    ``order`` are numbered one after the other in any order.
     """
-    order_cols = [F.col(c) for c in order]
-    rows = df.where(F.col(key).isNotNull()).withColumn("_bucket", bucket)
-    sizes = rows.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    bases = sizes.select(key, "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_base"))
-    in_bucket = Window.partitionBy(key, "_bucket").orderBy(*order_cols)
-    ranked = rows.withColumn("_local", F.row_number().over(in_bucket))
-    return (
-        ranked.join(bases, [key, "_bucket"], "inner")
-        .withColumn(name, (F.col("_base") + F.col("_local")).cast("bigint"))
-        .drop("_bucket", "_local", "_base")
-    )
+    ordered = in_ranges(df, [*keys, *order])
+    sizes = ordered.groupBy(*keys, "_range").agg(F.count(F.lit(1)).alias("_rows"), F.min("_at").alias("_first"))
+    whole = Window.partitionBy(*keys)
+    earlier = F.coalesce(F.sum("_rows").over(whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = sizes.select(*keys, "_range", (earlier - F.col("_first") + 1).alias("_shift"), F.sum("_rows").over(whole).alias(f"{name}_last"))
+    found = ordered.join(starts, [*keys, "_range"]).withColumn(name, F.col("_at") + F.col("_shift"))
+    return found.drop("_range", "_at", "_shift")
 
 
-def minute_of(ts: str) -> Column:
-    """Whole minutes since the epoch: a bucket that never decreases with time."""
-    return F.floor(F.unix_micros(F.col(ts)) / F.lit(60_000_000))
+def count_changelog(df: DataFrame, key: str, order: Sequence[str], name: str = "count") -> DataFrame:
+    """The running total of each key after every row, in ``order`` (batch replay); NULL keys are not counted."""
+    return numbered(df.where(F.col(key).isNotNull()), [key], order, name).drop(f"{name}_last")
 
 
 def top_k(df: DataFrame, key: str, count: str, k: int) -> DataFrame:
@@ -78,30 +77,24 @@ def approx_distinct_by(
     return df.groupBy(key).agg(F.round(est).cast("bigint").alias(name))
 
 
-def previous_in_order(
-    df: DataFrame, key: str, order: Sequence[str], bucket: Column, value: str, name: str
-) -> DataFrame:
+#: Consecutive rows of a key that one window looks at together.
+LOT = 1 << 16
+
+
+def previous_in_order(df: DataFrame, key: str, order: Sequence[str], value: str, name: str, lot: int = LOT) -> DataFrame:
     """Add ``name``: the ``value`` of the previous row of the same key in ``order`` (NULL for the first).
 
-    The same result as ``lag(value)`` over a window on ``key``, without
-    putting all rows of a key in one task. Rows are ranked inside
-    (key, bucket) groups, where ``bucket`` never decreases along ``order``.
-    The first row of a group takes the last value of the key's previous
-    non-empty group, found in a small per-group aggregate.
+    The same result as ``lag(value)`` over a window on ``key``, without putting all rows of a
+    key in one task: a window holds ``lot`` consecutive rows, and its first row takes the last
+    value of the lot before, which comes from a small aggregate.
     """
-    order_cols = [F.col(c) for c in order]
-    rows = df.withColumn("_bucket", bucket)
-    in_bucket = Window.partitionBy(key, "_bucket").orderBy(*order_cols)
-    ranked = rows.withColumn("_prev", F.lag(value).over(in_bucket)).withColumn(
-        "_rank", F.row_number().over(in_bucket)
-    )
-    last = rows.groupBy(key, "_bucket").agg(
-        F.max_by(F.col(value), F.struct(*order_cols)).alias("_last")
-    )
-    before = Window.partitionBy(key).orderBy("_bucket")
-    carried = last.select(key, "_bucket", F.lag("_last").over(before).alias("_carried"))
+    rows = numbered(df, [key], order, "_n").withColumn("_lot", F.floor((F.col("_n") - 1) / lot))
+    inside = F.lag(value).over(Window.partitionBy(key, "_lot").orderBy("_n"))
+    ends = rows.where((F.col("_n") % lot == 0) & (F.col("_n") < F.col("_n_last")))
+    carried = ends.select(key, (F.col("_lot") + 1).alias("_lot"), F.col(value).alias("_carried"))
     return (
-        ranked.join(carried, [key, "_bucket"], "inner")
-        .withColumn(name, F.when(F.col("_rank") == 1, F.col("_carried")).otherwise(F.col("_prev")))
-        .drop("_bucket", "_prev", "_rank", "_carried")
+        rows.withColumn("_before", inside)
+        .join(carried, [key, "_lot"], "left")
+        .withColumn(name, F.when(F.col("_n") % lot == F.lit(1 % lot), F.col("_carried")).otherwise(F.col("_before")))
+        .drop("_n", "_n_last", "_lot", "_before", "_carried")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetscope.functions import json as J
-from fleetscope.operators.counting import count_changelog, minute_of
+from fleetscope.operators.counting import count_changelog
 from fleetscope.operators.latest import RECORD_ORDER
 from fleetscope.plans.common import CONTAINER_SNAPSHOTS, e_text, entities, read_dump
 from fleetscope.schemas import RECORD_ID
@@ -26,7 +26,7 @@ def numbered_snapshots(records: DataFrame) -> DataFrame:
     """
     valid = records.where(F.col("key").isNotNull() & J.parse_array("value").isNotNull())
     valid = dedupe(valid.select(*RECORD_ID, "timestamp", "key"))
-    numbered = count_changelog(valid, "key", RECORD_ORDER, minute_of("timestamp"), "n")
+    numbered = count_changelog(valid, "key", RECORD_ORDER, "n")
     record = F.struct(*RECORD_ID, "timestamp")
     own = F.struct(F.col("n"), record.alias("record"), F.lit(None).cast("timestamp").alias("until"))
     before = F.struct((F.col("n") - 1).alias("n"), F.lit(None).alias("record"), F.col("timestamp").alias("until"))

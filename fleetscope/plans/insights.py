@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.functions import json as J
-from fleetscope.operators.counting import minute_of, previous_in_order
+from fleetscope.operators.counting import previous_in_order
 from fleetscope.operators.latest import RECORD_ORDER, latest_valid_snapshots, restrict_to_latest
 from fleetscope.operators.snapshots import (
     ENTITY,
@@ -167,7 +167,7 @@ def container_state_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     order = ["timestamp", "partition", "offset", "pos"]
     # The previous observation as a struct: NULL when there is none, so a
     # first observation is told apart from one whose predecessor had no state.
-    paired = previous_in_order(obs, "container", order, minute_of("timestamp"), "observed", "prev")
+    paired = previous_in_order(obs, "container", order, "observed", "prev")
     has_prev = F.col("prev").isNotNull()
     prev_state = F.col("prev.state")
     return paired.groupBy("macaddress", "id").agg(

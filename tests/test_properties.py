@@ -115,11 +115,11 @@ def test_previous_in_order_equals_lag(spark):
     rnd = random.Random(7)
     rows = []
     for i in range(3000):
-        # Key "hot" holds most rows; values include NULLs; times span many buckets.
+        # Key "hot" holds most rows; values include NULLs; keys span many lots.
         key = "hot" if rnd.random() < 0.7 else f"k{rnd.randrange(20)}"
         rows.append((key, rnd.randrange(0, 50_000), i, rnd.choice(["a", "b", None])))
     df = spark.createDataFrame(rows, "k string, t long, seq int, v string")
-    got = previous_in_order(df, "k", ["t", "seq"], F.floor(F.col("t") / 997), "v", "prev")
+    got = previous_in_order(df, "k", ["t", "seq"], "v", "prev", lot=97)
     want = df.withColumn("prev", F.lag("v").over(Window.partitionBy("k").orderBy("t", "seq")))
     cols = ["k", "t", "seq", "v", "prev"]
     assert sorted(map(tuple, got.select(*cols).collect()), key=str) == sorted(
