@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetscope.operators.storage import checkpoint_folder, stored
+
+__all__ = ["checkpoint_folder", "join_groups", "range_of", "sorted_groups", "stored", "table", "whole_text"]
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -19,21 +22,28 @@ def whole_text(column: str | Column) -> Column:
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit(""))
 
 
-def checkpoint_folder(spark: SparkSession) -> str:
-    """The folder that the session names in ``spark.checkpoint.dir``, which all executors share.
+#: Shares of all rows above which a group is crowded. Fewer groups than this can be.
+CROWDED = 10_000
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """Left join of stored ``rows`` to stored ``groups``, one per ``key``, of which ``size`` says how many rows it has.
 
-    Only a session without one (a local run) gets a temporary folder.
+    A group that holds more than one in ``CROWDED`` of the rows would overload the task of its
+    key. There are fewer than ``CROWDED`` of them, so they are broadcast; the rest are joined by
+    a shuffle, in which no key is large.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(context.getConf().get("spark.checkpoint.dir") or tempfile.mkdtemp(prefix="checkpoints-"))
-    return context.getCheckpointDir()
+    total = rows.count()
+    is_crowded = F.col(size) * CROWDED > total
+    crowded = F.broadcast(groups.where(is_crowded))
+    others = rows.join(crowded.select(key), key, "left_anti").join(groups.where(~is_crowded), key, "left")
+    return rows.join(crowded, key).unionByName(others)
 
 
-def stored(frame: DataFrame) -> DataFrame:
-    """Write the rows to the checkpoint folder, so that later steps neither recompute nor lose them."""
-    checkpoint_folder(frame.sparkSession)
-    return frame.checkpoint()
+def range_of(value: Column, starts: list) -> Column:
+    """Which of the ranges that begin at the ascending ``starts`` holds ``value``; what is null or smaller goes to the first."""
+    firsts, steps = F.lit(starts), F.lit([1 << i for i in reversed(range(len(starts).bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(firsts, at + step) <= value, at + step).otherwise(at))
 
 
 def sorted_groups(frames: Iterable[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
