@@ -104,6 +104,7 @@ JOBS: dict[str, Job] = {
 def _stream_starters() -> dict:
     """Streaming jobs by name; each takes (records, output, checkpoint, options)."""
     from fleetscope.streaming import jobs as s
+    from fleetscope.streaming import publishing as p
 
     return {
         "container_details": lambda r, o, c, kw: s.start_container_details(r, f"{o}/records", f"{o}/rejects", c, **kw),
@@ -116,6 +117,12 @@ def _stream_starters() -> dict:
         "image_id_counts": lambda r, o, c, kw: s.start_snapshot_image_counts(r, "image_id", o, c, **kw),
         "container_table": lambda r, o, c, kw: s.start_container_table(r, o, c, **kw),
         "network_table": lambda r, o, c, kw: s.start_network_table(r, o, c, **kw),
+        "publish_containers": lambda r, o, c, kw: p.publish_containers(r, o, c, **kw),
+        "publish_networks": lambda r, o, c, kw: p.publish_networks(r, o, c, **kw),
+        "publish_volumes": lambda r, o, c, kw: p.publish_volumes(r, o, c, **kw),
+        "publish_mounts": lambda r, o, c, kw: p.publish_mounts(r, o, c, **kw),
+        "publish_images": lambda r, o, c, kw: p.publish_images(r, o, c, **kw),
+        "publish_image_ids": lambda r, o, c, kw: p.publish_image_ids(r, o, c, **kw),
         "mount_table": lambda r, o, c, kw: s.start_mount_table(r, o, c, rejects_dir=f"{o.rstrip('/')}-rejects", **kw),
     }
 
@@ -131,6 +138,12 @@ STREAMS = [
     "mount_table",
     "network_details",
     "network_table",
+    "publish_containers",
+    "publish_image_ids",
+    "publish_images",
+    "publish_mounts",
+    "publish_networks",
+    "publish_volumes",
     "volume_details",
 ]
 
@@ -146,14 +159,17 @@ def run_stream(
     """Start streaming job ``name`` over topic record files landing in ``landing``.
 
     With ``once`` it processes what has landed and stops; otherwise it runs a
-    micro-batch every 30 seconds. Returns the ``StreamingQuery``.
+    micro-batch every 30 seconds. ``publish_mounts`` reads the folder that
+    ``publish_containers`` writes. Returns the ``StreamingQuery``.
     """
     from fleetscope.sources.topics import read_topic_stream
+    from fleetscope.streaming.publishing import subscribe
 
+    read = subscribe if name == "publish_mounts" else read_topic_stream
     options = {
         "trigger": {"availableNow": True} if once else {"processingTime": "30 seconds"},
     }
-    return _stream_starters()[name](read_topic_stream(spark, landing), output, checkpoint, options)
+    return _stream_starters()[name](read(spark, landing), output, checkpoint, options)
 
 
 def run(spark: SparkSession, name: str, source_dir: str, output: str, fmt: str = "parquet") -> None:
@@ -185,8 +201,9 @@ def main(argv: list[str] | None = None) -> None:
     p_p.add_argument("--source", required=True)
     p_p.add_argument("--target", required=True)
     p_p.add_argument("--topic")
-    p_c = sub.add_parser("compact", help="fold each inventory table into its newest batch")
+    p_c = sub.add_parser("compact", help="write each inventory table's content as a new table of one batch")
     p_c.add_argument("--tables", required=True)
+    p_c.add_argument("--target", required=True, help="folder for the new tables")
     p_e = sub.add_parser("explain", help="print a batch job's physical plan")
     p_e.add_argument("job", choices=sorted(JOBS))
     p_e.add_argument("--source", required=True)
@@ -220,7 +237,7 @@ def main(argv: list[str] | None = None) -> None:
         publish.publish(spark, args.records, args.source, args.target, args.topic)
     elif args.command == "compact":
         for spec in tables.TABLES:
-            tables.compact_table(spark, spec, f"{args.tables.rstrip('/')}/{spec.name}")
+            tables.compact_table(spark, spec, f"{args.tables.rstrip('/')}/{spec.name}", f"{args.target.rstrip('/')}/{spec.name}")
     else:
         tables.maintain_tables(spark, args.source, args.tables, args.batch_id)
 

@@ -8,11 +8,13 @@ shuffle instead of landing whole in one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetscope.functions import json as J
+
 # Arrival order of topic records: producer time, then position in the topic.
 RECORD_ORDER = ["timestamp", "partition", "offset"]
 
@@ -33,28 +35,29 @@ def latest_by(
     return df.groupBy(*keys).agg(picked).select(*keys, "_latest.*")
 
 
-def latest_valid_snapshots(status: DataFrame) -> DataFrame:
-    """Per non-NULL key, the id and time of its last valid snapshot.
+def latest_snapshots(records: DataFrame, project: Callable[[Column], Column]) -> DataFrame:
+    """The last valid snapshot of every non-NULL key: ``key``, ``timestamp`` and ``listed``.
 
-    ``status`` comes from ``snapshot_status``; valid means the value is a JSON
-    array, empty arrays included. Only the small id columns are shuffled.
-    """
-    valid = status.where(F.col("is_array") & F.col("key").isNotNull())
-    return latest_by(
-        valid,
-        ["key"],
-        RECORD_ORDER,
-        ["topic", "partition", "offset", "timestamp", "objects"],
-    )
-
-
-def restrict_to_latest(rows: DataFrame, latest: DataFrame) -> DataFrame:
-    """Rows of ``rows`` that belong to the records named in ``latest``.
-
-    Joined on the record id (topic, partition, offset), which is spread
-    evenly, so a busy host does not skew the join. The id table holds one row
-    per host; adaptive execution broadcasts it when its measured size is
-    under the broadcast threshold and shuffles both sides otherwise.
+    Valid means that the value is a JSON array, empty arrays included. ``listed`` holds, for each
+    of its JSON-object elements in order, what ``project`` makes of it, with its position as
+    ``pos``. Each value is parsed once and reduced to these fields; they travel through the
+    aggregate, so neither a second parse nor a join is needed, and raw JSON is never shuffled.
     """
-    ids = latest.select("topic", "partition", "offset", F.col("timestamp").alias("_snap_ts"))
-    return rows.join(ids, ["topic", "partition", "offset"], "inner")
+    parsed = records.select(*RECORD_ORDER, "key", J.parse_array("value").alias("elements"))
+
+    def field(element: Column, pos: Column) -> Column:
+        return F.when(J.is_object(element), F.struct(pos.alias("pos"), project(element).alias("entity")))
+
+    listed = parsed.select(*RECORD_ORDER, "key", F.transform("elements", field).alias("listed"))
+    snapshot = F.struct("timestamp", "listed")
+    # Values that are no snapshots have no place in the order, and thus are never the latest.
+    order = F.when(F.col("listed").isNotNull(), F.struct(*RECORD_ORDER))
+    latest = listed.groupBy("key").agg(F.max_by(snapshot, order).alias("latest"))
+    return latest.where("key IS NOT NULL AND latest IS NOT NULL").select("key", "latest.*")
+
+
+def latest_listed(records: DataFrame, project: Callable[[Column], Column]) -> DataFrame:
+    """The entities of each key's last valid snapshot, one row each: ``macaddress``, ``observed_at``, ``pos`` and the projected fields."""
+    latest = latest_snapshots(records, project)
+    rows = latest.select(F.col("key").alias("macaddress"), F.col("timestamp").alias("observed_at"), F.explode("listed").alias("one"))
+    return rows.where("one IS NOT NULL").select("macaddress", "observed_at", "one.pos", "one.entity.*")

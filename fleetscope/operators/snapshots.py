@@ -52,7 +52,8 @@ def snapshot_status(records: DataFrame) -> DataFrame:
 def parse_records(records: DataFrame) -> DataFrame:
     """Detail records whose value is one JSON object: envelope plus ``entity``."""
     keep = [c for c in records.columns if c != "value"]
-    return records.select(*keep, J.parse_value("value").alias(ENTITY)).where(J.is_object(ENTITY))
+    # Behind a generator, the filter can't be moved to the text, where it would parse every value again.
+    return records.select(*keep, F.explode_outer(F.array(J.parse_value("value"))).alias(ENTITY)).where(J.is_object(ENTITY))
 
 
 def stamp_host(entity_json: Column, host: Column) -> Column:

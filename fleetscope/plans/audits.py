@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetscope.functions import json as J
-from fleetscope.operators.latest import latest_valid_snapshots, restrict_to_latest
-from fleetscope.operators.snapshots import ENTITY, explode_object_field, explode_snapshot, snapshot_status
-from fleetscope.plans.common import ALL_DUMPS, CONTAINER_SNAPSHOTS, NETWORK_SNAPSHOTS, e_text, read_dump
+from fleetscope.operators.latest import latest_snapshots
+from fleetscope.plans.common import ALL_DUMPS, CONTAINER_SNAPSHOTS, NETWORK_SNAPSHOTS, read_dump
 from fleetscope.schemas import RECORD_ID
 
 #: Offsets that are put in order together. It bounds the rows of one group, whatever a partition holds.
@@ -60,27 +60,28 @@ def network_endpoint_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     Compares the latest valid snapshots of hosts that have both. A network that
     still lists a container which no longer knows it can't be removed.
     """
-    network_records = read_dump(spark, source_dir, NETWORK_SNAPSHOTS)
-    container_records = read_dump(spark, source_dir, CONTAINER_SNAPSHOTS)
-    host = F.col("key").alias("macaddress")
-
-    attached = explode_object_field(explode_snapshot(network_records), J.field(F.col(ENTITY), "containers"), "container_id", "endpoint")
-    attached = attached.select(*RECORD_ID, host, e_text("id").alias("network_id"), "container_id", F.lit("network").alias("side"))
-    settings = J.field(J.field(F.col(ENTITY), "networkSettings"), "networks")
-    joined = explode_object_field(explode_snapshot(container_records), settings, "name", "endpoint").where(J.is_object("endpoint"))
-    network_id = J.text_of("endpoint", "networkID").alias("network_id")
-    joined = joined.select(*RECORD_ID, host, network_id, e_text("id").alias("container_id"), F.lit("container").alias("side"))
-
-    latest = [latest_valid_snapshots(snapshot_status(records)) for records in (network_records, container_records)]
-    pairs = [restrict_to_latest(rows, ids).drop("_snap_ts", *RECORD_ID) for rows, ids in zip((attached, joined), latest, strict=True)]
-    both = latest[0].select(host).join(latest[1].select(host), "macaddress")
+
+    def attached(entity: Column) -> Column:
+        return F.struct(J.text_of(entity, "id").alias("network_id"), F.map_keys(J.as_object(J.field(entity, "containers"))).alias("others"))
+
+    def joined(entity: Column) -> Column:
+        networks = F.map_values(J.as_object(J.field(J.field(entity, "networkSettings"), "networks")))
+        ids = F.transform(F.filter(networks, J.is_object), lambda n: J.text_of(n, "networkID"))
+        return F.struct(J.text_of(entity, "id").alias("container_id"), ids.alias("others"))
+
+    def reported(dump: str, fields: Callable[[Column], Column], own: str, other: str, side: str) -> DataFrame:
+        """The (network, container) pairs of each host's latest snapshot; a host without any has one row of NULLs."""
+        hosts = latest_snapshots(read_dump(spark, source_dir, dump), fields)
+        seen = hosts.select(F.col("key").alias("macaddress"), F.explode_outer("listed.entity").alias("one"))
+        return seen.select("macaddress", F.col(f"one.{own}").alias(own), F.explode_outer("one.others").alias(other), F.lit(side).alias("side"))
+
+    pairs = reported(NETWORK_SNAPSHOTS, attached, "network_id", "container_id", "network").unionByName(
+        reported(CONTAINER_SNAPSHOTS, joined, "container_id", "network_id", "container")
+    )
+    sides = pairs.groupBy("macaddress", "network_id", "container_id").agg(F.min("side").alias("reported_by"), F.max("side").alias("other"))
+    both = sides.groupBy("macaddress").agg(F.min("reported_by").alias("one"), F.max("other").alias("two")).where("one != two")
     return (
-        pairs[0]
-        .unionByName(pairs[1])
-        .where("network_id IS NOT NULL AND container_id IS NOT NULL")
-        .groupBy("macaddress", "network_id", "container_id")
-        .agg(F.min("side").alias("reported_by"), F.max("side").alias("other"))
-        .where("reported_by = other")
+        sides.where("reported_by = other AND network_id IS NOT NULL AND container_id IS NOT NULL")
         .drop("other")
         .join(both, "macaddress", "left_semi")
     )

@@ -8,7 +8,7 @@ same code serves batch and streaming jobs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.functions import json as J
@@ -18,15 +18,13 @@ from fleetscope.operators.counting import approx_distinct_by, count_by
 from fleetscope.operators.latest import (
     RECORD_ORDER,
     latest_by,
-    latest_valid_snapshots,
-    restrict_to_latest,
+    latest_listed,
 )
 from fleetscope.operators.snapshots import (
     ENTITY,
     explode_children,
     explode_snapshot,
     explode_object_field,
-    snapshot_status,
     stamp_host,
 )
 from fleetscope.plans.common import (
@@ -323,49 +321,34 @@ def latest_containers_per_image(spark: SparkSession, source_dir: str) -> DataFra
 # ---------------------------------------------------------------- now: latest snapshot per host
 
 
-def _latest_snapshots(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
-    recs = read_dump(spark, source_dir, CONTAINER_SNAPSHOTS)
-    latest = latest_valid_snapshots(snapshot_status(recs))
-    return recs, latest
-
-
 def current_containers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The containers of each host's latest valid container snapshot.
+    """The containers of each host's latest valid container snapshot."""
 
-    Every snapshot is split and projected first; only then are the rows
-    joined to the latest record ids. If the id table is too large to
-    broadcast, the join shuffles these few columns, never the raw JSON.
-    """
-    recs, latest = _latest_snapshots(spark, source_dir)
-    rows = explode_snapshot(recs).select(
-        *ID,
-        F.col("key").alias("macaddress"),
-        "pos",
-        e_text("id").alias("id"),
-        e_text("image").alias("image"),
-        e_text("state").alias("state"),
-    )
-    current = restrict_to_latest(rows, latest).withColumnRenamed("_snap_ts", "observed_at")
-    return dedupe(current).drop(*ID)
+    def fields(entity: Column) -> Column:
+        return F.struct(
+            J.text_of(entity, "id").alias("id"), J.text_of(entity, "image").alias("image"), J.text_of(entity, "state").alias("state")
+        )
+
+    listed = latest_listed(read_dump(spark, source_dir, CONTAINER_SNAPSHOTS), fields)
+    return listed.select("macaddress", "pos", "id", "image", "state", "observed_at")
 
 
 def current_mounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The mounts of the containers in each host's latest valid snapshot."""
-    recs, latest = _latest_snapshots(spark, source_dir)
-    m = explode_children(explode_snapshot(recs), ENTITY, "mounts", "mount_pos", "mount")
-    mc = F.col("mount")
-    rows = m.select(
-        *ID,
-        F.col("key").alias("macaddress"),
-        "pos",
-        "mount_pos",
-        e_text("id").alias("container_id"),
-        J.string_of(mc, "source").alias("source"),
-        J.string_of(mc, "destination").alias("destination"),
-        J.string_of(mc, "name").alias("name"),
-        J.bool_of(mc, "rw").alias("rw"),
+
+    def mount(element: Column, pos: Column) -> Column:
+        texts = [J.string_of(element, name).alias(name) for name in ("source", "destination", "name")]
+        return F.when(J.is_object(element), F.struct(pos.alias("mount_pos"), *texts, J.bool_of(element, "rw").alias("rw")))
+
+    def fields(entity: Column) -> Column:
+        mounts = F.transform(J.as_array(J.field(entity, "mounts")), mount)
+        return F.struct(J.text_of(entity, "id").alias("container_id"), mounts.alias("mounts"))
+
+    listed = latest_listed(read_dump(spark, source_dir, CONTAINER_SNAPSHOTS), fields)
+    mounts = listed.select("macaddress", "pos", "container_id", F.explode("mounts").alias("mount")).where("mount IS NOT NULL")
+    return mounts.select(
+        "macaddress", "pos", "mount.mount_pos", "container_id", "mount.source", "mount.destination", "mount.name", "mount.rw"
     )
-    return dedupe(restrict_to_latest(rows, latest).drop("_snap_ts")).drop(*ID)
 
 
 def removed_containers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -373,34 +356,25 @@ def removed_containers(spark: SparkSession, source_dir: str) -> DataFrame:
 
     A container is in its host's latest valid snapshot exactly when the
     newest record holding it is that snapshot, because the latest snapshot
-    is the newest valid record of the host. So one aggregate per
-    (host, container id) and one join on the host (whose small side adaptive
-    execution broadcasts, and whose skew it splits) answer it; no
-    observation is joined.
+    is the newest valid record of the host. One pass finds the newest record
+    per (host, container id), with a NULL id for snapshots that name none; the
+    host's latest snapshot is the newest of these few rows.
     """
-    recs, latest = _latest_snapshots(spark, source_dir)
-    obs = (
-        explode_snapshot(recs.where(F.col("key").isNotNull()))
-        .select(*RECORD_ORDER, F.col("key").alias("macaddress"), e_text("id").alias("id"))
-        .where("id IS NOT NULL")
-    )
-    seen = obs.groupBy("macaddress", "id").agg(
-        F.max(F.struct(*[F.col(c) for c in RECORD_ORDER])).alias("_last_record")
-    )
-    hosts = latest.select(
-        F.col("key").alias("macaddress"),
-        F.struct(*[F.col(c) for c in RECORD_ORDER]).alias("_host_latest"),
-    )
-    return (
-        seen.join(hosts, ["macaddress"], "inner")
-        .where(F.col("_last_record") != F.col("_host_latest"))
-        .select(
-            "macaddress",
-            "id",
-            F.col("_last_record.timestamp").alias("last_seen"),
-            F.col("_host_latest.timestamp").alias("latest_snapshot"),
-        )
+    recs = read_dump(spark, source_dir, CONTAINER_SNAPSHOTS).where(F.col("key").isNotNull())
+    parsed = recs.select(*RECORD_ORDER, F.col("key").alias("macaddress"), J.parse_array("value").alias("elements"))
+    record = F.when(F.col("elements").isNotNull(), F.struct(*RECORD_ORDER)).alias("record")
+    seen = (
+        parsed.select("macaddress", record, F.posexplode_outer("elements").alias("pos", ENTITY))
+        .select("macaddress", F.when(J.is_object(ENTITY), e_text("id")).alias("id"), "record")
+        .groupBy("macaddress", "id")
+        .agg(F.max("record").alias("last_record"))
     )
+    # Both sides of the join must stay the same plan, so that it runs once: nothing is filtered before.
+    hosts = seen.groupBy("macaddress").agg(F.max("last_record").alias("host_latest"))
+    gone = F.when(F.col("last_record") != F.col("host_latest"), F.col("id"))
+    return seen.join(hosts, "macaddress").select(
+        "macaddress", gone.alias("id"), F.col("last_record.timestamp").alias("last_seen"), F.col("host_latest.timestamp").alias("latest_snapshot")
+    ).where("id IS NOT NULL")
 
 
 def snapshots_per_host(spark: SparkSession, source_dir: str) -> DataFrame:

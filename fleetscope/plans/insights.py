@@ -7,17 +7,10 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions import json as J
 from fleetscope.operators.counting import previous_in_order
-from fleetscope.operators.latest import RECORD_ORDER, latest_valid_snapshots, restrict_to_latest
-from fleetscope.operators.snapshots import (
-    ENTITY,
-    explode_children,
-    explode_snapshot,
-    snapshot_status,
-)
+from fleetscope.operators.latest import RECORD_ORDER, latest_listed, latest_snapshots
 from fleetscope.plans.common import (
     CONTAINER_SNAPSHOTS,
     VOLUME_SNAPSHOTS,
-    e_string,
     e_text,
     entities,
     read_dump,
@@ -27,20 +20,13 @@ from fleetscope.sources.topics import dedupe
 ID = ["topic", "partition", "offset"]
 
 
-def _latest(spark: SparkSession, source_dir: str, dump: str) -> tuple[DataFrame, DataFrame]:
-    """The entities of ``dump`` and the record ids of each key's latest valid snapshot.
-
-    Callers project the entities to the columns they need and then keep the
-    latest snapshots' rows with ``restrict_to_latest``, so a join that cannot
-    be broadcast shuffles only those columns.
-    """
-    recs = read_dump(spark, source_dir, dump)
-    return explode_snapshot(recs), latest_valid_snapshots(snapshot_status(recs))
+def _container(entity: Column) -> Column:
+    """The container's id; one without is told apart by its place in the list."""
+    return J.text_of(entity, "id").alias("id")
 
 
-def _container() -> Column:
-    """What tells the containers of one snapshot apart: the id, or the place in the list where it has none."""
-    return F.coalesce(e_text("id"), F.concat(F.lit("at "), F.col("pos").cast("string")))
+def _told_apart() -> Column:
+    return F.coalesce("id", F.concat(F.lit("at "), F.col("pos").cast("string"))).alias("container")
 
 
 def volumes_in_use(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -51,30 +37,25 @@ def volumes_in_use(spark: SparkSession, source_dir: str) -> DataFrame:
     with ``mounted_by`` 0 are candidates for clean-up; it is NULL where the
     host has no valid container snapshot, as nothing is known there.
     """
-    vol_obs, vol_latest = _latest(spark, source_dir, VOLUME_SNAPSHOTS)
-    vols = vol_obs.select(
-        *ID,
-        F.col("key").alias("macaddress"),
-        e_string("name").alias("name"),
-        e_string("driver").alias("driver"),
-    ).where("name IS NOT NULL")
-    vols = restrict_to_latest(vols, vol_latest).select("macaddress", "name", "driver").distinct()
-    conts, cont_latest = _latest(spark, source_dir, CONTAINER_SNAPSHOTS)
-    mounts = explode_children(conts, ENTITY, "mounts", "mount_pos", "mount").select(
-        *ID,
-        F.col("key").alias("macaddress"),
-        J.string_of(F.col("mount"), "name").alias("name"),
-        _container().alias("container"),
-    )
+
+    def volume(entity: Column) -> Column:
+        return F.struct(J.string_of(entity, "name").alias("name"), J.string_of(entity, "driver").alias("driver"))
+
+    def mounted(entity: Column) -> Column:
+        mounts = F.filter(J.as_array(J.field(entity, "mounts")), J.is_object)
+        return F.struct(_container(entity), F.transform(mounts, lambda m: J.string_of(m, "name")).alias("names"))
+
+    vols = latest_listed(read_dump(spark, source_dir, VOLUME_SNAPSHOTS), volume)
+    vols = vols.select("macaddress", "name", "driver").where("name IS NOT NULL").distinct()
+    # One row for each host, with all of its containers: hosts without containers count as well.
+    hosts = latest_snapshots(read_dump(spark, source_dir, CONTAINER_SNAPSHOTS), mounted).select(F.col("key").alias("macaddress"), "listed")
+    seen = hosts.select("macaddress", F.explode_outer("listed").alias("one")).select("macaddress", "one.pos", "one.entity.*")
     used = (
-        restrict_to_latest(mounts, cont_latest)
-        .select("macaddress", "name", "container")
-        .where("name IS NOT NULL")
-        .distinct()
+        seen.select("macaddress", _told_apart(), F.explode_outer("names").alias("name"))
         .groupBy("macaddress", "name")
-        .agg(F.count(F.lit(1)).alias("mounted_by"))
+        .agg(F.count_distinct("container").alias("mounted_by"))
     )
-    reporting = cont_latest.select(F.col("key").alias("macaddress"), F.lit(0).alias("none")).distinct()
+    reporting = used.select("macaddress", F.lit(0).alias("none")).distinct()
     return (
         vols.join(used, ["macaddress", "name"], "left")
         .join(reporting, "macaddress", "left")
@@ -118,23 +99,25 @@ def exposed_ports(spark: SparkSession, source_dir: str) -> DataFrame:
     container. Port numbers written as text count as numbers; ports without
     a public port are not published and are left out.
     """
-    conts, latest = _latest(spark, source_dir, CONTAINER_SNAPSHOTS)
-
-    def number(name: str):
-        return F.expr(f"try_cast({name} AS double)")
-
-    ports = explode_children(conts, ENTITY, "ports", "port_pos", "port").select(
-        *ID,
-        F.col("key").alias("macaddress"),
-        J.text_of(F.col("port"), "publicPort").alias("public"),
-        J.text_of(F.col("port"), "privatePort").alias("private"),
-        J.string_of(F.col("port"), "ip").alias("ip"),
-        J.string_of(F.col("port"), "type").alias("type"),
-        _container().alias("container"),
-    )
-    published = ports.withColumns({"public_port": number("public"), "private_port": number("private")})
-    rows = restrict_to_latest(published.where("public_port IS NOT NULL"), latest)
-    bindings = rows.select("macaddress", "public_port", "type", "container", "ip", "private_port").distinct()
+
+    def number(port: Column, name: str) -> Column:
+        return J.text_of(port, name).try_cast("double")
+
+    def published(entity: Column) -> Column:
+        ports = F.transform(
+            F.filter(J.as_array(J.field(entity, "ports")), J.is_object),
+            lambda p: F.struct(
+                number(p, "publicPort").alias("public_port"),
+                number(p, "privatePort").alias("private_port"),
+                J.string_of(p, "ip").alias("ip"),
+                J.string_of(p, "type").alias("type"),
+            ),
+        )
+        return F.struct(_container(entity), ports.alias("ports"))
+
+    listed = latest_listed(read_dump(spark, source_dir, CONTAINER_SNAPSHOTS), published)
+    ports = listed.select("macaddress", _told_apart(), F.explode("ports").alias("port")).select("macaddress", "container", "port.*")
+    bindings = ports.where("public_port IS NOT NULL").distinct()
     return bindings.groupBy("macaddress", "public_port", "type").agg(
         F.count_distinct("container").alias("containers"),
         F.count(F.lit(1)).alias("bindings"),

@@ -10,7 +10,7 @@ from fleetscope.functions.decode import bad_container_fields, decode_container
 from fleetscope.functions.keys import compose_key, stable_uuid
 from fleetscope.operators.counting import count_by
 from fleetscope.operators.snapshots import ENTITY, explode_children
-from fleetscope.plans.common import CONTAINER_RECORDS, e_double, e_text, read_dump, records
+from fleetscope.plans.common import CONTAINER_RECORDS, e_text, read_dump, records
 from fleetscope.plans.containers import mount_rows
 from fleetscope.sources.topics import dedupe
 
@@ -137,35 +137,24 @@ def record_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- typed decode
 
 
+def decoded_records(rec: DataFrame) -> DataFrame:
+    """Container records decoded to the full declared nested schema, with the fields that did not fit."""
+    e = F.col(ENTITY)
+    return rec.select(*ID, "timestamp", "key", decode_container(e, F.col("key")).alias("container"), bad_container_fields(e).alias("bad_fields"))
+
+
 def decode_containers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed container records with the fields that do not fit their declared type.
 
-    Reads the same type rules as the full declared decode
-    (``decoded_container_records``), but only for the columns returned, so
-    ports and mounts are counted without building their typed structs.
-    Records that are not one JSON object are left to ``record_rejects``.
+    Of the full decode, only what is returned is worked out. Records that are not one JSON
+    object are left to ``record_rejects``.
     """
-    rec = _records(spark, source_dir)
-    e = F.col(ENTITY)
-    rows = rec.select(
+    rows = decoded_records(_records(spark, source_dir)).select(
         *ID,
-        e_text("id").alias("id"),
-        e_double("created").alias("created"),
-        J.array_size(J.field(e, "ports")).alias("port_count"),
-        J.array_size(J.field(e, "mounts")).alias("mount_count"),
-        bad_container_fields(e).alias("bad_fields"),
+        "container.id",
+        "container.created",
+        F.size("container.ports").alias("port_count"),
+        F.size("container.mounts").alias("mount_count"),
+        "bad_fields",
     )
     return dedupe(rows).drop("topic")
-
-
-def decoded_container_records(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Container records decoded to the full declared nested schema, with their flags."""
-    rec = _records(spark, source_dir)
-    e = F.col(ENTITY)
-    return rec.select(
-        *ID,
-        "timestamp",
-        "key",
-        decode_container(e, F.col("key")).alias("container"),
-        bad_container_fields(e).alias("bad_fields"),
-    )

@@ -40,8 +40,7 @@ from fleetscope.plans.common import (
     entities,
     read_dump,
 )
-from fleetscope.plans.containers import MOUNT_COLUMNS, latest_container_rows, mount_rows
-from fleetscope.plans.networks import latest_network_rows
+from fleetscope.plans.containers import MOUNT_COLUMNS, mount_rows
 from fleetscope.functions.decode import decode_container, decode_network
 from fleetscope.schemas import CONTAINER, NETWORK, RECORD_ID
 from fleetscope.sources.topics import dedupe
@@ -217,7 +216,7 @@ def _definition_path(table_dir: str) -> str:
 
 
 def create_table(spark: SparkSession, spec: TableSpec, table_dir: str) -> None:
-    """Write the table's definition, a first batch without rows and an empty compaction log if they are missing.
+    """Write the table's definition and a first batch without rows if they are missing.
 
     An existing table is left alone.
     """
@@ -225,29 +224,12 @@ def create_table(spark: SparkSession, spec: TableSpec, table_dir: str) -> None:
     empty.coalesce(1).write.mode("ignore").parquet(_definition_path(table_dir))
     rows = spark.createDataFrame([], spec.schema)
     rows.coalesce(1).write.mode("ignore").parquet(f"{table_dir.rstrip('/')}/{BATCH_COLUMN}=-1/{ATTEMPT_COLUMN}=created")
-    log = spark.createDataFrame([], f"{ATTEMPT_COLUMN} string")
-    log.coalesce(1).write.mode("ignore").parquet(_compaction_log(table_dir))
-
-
-def _compaction_log(table_dir: str) -> str:
-    return f"{table_dir.rstrip('/')}/_compactions"
 
 
 def _read_batches(spark: SparkSession, spec: TableSpec, table_dir: str) -> DataFrame:
-    """Rows of every attempt that no compaction has folded yet, with their ``batch_id`` and ``attempt``.
-
-    The compaction log names the folded attempts one by one, because batch numbers may
-    start again (a new checkpoint). The filter is on a partition column, so their files are
-    not read. The names are as few as the table's folders, which Spark lists anyway.
-    """
+    """The rows of every attempt at every batch."""
     base = table_dir.rstrip("/")
-    raw = (
-        spark.read.schema(spec.schema)
-        .option("basePath", base)
-        .parquet(f"{base}/{BATCH_COLUMN}=*/{ATTEMPT_COLUMN}=*")
-    )
-    folded = [row[0] for row in spark.read.parquet(_compaction_log(table_dir)).distinct().collect()]
-    return raw.where(~F.col(ATTEMPT_COLUMN).isin(folded)) if folded else raw
+    return spark.read.schema(spec.schema).option("basePath", base).parquet(f"{base}/{BATCH_COLUMN}=*/{ATTEMPT_COLUMN}=*")
 
 
 def table_definition(spark: SparkSession, table_dir: str) -> T.StructType:
@@ -270,32 +252,34 @@ def read_table(spark: SparkSession, spec: TableSpec, table_dir: str) -> DataFram
     """The table's current content: one row per primary key."""
     raw = _read_batches(spark, spec, table_dir).select(*spec.schema.fieldNames())
     if spec.order:
-        return latest_rows(spec, raw)
+        return newest_rows(spec, raw)
     # History rows are keyed by a uid derived from their source position, so a
     # replayed observation or a repeated attempt is an identical row and
     # collapses here.
     return raw.distinct()
 
 
-def compact_table(spark: SparkSession, spec: TableSpec, table_dir: str) -> int:
-    """Fold the table into one new attempt of its newest batch, so later reads skip the older ones.
+def compact_table(spark: SparkSession, spec: TableSpec, table_dir: str, target_dir: str) -> None:
+    """Write the table's content as a new table at ``target_dir``, in one batch, so that reads scan only that.
 
-    Returns the batch id it compacted into. Nothing is deleted: folded batch
-    folders stay until an operator removes them, and a reader that still
-    reads them gets the same content. Exactly the attempts that were read are
-    logged as folded, so batches written while this runs, or later under a
-    lower number, are read as usual.
+    The old table stays as it is. Streams and batch jobs that write to it should be stopped
+    first, and go on with the new folder; as they keep their checkpoints and batches only add
+    rows, nothing is lost or counted twice.
     """
-    raw = _read_batches(spark, spec, table_dir)
-    newest = raw.agg(F.max(BATCH_COLUMN)).first()[0]
-    if newest is None:
-        return -1
-    folded = raw.select(ATTEMPT_COLUMN).distinct()
-    folded = spark.createDataFrame([tuple(row) for row in folded.collect()], f"{ATTEMPT_COLUMN} string")
-    rows = raw.select(*spec.schema.fieldNames())
-    write_batch(spec, table_dir, latest_rows(spec, rows) if spec.order else rows.distinct(), newest)
-    folded.coalesce(1).write.mode("append").parquet(_compaction_log(table_dir))
-    return newest
+    content = read_table(spark, spec, table_dir)
+    create_table(spark, spec, target_dir)
+    write_batch(spec, target_dir, content, 0)
+
+
+def save_as_table(spark: SparkSession, spec: TableSpec, table_dir: str, name: str, buckets: int = 64) -> None:
+    """Create the catalogue table ``name`` with the present content, if there is none of that name.
+
+    Rows are bucketed by host and by container or network, so counting or joining by these
+    needs no shuffle. A table of about 100 GB wants some 1,000 buckets.
+    """
+    keys = list(spec.primary_key[:2])
+    rows = read_table(spark, spec, table_dir).repartition(buckets, *keys)
+    rows.write.mode("ignore").bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(name)
 
 
 def upsert(spark: SparkSession, spec: TableSpec, table_dir: str, rows: DataFrame, batch_id: int) -> None:
@@ -313,19 +297,14 @@ def upsert(spark: SparkSession, spec: TableSpec, table_dir: str, rows: DataFrame
 
 def newest_candidates(spec: TableSpec, rows: DataFrame) -> DataFrame:
     """The newest candidate row per primary key, with its nested columns decoded."""
-    keys = list(spec.primary_key)
-    values = [c for c in rows.columns if c not in keys]
-    latest = latest_by(rows, keys, list(spec.order), values)
+    latest = newest_rows(spec, rows)
     return spec.decode(latest) if spec.decode else latest
 
 
-# ---------------------------------------------------------------- rows of each table
-
-
-def latest_rows(spec: TableSpec, rows: DataFrame) -> DataFrame:
+def newest_rows(spec: TableSpec, rows: DataFrame) -> DataFrame:
+    """The newest of ``rows`` per primary key, in all of their columns."""
     keys = list(spec.primary_key)
-    values = [c for c in spec.schema.fieldNames() if c not in keys]
-    return latest_by(rows, keys, list(spec.order), values)
+    return latest_by(rows, keys, list(spec.order), [c for c in rows.columns if c not in keys])
 
 
 # ---------------------------------------------------------------- queries
@@ -334,18 +313,17 @@ def latest_rows(spec: TableSpec, rows: DataFrame) -> DataFrame:
 def container_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """The container table's scalar columns: latest reported row per (host, container id).
 
-    Same newest-row rule as the maintained table (``maintain_tables``), with
-    only the scalar columns carried through the aggregate, so the nested
-    fields are never decoded for rows that lose.
+    Candidates and newest-row rule are those of the maintained table. The raw entity is left
+    out, as nested fields are not returned.
     """
-    latest = latest_container_rows(entities(spark, source_dir, CONTAINER_SNAPSHOTS))
-    return latest.select("macaddress", "id", "image", "image_id", "state", "created", "observed_at")
+    rows = container_table_rows(entities(spark, source_dir, CONTAINER_SNAPSHOTS)).drop(ENTITY)
+    return newest_rows(CONTAINER_TABLE, rows).select("macaddress", "id", "image", "image_id", "state", "created", "observed_at")
 
 
 def network_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The network table's scalar columns: latest reported row per (host, network id)."""
-    latest = latest_network_rows(entities(spark, source_dir, NETWORK_SNAPSHOTS))
-    return latest.select(
+    """The network table's scalar columns: latest reported row per (host, network id), as in the maintained table."""
+    rows = network_table_rows(entities(spark, source_dir, NETWORK_SNAPSHOTS)).drop(ENTITY)
+    return newest_rows(NETWORK_TABLE, rows).select(
         "macaddress", "id", "name", "driver", "scope", "internal", "attachable", "attached", "observed_at"
     )
 

@@ -237,6 +237,17 @@ def latest_totals(spark: SparkSession, output_dir: str, key: str) -> DataFrame:
     return raw.groupBy(key).agg(F.max("count").alias("count"))
 
 
+def counts_in_state(spark: SparkSession, checkpoint_dir: str, key: str) -> DataFrame:
+    """The totals that a count stream holds in its state store, read from the checkpoint of a stopped stream.
+
+    They are exact as of its last finished batch, also where its output was moved or lost.
+    """
+    operators = spark.read.format("state-metadata").load(checkpoint_dir).where("operatorName = 'stateStoreSave'")
+    counting = operators.agg(F.max("operatorId")).first()[0]
+    state = spark.read.format("statestore").option("operatorId", counting).load(checkpoint_dir)
+    return state.select(F.col("key")[key].alias(key), F.col("value")["count"].alias("count"))
+
+
 def start_image_event_counts(records: DataFrame, output_dir: str, checkpoint_dir: str, **kw) -> StreamingQuery:
     """Running count per image string over the image observation stream."""
     values = dedupe_stream(records).select(F.col("value").alias("image"))
@@ -330,6 +341,7 @@ def start_mount_table(
 
 
 __all__ = [
+    "counts_in_state",
     "dedupe_stream",
     "image_pairs_stream",
     "latest_totals",

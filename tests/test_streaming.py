@@ -28,6 +28,7 @@ def test_counts_survive_restart_and_copies_across_batches(spark, scratch):
         _run(spark, landing, lambda s: jobs.start_image_event_counts(s, out, cp))
     got = sorted(tuple(r) for r in jobs.latest_totals(spark, out, "image").collect())
     assert got == [("", 1), ("db:1", 1), ("web:1", 3)]
+    assert sorted(tuple(r) for r in jobs.counts_in_state(spark, cp, "image").collect()) == got
 
 
 def test_table_stream_equals_batch(spark, scratch, data_dir):

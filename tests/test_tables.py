@@ -1,6 +1,6 @@
 """Keyed tables: declared definitions, idempotent upserts, replays that change nothing."""
 
-import re
+import uuid
 
 from pyspark.sql import functions as F
 
@@ -71,23 +71,21 @@ def test_table_definitions_cover_declared_columns(spark, data_dir):
     assert got[("container_to_mount", "container_id")].observed == owned
 
 
-def test_compaction_keeps_content_and_prunes_old_batches(spark, scratch, data_dir):
+def test_compaction_writes_the_content_to_a_new_table(spark, scratch, data_dir):
     source = f"{data_dir}/sf0.001"
     recs = read_topic(spark, f"{source}/container_snapshots.parquet")
-    table = f"{scratch}/containers"
+    old, new = f"{scratch}/old", f"{scratch}/new"
     for i in range(3):
         part = recs.where(F.col("partition") % 3 == i)
-        tables.upsert(spark, CONTAINER_TABLE, table, tables.container_table_rows(explode_snapshot(part)), i)
-    before = _content(tables.read_table(spark, CONTAINER_TABLE, table))
-    assert tables.compact_table(spark, CONTAINER_TABLE, table) == 2
-    assert _content(tables.read_table(spark, CONTAINER_TABLE, table)) == before
-    plan = tables._read_batches(spark, CONTAINER_TABLE, table)._jdf.queryExecution().executedPlan().toString()
-    assert re.search(r"PartitionFilters: \[NOT attempt#\d+ I", plan)
-    # A later batch is still folded in; replaying everything changes nothing.
-    tables.upsert(spark, CONTAINER_TABLE, table, tables.container_table_rows(explode_snapshot(recs)), 3)
-    assert _content(tables.read_table(spark, CONTAINER_TABLE, table)) == before == _content(
-        tables.container_table(spark, source)
-    )
+        tables.upsert(spark, CONTAINER_TABLE, old, tables.container_table_rows(explode_snapshot(part)), i)
+    before = _content(tables.read_table(spark, CONTAINER_TABLE, old))
+    tables.compact_table(spark, CONTAINER_TABLE, old, new)
+    assert tables._read_batches(spark, CONTAINER_TABLE, new).count() == len(before)
+    # Replaying everything changes neither table.
+    tables.upsert(spark, CONTAINER_TABLE, new, tables.container_table_rows(explode_snapshot(recs)), 0)
+    for table in (old, new):
+        assert _content(tables.read_table(spark, CONTAINER_TABLE, table)) == before
+    assert before == _content(tables.container_table(spark, source))
 
 
 def _one_container(spark, host: str, at: int):
@@ -96,14 +94,31 @@ def _one_container(spark, host: str, at: int):
     return tables.container_table_rows(explode_snapshot(records))
 
 
-def test_rows_of_lower_batch_numbers_survive_a_compaction(spark, scratch):
+def test_rows_written_after_a_compaction_are_read(spark, scratch):
     table = f"{scratch}/containers"
     tables.create_table(spark, CONTAINER_TABLE, table)
     assert tables.read_table(spark, CONTAINER_TABLE, table).count() == 0
-    tables.compact_table(spark, CONTAINER_TABLE, table)
     for host, batch in (("a", 4), ("b", 5)):
         tables.upsert(spark, CONTAINER_TABLE, table, _one_container(spark, host, batch), batch)
-    tables.compact_table(spark, CONTAINER_TABLE, table)
-    tables.upsert(spark, CONTAINER_TABLE, table, _one_container(spark, "c", 6), 0)
-    hosts = tables.read_table(spark, CONTAINER_TABLE, table).select("macaddress").collect()
+    tables.compact_table(spark, CONTAINER_TABLE, table, f"{scratch}/compact")
+    tables.upsert(spark, CONTAINER_TABLE, f"{scratch}/compact", _one_container(spark, "c", 6), 0)
+    hosts = tables.read_table(spark, CONTAINER_TABLE, f"{scratch}/compact").select("macaddress").collect()
     assert sorted(row[0] for row in hosts) == ["a", "b", "c"]
+
+
+def test_catalogue_tables_keep_types_and_need_no_shuffle(spark, scratch, data_dir):
+    name = f"mounts_{uuid.uuid4().hex}"
+    source = f"{data_dir}/sf0.001"
+    tables.upsert(spark, MOUNT_TABLE, f"{scratch}/m", tables.mount_table(spark, source), 0)
+    tables.save_as_table(spark, MOUNT_TABLE, f"{scratch}/m", name, buckets=4)
+    counts = spark.table(name).groupBy("macaddress", "container_id").count()
+    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert counts.agg(F.sum("count")).first()[0] == tables.mount_table(spark, source).count()
+
+    containers = explode_snapshot(read_topic(spark, f"{source}/container_snapshots.parquet"))
+    tables.upsert(spark, CONTAINER_TABLE, f"{scratch}/c", tables.container_table_rows(containers), 0)
+    for _ in range(2):
+        tables.save_as_table(spark, CONTAINER_TABLE, f"{scratch}/c", f"{name}_of", buckets=2)
+    ports = spark.sql(f"SELECT macaddress, p.privatePort AS port FROM {name}_of LATERAL VIEW explode(ports) AS p")
+    assert dict(ports.dtypes)["port"] == "double" and ports.where("port > 0").count() > 0
+    assert spark.table(f"{name}_of").count() == tables.container_table(spark, source).count()
