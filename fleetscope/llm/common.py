@@ -8,9 +8,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetscope.operators.counting import numbered
 from fleetscope.operators.storage import checkpoint_folder, stored
 
-__all__ = ["checkpoint_folder", "join_groups", "range_of", "sorted_groups", "stored", "table", "whole_text"]
+__all__ = ["block_starts", "checkpoint_folder", "join_groups", "range_of", "sorted_groups", "stored", "table", "whole_text"]
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,10 +41,18 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> Data
     return rows.join(crowded, key).unionByName(others)
 
 
-def range_of(value: Column, starts: list) -> Column:
-    """Which of the ranges that begin at the ascending ``starts`` holds ``value``; what is null or smaller goes to the first."""
-    firsts, steps = F.lit(starts), F.lit([1 << i for i in reversed(range(len(starts).bit_length()))])
-    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(firsts, at + step) <= value, at + step).otherwise(at))
+def block_starts(ids: DataFrame, size: int, most: int) -> list:
+    """The values of the column ``id`` with which blocks of ``size`` rows begin, ascending, null first; the blocks grow rather than number over ``most``."""
+    ranked = numbered(ids.select(F.lit("").alias("all"), "id"), ["all"], ["id"])
+    step = F.greatest(F.lit(size), F.ceil(F.col("n_last") / most))
+    found = {row[0] for row in ranked.where((F.col("n") - 1) % step == 0).select("id").collect()}
+    return [None] * (None in found) + sorted(found - {None})
+
+
+def range_of(value: Column, starts: Column, number: int) -> Column:
+    """Which of the ``number`` ranges that begin at the ascending array ``starts`` holds ``value``; what is null or smaller goes to the first."""
+    steps = F.lit([1 << i for i in reversed(range(number.bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(starts, at + step) <= value, at + step).otherwise(at))
 
 
 def sorted_groups(frames: Iterable[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:

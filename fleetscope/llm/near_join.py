@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.llm.common import sorted_groups, stored, table, whole_text
@@ -186,33 +186,33 @@ def components(ties: DataFrame) -> DataFrame:
             return names.withColumnRenamed("name", "component")
 
 
-def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Tie documents whose five-word shingle sets have a Jaccard similarity of 0.8 or more.
+def worded(text: Column) -> Column:
+    """A digest of the words of ``text``, which is the same for texts that are equal word by word; null if it has none."""
+    words = F.trim(F.regexp_replace(F.lower(text), r"(?U)\s+", " "))
+    return F.when(words != "", F.sha2(words, 256))
 
-    Returns one row per document: the id, ``class_id`` (the least id of all that are tied to
-    it, directly or through others), ``links`` (how many other documents reach the threshold
-    with it, word-for-word copies included) and ``class_size``. Words are parted by white
-    space and compared in lower case. A text of fewer than five words is one shingle; empty
-    and null texts are tied to nothing. Ids must not be null; rows that repeat an id count as
-    one document. Other columns are not read.
+
+def text_classes(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """``id, words, class_id, links, class_size, stays`` of each distinct document: an id with the words of a text.
+
+    Texts that share an id are documents of their own. In each class, the one with the least
+    id, and of these the least digest, ``stays``.
     """
-    id_type = docs.schema[id_column].dataType
     rows = docs.select(F.col(id_column).alias("id"), whole_text(text_column).alias("text"))
-    words = F.trim(F.regexp_replace(F.lower("text"), r"(?U)\s+", " "))
-    known = stored(rows.select("id", F.when(words != "", F.sha2(words, 256)).alias("words")).distinct())
-    unique = known.where("words IS NOT NULL").groupBy("words").agg(F.min("id").alias("text_id"), F.count("*").alias("copies"))
-    firsts = stored(unique.select("words", "text_id", "copies"))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(shingle_sets(batch.column("text")))
-            columns = [batch.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(signature, sets), pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["text_id", "shingles", "signature"])
+            columns = [batch.column("id"), batch.column("words"), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(signature, sets), pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "words", "shingles", "signature"])
 
     # Copies are signed too, which is cheaper than moving the texts to leave them out.
-    kind = id_type.simpleString()
-    signed = rows.where(words != "").mapInArrow(sign, f"text_id {kind}, shingles long, signature binary")
-    signed = stored(signed.dropDuplicates(["text_id"]).join(firsts.select("text_id"), "text_id", "left_semi"))
+    id_type = rows.schema["id"].dataType.simpleString()
+    signed = rows.withColumn("words", worded(F.col("text"))).mapInArrow(sign, f"id {id_type}, words string, shingles long, signature binary")
+    known = stored(signed.distinct())
+    unique = known.where("words IS NOT NULL").groupBy("words", "shingles", "signature").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+    firsts = stored(unique.withColumn("text_id", F.monotonically_increasing_id()))
+    signed, kind = firsts.select("text_id", "shingles", "signature"), "long"
 
     bands = F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)),
@@ -237,11 +237,14 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .withColumn("job", F.monotonically_increasing_id())
     )
 
-    asked = jobs.select("job", F.explode(F.array_distinct(F.concat("one", "other"))).alias("text_id")).join(firsts, "text_id")
-    needed = asked.select(F.col("text_id").alias("need")).distinct()
-    texts = rows.join(needed, F.col("id") == F.col("need"), "left_semi").dropDuplicates(["id"])
+    asked = jobs.select("job", F.explode(F.array_distinct(F.concat("one", "other"))).alias("text_id"))
+    asked = asked.join(firsts.select("text_id", "copies"), "text_id")
+    needed = asked.select("text_id").distinct().join(firsts, "text_id").select(F.col("text_id").alias("need"), "first", F.col("words").alias("wanted"))
+    # As this asks for both sides, words are worked out only where the ids agree.
+    same_words = F.when(F.col("id").eqNullSafe(F.col("first")), worded(F.col("text"))) == F.col("wanted")
+    texts = rows.join(needed, F.col("id").eqNullSafe(F.col("first")) & same_words).dropDuplicates(["need"])
     work = (
-        asked.join(texts, F.col("text_id") == F.col("id"))
+        asked.join(texts, F.col("text_id") == F.col("need"))
         .select("job", "text_id", "copies", "text", F.lit(None).cast(pairs).alias("one"), F.lit(None).cast(pairs).alias("other"))
         .unionByName(jobs, allowMissingColumns=True)
         .fillna(0, ["text_id", "copies"])
@@ -253,23 +256,44 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     classes = (
         firsts.join(links, "text_id", "left")
         .join(components(verified).withColumnRenamed("node", "text_id"), "text_id", "left")
-        .select("words", "copies", F.coalesce("to_others", F.lit(0)).alias("to_others"), F.coalesce("component", "text_id").alias("class_id"))
+        .select("words", "copies", "first", F.coalesce("to_others", F.lit(0)).alias("to_others"), F.coalesce("component", "text_id").alias("class"))
     )
-    sizes = classes.groupBy("class_id").agg(F.sum("copies").alias("class_size"))
-    found = known.join(classes.join(sizes, "class_id"), "words", "left")
+    sizes = classes.groupBy("class").agg(F.sum("copies").alias("class_size"), F.min(F.struct("first", "words")).alias("least"))
+    found = known.select("id", "words").join(classes.join(sizes, "class"), "words", "left")
     return found.select(
-        F.col("id").alias(id_column),
-        F.coalesce("class_id", "id").alias("class_id"),
+        "id",
+        "words",
+        F.when(F.col("class").isNull(), F.col("id")).otherwise(F.col("least.first")).alias("class_id"),
         F.coalesce(F.col("copies") - 1 + F.col("to_others"), F.lit(0)).alias("links"),
         F.coalesce("class_size", F.lit(1)).alias("class_size"),
+        (F.col("class").isNull() | F.struct("id", "words").eqNullSafe(F.struct("least.first", "least.words"))).alias("stays"),
     )
 
 
+def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Tie documents whose five-word shingle sets have a Jaccard similarity of 0.8 or more.
+
+    Returns one row per document: the id, ``class_id`` (the least id of all that are tied to
+    it, directly or through others), ``links`` (how many other documents reach the threshold
+    with it, word-for-word copies included) and ``class_size``. Words are parted by white
+    space and compared in lower case. A text of fewer than five words is one shingle; empty
+    and null texts are tied to nothing. Rows that repeat an id with the same words count as
+    one document, texts that share an id as several. A null id names a class only if all of
+    its ids are null. Other columns are not read.
+    """
+    return text_classes(docs, id_column, text_column).drop("words", "stays").withColumnRenamed("id", id_column)
+
+
 def one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with the least id of each class of near duplicates; all columns stay as they are."""
-    others = near_duplicates(docs, id_column, text_column).where(f"`{id_column}` != class_id")
-    others = others.select(F.col(id_column).alias("dropped")).alias("gone")
-    return docs.alias("docs").join(others, F.col(f"docs.{id_column}") == F.col("gone.dropped"), "left_anti")
+    """``docs`` with one document of each class of near duplicates, that of the least id; all columns stay as they are.
+
+    Where rows of different texts share an id, each is kept or dropped for itself.
+    """
+    others = text_classes(docs, id_column, text_column).where("NOT stays").select(F.col("id").alias("dropped"), F.col("words").alias("gone"))
+    same_id = F.col(f"docs.{id_column}").eqNullSafe(F.col("copies.dropped"))
+    # Words are worked out only where the ids agree.
+    same_words = F.when(same_id, worded(F.col(f"docs.{text_column}"))) == F.col("copies.gone")
+    return docs.alias("docs").join(others.alias("copies"), same_id & same_words, "left_anti")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

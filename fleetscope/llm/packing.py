@@ -176,15 +176,18 @@ def pack_documents(
 
 def packed_documents(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """All documents as training sequences of 2048 tokens, each piece with the checksum of its ids."""
-    return packed_pieces(table(spark, folder, "documents"), tokenizer_folder)
+    pieces = packed_pieces(table(spark, folder, "documents"), tokenizer_folder)
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def packed_pieces(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """``docs`` packed by the 50k byte-level vocabulary, with id 1 after each document."""
+    """``docs`` packed by the 50k byte-level vocabulary, with id 1 after each document.
+
+    ``ids`` holds the tokens of each piece as little-endian unsigned 32-bit integers (see ``pack_documents``).
+    """
     path = f"{tokenizer_folder or vocabulary_folder()}/byte_bpe_50k.json"
     with open(path, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
-    pieces = pack_documents(docs, lambda: json_tokenizer(definition.value), end_id=1)
-    return pieces.select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
-    )
+    return pack_documents(docs, lambda: json_tokenizer(definition.value), end_id=1)

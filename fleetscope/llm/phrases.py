@@ -16,13 +16,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.llm.common import table, whole_text
+from fleetscope.llm.common import block_starts, range_of, table, whole_text
 
 #: Hashes in a signature.
 SIGNATURE = 128
 
-#: Documents in a block, about, and the most blocks that are made of a table.
-BLOCK, BLOCKS = 4096, 1 << 13
+#: Documents in a block, and the most blocks that are made of a table.
+BLOCK, BLOCKS = 4096, 1 << 16
 
 
 COLUMNS = ["id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
@@ -85,21 +85,19 @@ def fingerprint_with_edit(text: str, following: str) -> tuple[np.ndarray, np.nda
     return signatures[0], signatures[1], edited
 
 
-def with_next(docs: DataFrame) -> DataFrame:
+def with_next(docs: DataFrame, size: int = BLOCK) -> DataFrame:
     """``docs`` (id, text) in blocks by id, each sorted and followed by the first row of the next block.
 
     That row is marked ``ahead``; after the last block comes the first row of all. Blocks are
     dealt by ids that occur, so none is empty and no task sees more than its block.
     """
-    blocks = min(BLOCKS, max(1, docs.count() // BLOCK))
-    shares = [i / blocks for i in range(blocks)]
-    found = docs.agg(F.percentile_approx("id", shares, 20 * blocks).alias("at"), F.min("id").alias("least")).first()
-    starts = sorted({found["least"], *(found["at"] or [])} - {None}) or [0]
-    firsts, steps = F.lit(starts), F.lit([1 << i for i in reversed(range(len(starts).bit_length()))])
-    block = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(firsts, at + step) <= F.col("id"), at + step).otherwise(at))
+    starts = block_starts(docs, size, BLOCKS) or [None]
+    kind = docs.schema["id"].dataType.simpleString()
+    firsts = F.lit(starts).cast(f"array<{kind}>")
+    block = range_of(F.col("id"), firsts, len(starts))
     own = F.struct(F.col("block"), F.lit(False).alias("ahead"))
     before = F.struct(F.pmod(F.col("block") - 1, F.lit(len(starts))).alias("block"), F.lit(True).alias("ahead"))
-    is_first = F.get(firsts, F.col("block")) == F.col("id")
+    is_first = F.get(firsts, F.col("block")).eqNullSafe(F.col("id"))
     return (
         docs.withColumn("block", block)
         .select("id", "text", F.explode(F.when(is_first, F.array(own, before)).otherwise(F.array(own))).alias("to"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+import secrets
 import sys
 import unicodedata
 from collections import Counter
@@ -26,12 +27,16 @@ ROUNDS = 6
 #: Session setting that holds the key. Surrogates of different keys can't be matched to each other.
 KEY_SETTING = "fleetscope.surrogates.key"
 
-# Titles before a name, by the gender they tell.
+# Titles before a name, by the gender they tell, if any.
 TITLES = {
     "f": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа", "Г-жа"],
     "m": ["Mr", "Sir", "Herr", "Monsieur", "Señor", "Sr", "Господин", "Г-н"],
+    "": ["Dr", "Prof", "Doctor", "Professor"],
 }
 
+# Offices that follow a title in place of a name.
+OFFICES = "President Speaker Chairman Chairwoman Chair Minister Chancellor Secretary Justice Judge Ambassador Mayor Director".split()
+
 # Given names by gender and script. Each is replaced by another of its own list.
 GIVEN_NAMES = [
     "Anna Maria Laura Sophie Emma Julia Clara Elena Marta Alice Nora Ingrid Camille Lucia Helen Ruth".split(),
@@ -58,19 +63,27 @@ SMALL = "".join(c for c in CHARACTERS if c.islower() and c.title() != c)
 CAPITAL = "".join(filter(str.isupper, CHARACTERS))
 MARKS = "".join(c for c in CHARACTERS if unicodedata.category(c) in ("Mn", "Mc"))
 PART = rf"[^\W\d_][\w{MARKS}'-]*"
-NAME = rf"(?![{SMALL}])(?:[^\W\d_][\w{MARKS}'-]+|(?![{CAPITAL}])[^\W\d_])"
+NAME = rf"(?![{SMALL}])(?!(?:{'|'.join(OFFICES)})\b)(?:[^\W\d_][\w{MARKS}'-]+|(?![{CAPITAL}])[^\W\d_])"
 PERSON = rf"\b(?P<title>{'|'.join(t for ts in TITLES.values() for t in ts)})\b\.?\s(?P<person>{NAME}(?:\s{NAME})?)"
 FOUND = re.compile(
     r"""(?<![\w.+-])(?P<email>[\w.+-]{1,64}+@[\w-]{1,63}+(?:\.[\w-]{1,63}+)+)"""
     # Key words may end a longer name, as in DB_PASSWORD or accessToken, and may stand in quotes.
     r"""|(?=[apstAPST])(?i:password|passwd|pwd|(?:secret|token|api)(?:[_-]?access)?[_-]?key|secret|token)"""
-    r"""(?:\\?["'])?\s{0,3}[=:]\s{0,3}(?:\\?["'])?(?P<secret>[^\s"']{5,}[^\s"'\\])"""
+    r"""(?:\\?["'])?\s{0,3}[=:]\s{0,3}(?:\\?["'])?"""
+    # Code that gets a secret from elsewhere, and names of types, are none.
+    r"""(?![A-Za-z_$][A-Za-z_.$]*\(|(?:string|number|boolean|object|undefined|required|optional)(?:[\s"',;|)\]}]|$))"""
+    r"""(?P<secret>[^\s"']{5,}[^\s"'\\])"""
     r"""|\bAKIA(?P<access_key>[0-9A-Z]{16})\b"""
+    r"""|gh[oprsu]_(?P<token>[A-Za-z0-9]{20,})\b|[Bb]earer\s(?P<bearer>[\w.~+/-]{16,})"""
+    r"""|://(?P<login>[^\s:/@]{1,64}:[^\s/@]{1,128})@"""
+    r"""|-----BEGIN\s(?:[A-Z]+\s){0,3}PRIVATE\sKEY-----(?P<private_key>[^-]{16,})"""
+    r"""|(?=[0-9A-Fa-f]{1,4}:)(?<![\w:.])(?P<ipv6>(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){2,6}(?::[0-9A-Fa-f]{1,4}){1,5})(?![\w:])"""
+    r"""|(?=\d{3}-)(?<![\w-])(?P<social>\d{3}-\d{2}-\d{4})(?![\w-])"""
     r"""|(?<![\w.])(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?!\.?\w)"""
-    r"""|(?<!\w)(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}-\d{4})(?!\w)"""
+    r"""|(?<!\w)(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?![\w-])"""
     r"""|(?<!\w)(?P<card>\d(?:[ -]?\d){12,18})(?!\w)"""
-    r"""|\b(?P<iban>[A-Z]{2}\d{2}[A-Z0-9]{11,30})\b"""
-    rf"""|{PERSON}"""
+    r"""|\b(?P<iban>[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}|(?: \d{4}){3,7}(?: \d{1,3})?))\b"""
+    rf"""|{PERSON}|(?=[{''.join(sorted({n[0] for names in GIVEN_NAMES for n in names}))}])\b(?P<named>(?:{'|'.join(n for names in GIVEN_NAMES for n in names)})\s{NAME})"""
 )
 
 
@@ -161,6 +174,18 @@ def checksum(number: str) -> int:
     return sum(digits[::2] + [sum(divmod(2 * d, 10)) for d in digits[1::2]]) % 10
 
 
+def iban(text: str, key: bytes) -> str:
+    """Another account of the same country. Check digits stay as right, or as wrong, as they were."""
+
+    def right(account: str) -> int:
+        return 98 - int("".join(str(int(c, 36)) for c in account + text[:2] + "00")) % 97
+
+    old = text[4:].replace(" ", "")
+    new = in_format(old, [DIGITS, *LETTERS], key, "iban" + text[:2])
+    signs = iter(f"{(right(new) + int(text[2:4]) - right(old)) % 100:02}{new}")
+    return text[:2] + "".join(c if c == " " else next(signs) for c in text[2:])
+
+
 def name(part: str, key: bytes) -> str:
     """Another name: of the same list if it is listed, else of the same sounds and not a listed one."""
     for names in GIVEN_NAMES:
@@ -183,6 +208,10 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
     if kind == "email":
         address, ending = text.rsplit(".", 1)
         return in_format(address, [DIGITS, *LETTERS], key, kind) + "." + ending
+    if kind == "iban":
+        return iban(text, key)
+    if kind == "ipv6":
+        return in_format(text, [HEX], key, kind)
     if kind == "person":
         return re.sub(PART, lambda m: name(m[0], key), text)
     if re.fullmatch("[0-9a-f]{12,}", text):
@@ -202,9 +231,9 @@ def replaced(text: str, key: bytes) -> tuple[str, dict[str, int]]:
 
     def change(found: re.Match) -> str:
         kind = found.lastgroup
-        kinds[kind] += 1
+        kinds["person" if kind == "named" else kind] += 1
         begin = found.start(kind) - found.start()
-        if kind == "person":
+        if kind in ("person", "named"):
             people.update(re.findall(PART, found[kind]))
             return found[0]
         return found[0][:begin] + surrogate(kind, found[kind], key) + found[0][begin + len(found[kind]) :]
@@ -228,7 +257,12 @@ def replacing(key: bytes):
 
 
 def session_key(spark: SparkSession) -> bytes:
-    return spark.conf.get(KEY_SETTING, "unset").encode()
+    """The key that the session sets. Where there is none, one is drawn at random and kept for the session, known to nobody."""
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key:
+        key = secrets.token_hex(32)
+        spark.conf.set(KEY_SETTING, key)
+    return key.encode()
 
 
 def with_surrogates(docs: DataFrame, text_column: str = "text", length_column: str | None = None) -> DataFrame:

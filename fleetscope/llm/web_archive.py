@@ -22,8 +22,7 @@ from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.llm.common import checkpoint_folder, join_groups, range_of, stored, table, whole_text
-from fleetscope.operators.counting import numbered
+from fleetscope.llm.common import block_starts, checkpoint_folder, join_groups, range_of, stored, table, whole_text
 
 #: Records in a shard at least, and the most shards that are made of a table.
 SHARD, SHARDS = 2048, 10_000
@@ -190,9 +189,7 @@ def write_archives(
     marks = join_groups(prints.where("mark IS NOT NULL"), stored(groups.where("copies > 1")), "mark", "copies").where("copies > 1")
 
     # Every so many records by id a shard begins; these ids are few, whatever the size of the table.
-    ranked = numbered(prints.select(F.lit("").alias("all"), "id"), ["all"], ["id"])
-    step = F.greatest(F.lit(shard), F.ceil(F.col("n_last") / SHARDS))
-    starts = sorted({row[0] for row in ranked.where((F.col("n") - 1) % step == 0).select("id").collect()} - {None})
+    starts = [start for start in block_starts(prints, shard, SHARDS) if start is not None]
 
     text = F.coalesce(F.col("id").cast("string"), F.lit(""))
     first = F.coalesce(F.col("first").cast("string"), F.lit(""))
@@ -200,7 +197,7 @@ def write_archives(
     pieces = rows.select("id", text.alias("name"), "url", "payload", none.alias("mark"), none.alias("first")).unionByName(
         marks.select("id", text.alias("name"), none.alias("url"), none.alias("payload"), "mark", first.alias("first")).distinct()
     )
-    placed = pieces.withColumn("shard", range_of(F.col("id"), starts) if starts else F.lit(0))
+    placed = pieces.withColumn("shard", range_of(F.col("id"), F.lit(starts), len(starts)) if starts else F.lit(0))
     ordered = placed.repartitionById(max(len(starts), 1), F.col("shard")).sortWithinPartitions("shard", "id", F.col("mark").desc(), "url", "payload")
     entry = "file string, temporary string, records long, bytes long, sha256 string"
     # Stored, so that no later step writes the files again.
