@@ -96,6 +96,7 @@ JOBS: dict[str, Job] = {
     "image_running_hours": history.image_running_hours,
     "topic_audit": audits.topic_audit,
     "network_endpoint_audit": audits.network_endpoint_audit,
+    "feed_reconciliation": audits.feed_reconciliation,
     "container_mounts_wire": records.container_mounts_wire,
     "container_table_publish": publish.container_table_publish,
 }

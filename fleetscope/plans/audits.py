@@ -9,8 +9,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetscope.functions import json as J
+from fleetscope.functions.keys import split_wire_key
 from fleetscope.operators.latest import latest_snapshots
-from fleetscope.plans.common import ALL_DUMPS, CONTAINER_SNAPSHOTS, NETWORK_SNAPSHOTS, read_dump
+from fleetscope.plans.common import (
+    ALL_DUMPS,
+    CONTAINER_RECORDS,
+    CONTAINER_SNAPSHOTS,
+    IMAGE_EVENTS,
+    NETWORK_SNAPSHOTS,
+    e_text,
+    entities,
+    read_dump,
+    records,
+)
 from fleetscope.schemas import RECORD_ID
 
 #: Offsets that are put in order together. It bounds the rows of one group, whatever a partition holds.
@@ -85,3 +96,24 @@ def network_endpoint_audit(spark: SparkSession, source_dir: str) -> DataFrame:
         .drop("other")
         .join(both, "macaddress", "left_semi")
     )
+
+
+def feed_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Containers that some feeds report and others don't, with how many records of each feed name them.
+
+    Feeds name a container by host and id: snapshots and container records in their fields, image
+    events in their key. Records that name no host or no id are left out.
+    """
+    host, container = split_wire_key(F.col("key"))
+    feeds = {
+        "snapshots": entities(spark, source_dir, CONTAINER_SNAPSHOTS).select(*RECORD_ID, F.col("key").alias("macaddress"), e_text("id").alias("id")),
+        "records": records(spark, source_dir, CONTAINER_RECORDS).select(*RECORD_ID, F.col("key").alias("macaddress"), e_text("id").alias("id")),
+        # Keys write a missing part as the text null.
+        "image_events": read_dump(spark, source_dir, IMAGE_EVENTS).select(
+            *RECORD_ID, F.nullif(host, F.lit("null")).alias("macaddress"), F.nullif(container, F.lit("null")).alias("id")
+        ),
+    }
+    named = reduce(DataFrame.unionByName, (rows.withColumn("feed", F.lit(feed)) for feed, rows in feeds.items()))
+    named = named.where("macaddress IS NOT NULL AND id IS NOT NULL").distinct()
+    counts = named.groupBy("macaddress", "id").agg(*[F.count_if(F.col("feed") == feed).alias(feed) for feed in feeds])
+    return counts.where(F.least(*feeds) == 0)
