@@ -2,8 +2,8 @@
 
 Every partition of the input is a sender. It sends each owner (a range of the 64-bit
 fingerprint space) its sorted fingerprints, Golomb-coded, and gets back a bitmap that says
-which of them occur more than once anywhere. Only the texts behind set bits are shuffled and
-compared byte by byte.
+which of them occur more than once anywhere. A bitmap of bounded size then tells every task which
+texts may have such a fingerprint; only these are shuffled and compared byte by byte.
 """
 
 from __future__ import annotations
@@ -17,11 +17,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.llm.common import stored, table, whole_text
+from fleetscope.llm.common import join_groups, stored, table, whole_text
 
 #: Fingerprints that one owner compares, about.
 PER_OWNER = 1 << 20
 
+#: The bitmap of suspects has so many words of 64 bits (as a power of two), at most, and takes some
+#: 64 MB in an executor. Beyond some ten million suspects, more and more texts without copies pass it
+#: and are shuffled too; the result stays the same.
+WORD_BITS = 20
+
 CODED = "sender int, owner long, n long, width int, quotients binary, remainders binary, repeated binary"
 
 
@@ -89,14 +94,25 @@ def _answer(coded: pd.DataFrame) -> pd.DataFrame:
 
 
 def _suspects(sent: pa.Table, answers: pa.Table, owner_bits: int) -> pa.Table:
-    """The rows of one sender whose fingerprint has its bit set in the owners' answers."""
+    """The fingerprints of one sender that have their bits set in the owners' answers."""
     prints = sent["print"].to_numpy().view(np.uint64)
     values, place = np.unique(prints, return_inverse=True)
     bitmaps = dict(zip(answers["owner"].to_pylist(), answers["answer"].to_pylist(), strict=True))
     copied = np.zeros(len(values), bool)
     for owner, part in _owned(values, owner_bits):
         copied[part] = np.unpackbits(np.frombuffer(bitmaps[owner], np.uint8), count=part.stop - part.start)
-    return sent.filter(pa.array(copied[place])).select(["id"])
+    return pa.table({"print": values[copied].view(np.int64)})
+
+
+def may_be_copies(rows: DataFrame, prints: DataFrame) -> DataFrame:
+    """The ``rows (id, text)`` whose text has one of the fingerprints ``prints (print)``, and few others."""
+    word = F.shiftrightunsigned("print", 64 - WORD_BITS)
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(print, {58 - WORD_BITS}) & 63 AS int))")
+    bitmap = prints.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    hashed = rows.withColumn("print", F.xxhash64("text")).withColumn("at", word).withColumn("bit", bit)
+    # The number of words bounds the bitmap, however many suspects there are.
+    is_set = (F.col("at") == F.col("word")) & (F.col("bits").bitwiseAND(F.col("bit")) != 0)
+    return hashed.join(F.broadcast(bitmap), is_set, "left_semi").select("id", "text")
 
 
 def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -119,22 +135,22 @@ def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
     coded = prints.select("sender", "print").mapInPandas(lambda frames: _send(frames, bits), CODED)
     answers = coded.groupBy("owner").applyInPandas(_answer, "sender int, owner long, answer binary")
-    kind = prints.schema["id"].dataType.simpleString()
     suspects = (
-        prints.select("id", "print", "sender")
+        prints.select("print", "sender")
         .groupBy("sender")
         .cogroup(answers.groupBy("sender"))
-        .applyInArrow(lambda sent, got: _suspects(sent, got, bits), f"id {kind}")
+        .applyInArrow(lambda sent, got: _suspects(sent, got, bits), "print long")
     )
 
     # Grouping by the text itself is the byte comparison; each task first merges its own copies.
-    same = rows.join(suspects.withColumnRenamed("id", "suspect"), F.col("id").eqNullSafe(F.col("suspect")), "left_semi")
     groups = (
-        same.groupBy("text")
+        may_be_copies(rows, suspects)
+        .groupBy("text")
         .agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
+        .where("group_size > 1")
         .select(F.sha2("text", 256).alias("sha"), "keep_id", "group_size")
     )
-    found = prints.select("id", "sha").join(groups, "sha", "left")
+    found = join_groups(prints.select("id", "sha"), stored(groups), "sha", "group_size")
     keep = F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id"))
     return found.select(
         F.col("id").alias(id_column),
