@@ -1,7 +1,9 @@
 """Licences of files: from notices in their own text, else from the nearest directory above.
 
 Whole texts, their blocks, paragraphs, sentences and lines are compared with notices, standard
-headers and licence texts by the cosine of sparse TF-IDF vectors. A licence file speaks for its directory and all below, until a nearer one does.
+headers and licence texts by the cosine of sparse TF-IDF vectors. A template counts only where the
+passage also names the same licence in the same version. A licence file speaks for its directory
+and all below, until a nearer one does.
 """
 
 from __future__ import annotations
@@ -16,27 +18,39 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.llm.common import whole_text
+from fleetscope.llm.common import join_groups, stored, whole_text
 
 #: The least cosine at which a passage counts as a notice.
 LEAST = 0.7
 
 # Usual notices of public licences, by their SPDX identifiers.
 TEMPLATES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0", "SPDX-License-Identifier: Apache-2.0"],
-    "MIT": ["Released under the MIT License", "Licensed under the MIT License", "SPDX-License-Identifier: MIT"],
-    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License", "SPDX-License-Identifier: BSD-3-Clause"],
-    "GPL-2.0": ["Licensed under the GNU General Public License, version 2", "SPDX-License-Identifier: GPL-2.0"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3", "SPDX-License-Identifier: GPL-3.0"],
-    "LGPL-3.0": ["Licensed under the GNU Lesser General Public License, version 3", "SPDX-License-Identifier: LGPL-3.0"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "SPDX-License-Identifier: MPL-2.0"],
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
+    "MIT": ["Released under the MIT License", "Licensed under the MIT License"],
+    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License"],
+    "GPL-2.0": ["Licensed under the GNU General Public License, version 2"],
+    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3"],
+    "LGPL-3.0": ["Licensed under the GNU Lesser General Public License, version 3"],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
 }
 
-TEMPLATES["AGPL-3.0"] = ["Licensed under the GNU Affero General Public License, version 3", "SPDX-License-Identifier: AGPL-3.0"]
-TEMPLATES["LGPL-2.1"] = ["Licensed under the GNU Lesser General Public License, version 2.1", "SPDX-License-Identifier: LGPL-2.1"]
-TEMPLATES["BSD-2-Clause"] = ["Licensed under the BSD 2-Clause License", "SPDX-License-Identifier: BSD-2-Clause"]
+TEMPLATES["CC-BY-SA-4.0"] = ["Licensed under CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"]
+TEMPLATES["CC-BY-ND-4.0"] = ["Licensed under CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"]
+TEMPLATES["CC-BY-NC-SA-4.0"] = ["Licensed under CC BY-NC-SA 4.0", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"]
+TEMPLATES["CC-BY-NC-ND-4.0"] = ["Licensed under CC BY-NC-ND 4.0", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"]
+TEMPLATES["CC0-1.0"] = ["Licensed under CC0 1.0", "Released under the CC0 1.0 Universal Public Domain Dedication License"]
+TEMPLATES["ISC"] = ["Licensed under the ISC License", "Released under the ISC License"]
+TEMPLATES["EPL-2.0"] = [
+    "Licensed under the Eclipse Public License, version 2.0",
+    "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is "
+    "available at https://www.eclipse.org/legal/epl-2.0/",
+]
+TEMPLATES["Unlicense"] = ["Released under the Unlicense"]
+TEMPLATES["AGPL-3.0"] = ["Licensed under the GNU Affero General Public License, version 3"]
+TEMPLATES["LGPL-2.1"] = ["Licensed under the GNU Lesser General Public License, version 2.1"]
+TEMPLATES["BSD-2-Clause"] = ["Licensed under the BSD 2-Clause License"]
 
 # Standard file headers: the paragraph that names the licence, and what follows it.
 TEMPLATES["MPL-2.0"].append(
@@ -73,12 +87,30 @@ for file in sorted(resources("fleetscope.llm").joinpath("licence_texts").iterdir
     TEMPLATES[file.name.removesuffix(".txt")].append(file.read_text(encoding="utf-8"))
 
 #: A passage without any of these is no notice.
-HINTS = ("icen", "ICEN", " CC ", "edistribut", "EDISTRIBUT")
+HINTS = ("icen", "ICEN", " CC ", "edistribut", "EDISTRIBUT", "Permission to use", "unencumbered")
+
+#: A declared identifier, or an expression of several, is taken as it stands.
+DECLARED = re.compile(r"SPDX-License-Identifier:[ \t]*(\(*[A-Za-z0-9][\w.+-]*\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[A-Za-z0-9][\w.+-]*\)*)*)")
+NOT_DECLARED = ("NONE", "NOASSERTION")
+
+#: What a text says it is not licensed under, to the end of the clause.
+DENIED = re.compile(r"(?i)\b(?:not|never|no longer)\W+(?:\w+\W+){0,2}under\b(?:(?!\n\s*\n)[^.,;]|\.(?=\d))*")
+
+# Words that name a licence, and the one that each stands for.
+NAMES = {name: name for name in "apache mit bsd isc gnu lesser affero mozilla eclipse cc cc0 unlicense nc sa nd".split()}
+NAMES |= {"creative": "cc", "noncommercial": "nc", "sharealike": "sa", "noderivatives": "nd", "noderivs": "nd"}
+#: These name a licence only beside another name.
+BESIDE = {"nc": "cc", "sa": "cc", "nd": "cc", "lesser": "gnu"}
+
+VERSION = re.compile(r"v?(\d)(?:\.(\d))?")
+
+#: Words of a notice at most. Longer templates are licence texts, which may name other licences too.
+NOTICE_WORDS = 100
 
 #: The licence of a directory whose licence files match no template.
 UNKNOWN = "unknown"
 
-LICENCE_FILE = r"(?i)^(licen[sc]e|copying|notice)([.-].*)?$"
+LICENCE_FILE = r"(?i)^(licen[sc]e|copying|unlicense)([.-].*)?$"
 
 WORD = re.compile(r"\w+(?:\.\d+)*")
 
@@ -87,6 +119,13 @@ def terms(line: str) -> Counter[str]:
     return Counter(WORD.findall(line.lower()))
 
 
+def named(counts: Counter[str]) -> tuple[frozenset[str], frozenset[str]]:
+    """The licence names and the versions, ``2`` and ``v2.0`` alike, among the terms of a passage."""
+    names = {NAMES[term] for term in counts if term in NAMES}
+    versions = {f"{found[1]}.{found[2] or 0}" for term in counts if (found := VERSION.fullmatch(term))}
+    return frozenset(name for name in names if BESIDE.get(name, name) in names), frozenset(versions)
+
+
 def passages(text: str) -> set[str]:
     """What may be a notice in ``text``: all of it, its blocks between blank lines, their paragraphs, and sentences and lines.
 
@@ -115,7 +154,11 @@ class Notices:
     def __init__(self, documents: int, holding: dict[str, int]):
         self.rarest = math.log(documents + 1) + 1
         self.rarity = {term: math.log((documents + 1) / (holding.get(term, 0) + 1)) + 1 for term in VOCABULARY}
-        self.templates = [(licence, self._unit(terms(notice))) for licence, notices in TEMPLATES.items() for notice in notices]
+        self.templates = [
+            (licence, self._unit(counts), *named(counts), counts.total() > NOTICE_WORDS)
+            for licence, notices in TEMPLATES.items()
+            for counts in map(terms, notices)
+        ]
 
     def _unit(self, counts: Counter[str]) -> dict[str, float]:
         """Terms outside the templates count as the rarest: they only make a line less like any of them."""
@@ -124,11 +167,18 @@ class Notices:
         return {term: x / length for term, x in vector.items()}
 
     def best(self, text: str) -> tuple[str | None, float]:
-        """The licence whose template is closest to any passage of ``text``, if close enough."""
+        """The licence that ``text`` declares by its identifier, else the one whose template is closest to any passage, if close enough."""
+        declared = DECLARED.search(text)
+        if declared and declared[1] not in NOT_DECLARED:
+            return " ".join(declared[1].split()), 1.0
         found = (None, 0.0)
-        for passage in sorted(passages(text)):
-            vector = self._unit(terms(passage))
-            for licence, template in self.templates:
+        for passage in sorted(passages(DENIED.sub(" ", text))):
+            counts = terms(passage)
+            names, versions = named(counts)
+            vector = self._unit(counts)
+            for licence, template, its_names, its_versions, is_long in self.templates:
+                if not (its_names <= names if is_long else its_names == names) or not its_versions <= versions:
+                    continue
                 less, more = sorted((vector, template), key=len)
                 cosine = sum(x * more.get(term, 0.0) for term, x in less.items())
                 if cosine > max(found[1], LEAST):
@@ -153,7 +203,7 @@ def licensed_files(files: DataFrame) -> DataFrame:
     Returns ``path``, ``own_licence`` with its ``cosine`` (null where no passage is a notice),
     ``licence`` and ``licence_from``: the file itself, or the directory it inherits from. If a
     directory has several licence files, the closest notice counts, then the first path; if none
-    of them has a notice, the licence is ``UNKNOWN``. Null
+    of them has a notice, the licence is ``UNKNOWN``. NOTICE files speak for themselves only. Null
     texts are empty; a null path inherits nothing; rows that repeat are returned each time.
     Other columns are not read.
     """
@@ -168,7 +218,7 @@ def licensed_files(files: DataFrame) -> DataFrame:
 
     own = rows.select("path", closest("text").alias("own")).select("path", F.col("own.licence").alias("own_licence"), "own.cosine")
     folder = F.regexp_replace(F.regexp_extract("path", r"^(.*)/[^/]*$", 1), "/+$", "")
-    own = own.withColumn("folder", folder)
+    own = stored(own.withColumn("folder", folder))
     speaks = F.regexp_extract("path", r"([^/]*)$", 1).rlike(LICENCE_FILE)
     order = F.struct(F.when(F.col("own_licence").isNotNull(), -F.col("cosine")).otherwise(0.0), "path")
     said = F.coalesce("own_licence", F.lit(UNKNOWN))
@@ -177,15 +227,15 @@ def licensed_files(files: DataFrame) -> DataFrame:
     parts = F.split("folder", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, F.lit(1), n), "/"))
     nearest = (
-        own.select("folder")
-        .where("folder IS NOT NULL")
-        .distinct()
-        .select("folder", F.explode(F.array_distinct(above)).alias("above"))
+        own.where("folder IS NOT NULL")
+        .groupBy("folder")
+        .agg(F.count("*").alias("files"))
+        .select("folder", "files", F.explode(F.array_distinct(above)).alias("above"))
         .join(spoken, "above")
-        .groupBy(F.col("folder").alias("within"))
+        .groupBy("folder", "files")
         .agg(F.max_by(F.struct("inherited", "above"), F.length("above")).alias("nearest"))
     )
-    found = own.join(nearest, F.col("folder") == F.col("within"), "left")
+    found = join_groups(own, stored(nearest), "folder", "files")
     return found.select(
         "path",
         "own_licence",
