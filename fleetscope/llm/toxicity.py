@@ -1,13 +1,15 @@
 """Toxicity by a weighted lexicon, learned from labelled documents.
 
-Texts are folded first, so that look-alike letters and digits in place of letters don't hide
-a word. An Aho-Corasick automaton finds the lexicon's word beginnings; words and phrases known
+Texts are folded first, so that look-alike letters, accents, spaced-out letters and
+digits in place of letters don't hide a word. An Aho-Corasick automaton finds the lexicon's word beginnings; words and phrases known
 to be harmless are exceptions. The weights found, against the length of the text, give the score.
 """
 
 from __future__ import annotations
 
 import math
+import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -41,14 +43,24 @@ LOOK_ALIKES = dict(
 FOLD = str.maketrans(
     LOOK_ALIKES
     | {chr(c): " " for c in range(128) if not chr(c).isalnum() and chr(c) not in LOOK_ALIKES}
-    | {chr(0xFF41 + i): chr(0x61 + i) for i in range(26)}
+    | {chr(c): None for c in range(0x300, 0x370)}
     | {c: None for c in "­​‌‍⁠﻿"}
 )
 
 
+# Single letters with the same kind of gap between them, three letters or more; with spaces, four.
+SPACED = re.compile(r"(?<!\w)[^\W\d_](?:(?:[.*·-][^\W\d_]){2,}|(?: [^\W\d_]){3,})(?!\w)")
+INNER_MARK = re.compile(r"(?<=[^\W\d_])!(?=[^\W\d_])")
+
+
 def folded(text: str) -> str:
-    """``text`` in lower case with look-alikes replaced, every word after one space."""
-    return f" {' '.join(text.lower().translate(FOLD).split())} "
+    """``text`` in lower case with look-alikes replaced and disguises undone, every word after one space."""
+    if not text.isascii():
+        text = unicodedata.normalize("NFKD", text)
+    text = SPACED.sub(lambda found: re.sub(r"\W", "", found[0]), text.lower())
+    if "!" in text:
+        text = INNER_MARK.sub("i", text)
+    return f" {' '.join(text.translate(FOLD).split())} "
 
 
 def beginnings(text: str) -> set[str]:
