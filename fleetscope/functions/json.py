@@ -76,6 +76,19 @@ def is_number(v: Column | str) -> Column:
     return t.isin(*_NUMBER_TYPES) | t.startswith("DECIMAL")
 
 
+def type_name(v: Column | str) -> Column:
+    """The JSON type of a variant by its own name: string, number, boolean, object, array or null."""
+    t = json_type(v)
+    return (
+        F.when(t == "STRING", "string")
+        .when(t == "BOOLEAN", "boolean")
+        .when(t == "VOID", "null")
+        .when(t.startswith("OBJECT"), "object")
+        .when(t.startswith("ARRAY"), "array")
+        .otherwise("number")
+    )
+
+
 def as_text(v: Column | str) -> Column:
     """JSON string as is, a number or boolean as its JSON text, else NULL."""
     v = _col(v)

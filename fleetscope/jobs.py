@@ -90,13 +90,17 @@ JOBS: dict[str, Job] = {
     "volumes_in_use": insights.volumes_in_use,
     "container_image_changes": insights.container_image_changes,
     "exposed_ports": insights.exposed_ports,
+    "reachable_containers": insights.reachable_containers,
     "container_state_changes": insights.container_state_changes,
     # history, audits and records for others
     "container_history": history.container_history,
     "image_running_hours": history.image_running_hours,
+    "fleet_size_by_day": history.fleet_size_by_day,
+    "image_event_context": history.image_event_context,
     "topic_audit": audits.topic_audit,
     "network_endpoint_audit": audits.network_endpoint_audit,
     "feed_reconciliation": audits.feed_reconciliation,
+    "field_audit": audits.field_audit,
     "container_mounts_wire": records.container_mounts_wire,
     "container_table_publish": publish.container_table_publish,
 }

@@ -98,3 +98,23 @@ def previous_in_order(df: DataFrame, key: str, order: Sequence[str], value: str,
         .withColumn(name, F.when(F.col("_n") % lot == F.lit(1 % lot), F.col("_carried")).otherwise(F.col("_before")))
         .drop("_n", "_n_last", "_lot", "_before", "_carried")
     )
+
+
+def last_known(df: DataFrame, key: str, order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: the last ``value`` that is not NULL among the rows of the same key up to each row, in ``order``.
+
+    This is what an as-of join needs: put both sides in one table, where only one side has a
+    ``value``. The rows are dealt by sorted ranges, so a busy key is shared by many tasks; what
+    a key last had in earlier ranges comes from one small row per range.
+    """
+    rows = in_ranges(df, [key, *order])
+    up_to_here = Window.partitionBy(key, "_range").orderBy("_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ends = rows.groupBy(key, "_range").agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.col("_at"))).alias("_end"))
+    carried = ends.select(key, "_range", F.last("_end", ignorenulls=True).over(earlier).alias("_carried"))
+    return (
+        rows.withColumn("_own", F.last(value, ignorenulls=True).over(up_to_here))
+        .join(carried, [key, "_range"], "left")
+        .withColumn(name, F.coalesce("_own", "_carried"))
+        .drop("_range", "_at", "_own", "_carried")
+    )

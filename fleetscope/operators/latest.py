@@ -35,25 +35,34 @@ def latest_by(
     return df.groupBy(*keys).agg(picked).select(*keys, "_latest.*")
 
 
-def latest_snapshots(records: DataFrame, project: Callable[[Column], Column]) -> DataFrame:
-    """The last valid snapshot of every non-NULL key: ``key``, ``timestamp`` and ``listed``.
+def snapshot_lists(records: DataFrame, project: Callable[[Column], Column], *keep: str) -> DataFrame:
+    """What each snapshot lists: the columns ``keep`` and ``listed``, which is NULL where the value is not a JSON array.
 
-    Valid means that the value is a JSON array, empty arrays included. ``listed`` holds, for each
-    of its JSON-object elements in order, what ``project`` makes of it, with its position as
-    ``pos``. Each value is parsed once and reduced to these fields; they travel through the
-    aggregate, so neither a second parse nor a join is needed, and raw JSON is never shuffled.
+    ``listed`` holds, for each JSON-object element in order, what ``project`` makes of it as
+    ``entity``, with its position as ``pos``; other elements are NULL. Each value is parsed once.
     """
-    parsed = records.select(*RECORD_ORDER, "key", J.parse_array("value").alias("elements"))
+    parsed = records.select(*keep, J.parse_array("value").alias("elements"))
 
     def field(element: Column, pos: Column) -> Column:
         return F.when(J.is_object(element), F.struct(pos.alias("pos"), project(element).alias("entity")))
 
-    listed = parsed.select(*RECORD_ORDER, "key", F.transform("elements", field).alias("listed"))
+    return parsed.select(*keep, F.transform("elements", field).alias("listed"))
+
+
+def latest_snapshots(records: DataFrame, project: Callable[[Column], Column], *within: str) -> DataFrame:
+    """The last valid snapshot of every non-NULL key: ``key``, ``timestamp`` and ``listed`` (see ``snapshot_lists``).
+
+    Valid means that the value is a JSON array, empty arrays included. If columns are named
+    in ``within``, each key has a last snapshot for each of their values. The projected fields
+    travel through the aggregate, so neither a second parse nor a join is needed, and raw JSON
+    is never shuffled.
+    """
+    listed = snapshot_lists(records, project, *RECORD_ORDER, "key", *within)
     snapshot = F.struct("timestamp", "listed")
     # Values that are no snapshots have no place in the order, and thus are never the latest.
     order = F.when(F.col("listed").isNotNull(), F.struct(*RECORD_ORDER))
-    latest = listed.groupBy("key").agg(F.max_by(snapshot, order).alias("latest"))
-    return latest.where("key IS NOT NULL AND latest IS NOT NULL").select("key", "latest.*")
+    latest = listed.groupBy("key", *within).agg(F.max_by(snapshot, order).alias("latest"))
+    return latest.where("key IS NOT NULL AND latest IS NOT NULL").select("key", *within, "latest.*")
 
 
 def latest_listed(records: DataFrame, project: Callable[[Column], Column]) -> DataFrame:

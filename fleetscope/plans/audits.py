@@ -11,18 +11,22 @@ from pyspark.sql import functions as F
 from fleetscope.functions import json as J
 from fleetscope.functions.keys import split_wire_key
 from fleetscope.operators.latest import latest_snapshots
+from fleetscope.operators.snapshots import ENTITY
+from fleetscope.operators.storage import stored
 from fleetscope.plans.common import (
     ALL_DUMPS,
     CONTAINER_RECORDS,
     CONTAINER_SNAPSHOTS,
     IMAGE_EVENTS,
     NETWORK_SNAPSHOTS,
+    VOLUME_SNAPSHOTS,
     e_text,
     entities,
     read_dump,
     records,
 )
 from fleetscope.schemas import RECORD_ID
+from fleetscope.sources.topics import dedupe
 
 #: Offsets that are put in order together. It bounds the rows of one group, whatever a partition holds.
 OFFSETS = 100_000
@@ -117,3 +121,31 @@ def feed_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     named = named.where("macaddress IS NOT NULL AND id IS NOT NULL").distinct()
     counts = named.groupBy("macaddress", "id").agg(*[F.count_if(F.col("feed") == feed).alias(feed) for feed in feeds])
     return counts.where(F.least(*feeds) == 0)
+
+
+def field_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which top-level fields the entities of each topic hold, of which JSON types, how often and when.
+
+    An entity is reduced to its shape, the names and types of its fields. There are few shapes,
+    so the fields are only taken apart after equal shapes have been counted.
+    """
+
+    def shape(entity: Column) -> Column:
+        named = F.map_entries(J.as_object(entity))
+        return F.transform(named, lambda one: F.struct(one["key"].alias("field"), J.type_name(one["value"]).alias("json_type")))
+
+    sources = [entities(spark, source_dir, name) for name in (CONTAINER_SNAPSHOTS, NETWORK_SNAPSHOTS, VOLUME_SNAPSHOTS)]
+    sources.append(records(spark, source_dir, CONTAINER_RECORDS).withColumn("pos", F.lit(0)))
+    shapes = [dedupe(rows.select(*RECORD_ID, "pos", "timestamp", shape(F.col(ENTITY)).alias("shape"))) for rows in sources]
+    span = [F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")]
+    counted = (
+        reduce(DataFrame.unionByName, shapes)
+        .groupBy("topic", "shape")
+        .agg(F.count("*").alias("entities"), F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"))
+    )
+    # A part without a name stands for the entity itself, and so counts the topic's total.
+    entity = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit(None).cast("string").alias("json_type")))
+    parts = counted.select("topic", F.explode(F.concat("shape", entity)).alias("part"), "entities", "first_ts", "last_ts")
+    found = stored(parts.groupBy("topic", "part").agg(F.sum("entities").alias("entities"), *span).select("topic", "part.*", "entities", "first_ts", "last_ts"))
+    totals = found.where("field IS NULL").select("topic", F.col("entities").alias("total"))
+    return found.where("field IS NOT NULL").join(totals, "topic").select("topic", "field", "json_type", "entities", "total", "first_ts", "last_ts")

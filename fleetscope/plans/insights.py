@@ -1,4 +1,4 @@
-"""Inventory questions that combine dumps: volumes in use, image changes, port clashes."""
+"""Inventory questions that combine dumps: volumes in use, image changes, port clashes, reachable containers."""
 
 from __future__ import annotations
 
@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.functions import json as J
-from fleetscope.operators.counting import previous_in_order
+from fleetscope.operators.counting import in_ranges, previous_in_order
+from fleetscope.operators.graph import components, ties_by_shared
+from fleetscope.operators.joins import join_groups
 from fleetscope.operators.latest import RECORD_ORDER, latest_listed, latest_snapshots
+from fleetscope.operators.storage import stored
 from fleetscope.plans.common import (
     CONTAINER_SNAPSHOTS,
     VOLUME_SNAPSHOTS,
@@ -161,3 +164,43 @@ def container_state_changes(spark: SparkSession, source_dir: str) -> DataFrame:
         ).alias("restarts"),
         F.max_by("state", F.struct(*[F.col(c) for c in order])).alias("last_state"),
     )
+
+
+def reachable_containers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of containers joined through common networks or, on one host, common storage, directly or through others.
+
+    Looks at each host's latest valid snapshot. A group is named by its lowest container, and
+    its size says how far an intrusion into any of its containers could spread.
+    """
+
+    def named(text: Column) -> Column:
+        return F.filter(text, lambda one: one.isNotNull() & (one != ""))
+
+    def links(entity: Column) -> Column:
+        networks = J.as_object(J.field(J.field(entity, "networkSettings"), "networks"))
+        joined = F.map_values(F.map_filter(networks, lambda name, network: (name != "none") & J.is_object(network)))
+        mounted = F.filter(J.as_array(J.field(entity, "mounts")), J.is_object)
+        return F.struct(
+            J.text_of(entity, "id").alias("id"),
+            named(F.transform(joined, lambda network: J.string_of(network, "networkID"))).alias("networks"),
+            named(F.transform(mounted, lambda mount: J.string_of(mount, "source"))).alias("sources"),
+        )
+
+    name = ["macaddress", "id"]
+    listed = stored(latest_listed(read_dump(spark, source_dir, CONTAINER_SNAPSHOTS), links).where("id IS NOT NULL"))
+    # Sorted ranges number the containers in the order of their names, so the least number is the lowest name.
+    nodes = in_ranges(listed.select(*name).distinct(), name).select(*name, F.col("_at").alias("node"))
+
+    def shared(values: str, kind: str, host: Column) -> Column:
+        place = F.transform(values, lambda one: F.struct(F.lit(kind).alias("kind"), host.alias("host"), one.alias("name")))
+        return F.coalesce(place, F.array())
+
+    # Networks reach across hosts; storage is shared within one.
+    places = F.concat(shared("networks", "network", F.lit("")), shared("sources", "storage", F.col("macaddress")))
+    members = listed.select(*name, F.explode(places).alias("place")).join(nodes, name).select("place", "node")
+    found = nodes.join(components(ties_by_shared(members, "place", "node")), "node", "left")
+    found = stored(found.select(*name, F.coalesce("component", "node").alias("group")))
+    lowest = F.min(F.struct(*name))
+    groups = found.groupBy("group").agg(F.count("*").alias("group_size"), lowest.alias("lowest"))
+    groups = stored(groups.select("group", "group_size", F.col("lowest.macaddress").alias("group_macaddress"), F.col("lowest.id").alias("group_id")))
+    return join_groups(found, groups, "group", "group_size").select(*name, "group_macaddress", "group_id", "group_size")
