@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.llm.common import sorted_groups, stored, table, whole_text
+from fleetscope.operators.graph import components
 
 SHINGLE = 5
 THRESHOLD = 0.8
@@ -165,27 +166,6 @@ def _verify(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"text_id": ids[tied], "links": links[tied], "tie": [ids[top(k)] for k in tied]})
 
 
-def components(ties: DataFrame) -> DataFrame:
-    """``(node, component)`` for the graph of ``ties (text_id, tie)``; a component is named by its least node.
-
-    Every round sends each node the least name among its neighbours' and then the name of
-    that name, so long chains halve. Rounds are written out, and stop when no name changes.
-    """
-    edges = stored(ties.where("text_id != tie").select(F.col("text_id").alias("a"), F.col("tie").alias("b")).distinct())
-    both = edges.union(edges.select("b", "a"))
-    names = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("name")).withColumnRenamed("a", "node"))
-    while True:
-        sent = both.join(names, F.col("b") == F.col("node")).groupBy("a").agg(F.min("name").alias("heard"))
-        heard = names.join(sent, F.col("node") == F.col("a")).select("node", "name", F.least("name", "heard").alias("next"))
-        further = names.select(F.col("node").alias("via"), F.col("name").alias("beyond"))
-        jumped = stored(
-            heard.join(further, F.col("next") == F.col("via")).select("node", F.col("name").alias("old"), F.least("next", "beyond").alias("name"))
-        )
-        names = jumped.select("node", "name")
-        if jumped.where("old != name").isEmpty():
-            return names.withColumnRenamed("name", "component")
-
-
 def worded(text: Column) -> Column:
     """A digest of the words of ``text``, which is the same for texts that are equal word by word; null if it has none."""
     words = F.trim(F.regexp_replace(F.lower(text), r"(?U)\s+", " "))
@@ -255,7 +235,7 @@ def text_classes(docs: DataFrame, id_column: str, text_column: str) -> DataFrame
     links = verified.groupBy("text_id").agg(F.sum("links").alias("to_others"))
     classes = (
         firsts.join(links, "text_id", "left")
-        .join(components(verified).withColumnRenamed("node", "text_id"), "text_id", "left")
+        .join(components(verified.select(F.col("text_id").alias("a"), F.col("tie").alias("b"))).withColumnRenamed("node", "text_id"), "text_id", "left")
         .select("words", "copies", "first", F.coalesce("to_others", F.lit(0)).alias("to_others"), F.coalesce("component", "text_id").alias("class"))
     )
     sizes = classes.groupBy("class").agg(F.sum("copies").alias("class_size"), F.min(F.struct("first", "words")).alias("least"))
