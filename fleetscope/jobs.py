@@ -108,6 +108,7 @@ JOBS: dict[str, Job] = {
 
 def _stream_starters() -> dict:
     """Streaming jobs by name; each takes (records, output, checkpoint, options)."""
+    from fleetscope.streaming import deliveries
     from fleetscope.streaming import jobs as s
     from fleetscope.streaming import publishing as p
 
@@ -122,6 +123,7 @@ def _stream_starters() -> dict:
         "image_id_counts": lambda r, o, c, kw: s.start_snapshot_image_counts(r, "image_id", o, c, **kw),
         "container_table": lambda r, o, c, kw: s.start_container_table(r, o, c, **kw),
         "network_table": lambda r, o, c, kw: s.start_network_table(r, o, c, **kw),
+        "land_records": lambda r, o, c, kw: deliveries.start_landing(r, o, c, **kw),
         "publish_containers": lambda r, o, c, kw: p.publish_containers(r, o, c, **kw),
         "publish_networks": lambda r, o, c, kw: p.publish_networks(r, o, c, **kw),
         "publish_volumes": lambda r, o, c, kw: p.publish_volumes(r, o, c, **kw),
@@ -140,6 +142,7 @@ STREAMS = [
     "image_counts",
     "image_id_counts",
     "image_name_counts",
+    "land_records",
     "mount_table",
     "network_details",
     "network_table",
