@@ -6,7 +6,7 @@
     python -m fleetscope.jobs tables --source /data/dumps --tables /data/tables --batch-id 7
     python -m fleetscope.jobs quarantine --source /data/dumps --output /data/quarantine
     python -m fleetscope.jobs publish mounts --source /data/dumps --target /data/topics/mounts
-    python -m fleetscope.jobs compact --tables /data/tables
+    python -m fleetscope.jobs compact --tables /data/tables --target /data/tables-2
     python -m fleetscope.jobs stream container_table --landing /landing/container_snapshots \
         --output /data/tables/container_details --checkpoint /chk/container_table [--once]
 
@@ -16,8 +16,8 @@ folder must not exist yet). ``tables`` upserts the container, network and mount
 tables from the snapshot dumps as one batch. ``quarantine`` writes every
 rejected value and element, with its raw text, to ``snapshots/`` and
 ``records/`` under ``--output``. ``publish`` appends (key, value) pairs to a folder, or to a Kafka
-topic if ``--topic`` names one (``--target`` then names the servers). ``compact`` folds each table so that later
-reads skip the batches written before it. ``stream`` starts a streaming job
+topic if ``--topic`` names one (``--target`` then names the servers). ``compact`` writes each table's
+content as a new table of one batch under ``--target``. ``stream`` starts a streaming job
 over a folder where topic record files land (``--once`` processes what is
 there and stops; otherwise it keeps running).
 """
