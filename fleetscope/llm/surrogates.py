Surrogates (op7): search only texts that show a sign of personal data

Symptom: Replacing personal data spends nearly all of its time in Python, also on texts that hold none.
Evidence: One pattern with 17 alternatives is tried at every character; on the small size it took 1013 of 1096 task seconds a GB.
Fix: Arrow first looks for signs that every entity has, in one linear pass over the batch. Only texts with such a sign go through the full pattern. Results stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 625 -> 196 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 50 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5017 -> 836 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 128 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 337 -> 152 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 28 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -17,6 +17,8 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,6 +88,22 @@ FOUND = re.compile(
     rf"""|{PERSON}|(?=[{''.join(sorted({n[0] for names in GIVEN_NAMES for n in names}))}])\b(?P<named>(?:{'|'.join(n for names in GIVEN_NAMES for n in names)})\s{NAME})"""
 )
 
+# A text without any of these signs has no entity. Arrow looks for them in one pass, many times faster than ``FOUND``,
+# which sees more closely. A sign may be looser than its entity, never stricter. Here, \W is all but ASCII letters, digits and _.
+DIGIT = f"[{''.join(filter(str.isdecimal, CHARACTERS))}]"
+CALLED = "|".join([*(t for ts in TITLES.values() for t in ts), *(n for names in GIVEN_NAMES for n in names)])
+SIGNS = "|".join(
+    [
+        "@",
+        r"(?i:password|passwd|pwd|key|secret|token)\W{0,5}[=:]",
+        r"AKIA|gh[oprsu]_|[Bb]earer\W|-----BEGIN\W",
+        r"[0-9A-Fa-f]:[0-9A-Fa-f]{1,4}:",
+        rf"\+{DIGIT}|{DIGIT}-{DIGIT}{{4}}|{DIGIT}\.{DIGIT}{{1,3}}\.{DIGIT}|{DIGIT}(?:[ -]?{DIGIT}){{12}}",
+        rf"[A-Z]{{2}}{DIGIT}{{2}}(?:[A-Z0-9]{{11}}| {DIGIT}{{4}} )",
+        rf"(?:{CALLED})\.?\W[A-Z\x{{80}}-\x{{10FFFF}}]",
+    ]
+)
+
 
 def mixed(values: list[int], sizes: list[int], key: bytes, kind: str, back: bool = False) -> list[int]:
     """A keyed permutation of the lists whose i-th value is below ``sizes[i]``, or its inverse: a Feistel network over even and odd places."""
@@ -245,13 +263,19 @@ def replaced(text: str, key: bytes) -> tuple[str, dict[str, int]]:
     return text, dict(kinds)
 
 
+def with_signs(texts: pd.Series) -> list[bool]:
+    """Which texts may have an entity."""
+    return pc.match_substring_regex(pa.array(texts, pa.string()), SIGNS).to_pylist()
+
+
 def replacing(key: bytes):
     """A function from a text column to a struct of the text with surrogates (``text``) and the counts (``entities``)."""
 
     @F.pandas_udf("text string, entities map<string, int>")
     def change(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.DataFrame([replaced(text, key) for text in texts], columns=["text", "entities"])
+            rows = [replaced(text, key) if signs else (text, {}) for text, signs in zip(texts, with_signs(texts), strict=True)]
+            yield pd.DataFrame(rows, columns=["text", "entities"])
 
     return lambda column: change(whole_text(column))
 
