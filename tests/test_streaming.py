@@ -132,3 +132,28 @@ def test_queries_with_own_checkpoints_share_an_output_folder(spark, scratch):
         _run(spark, landing, lambda s, i=i: jobs.start_volume_details(s, out, f"{scratch}/rejects", f"{scratch}/cp{i}"))
     rows = jobs.read_batches(spark, out, spark.read.parquet(f"{out}/batch_id=0/attempt=*").schema)
     assert sorted(r.volume for r in rows.collect()) == ['{"id":"c0"}', '{"id":"c1"}']
+
+
+def test_snapshot_counts_shuffle_only_the_counted_field(spark, scratch, capsys):
+    landing, source = f"{scratch}/in", f"{scratch}/source"
+    odd = [
+        '[{"image": "web:1", "imageId": "a", "id": 1}, {"image": "web:1"}, {"image": " Web:1 é\\u0000"}, {"image": ""}]',
+        '[{"image": 7}, {"image": 1.50}, {"image": true}, {"image": null}, {"image": ["web:1"]}, {"image": {"a": 1}}, {}, {"image": "x", "image": "y"}]',
+        '["web:1", 3, null, [{"image": "web:1"}], {"imageId": "a", "image": "db:1"}]',
+        *("[]", '{"image": "web:1"}', '[{"image": "web:1"}', '[{"image": "web:1"}] 1', "", None),
+    ]
+    batches = [[(0, i, "k", value) for i, value in enumerate(odd)], [(0, 0, "k", odd[0]), (0, 2, "k", odd[2]), (1, 0, None, odd[0])]]
+    for i, rows in enumerate(batches):
+        write_records(spark, f"{landing}/b={i}", rows)
+        write_records(spark, f"{source}/container_snapshots.parquet/b={i}", rows)
+        for field in ("image", "image_id"):
+            stream = read_topic_stream(spark, f"{landing}/b=*", max_files_per_trigger=1)
+            q = jobs.start_snapshot_image_counts(stream, field, f"{scratch}/{field}", f"{scratch}/cp-{field}")
+            q.awaitTermination()
+            assert q.exception() is None
+    q.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("StreamingDeduplicate") < plan.index("from_json")  # parsed below the shuffle that removes copies
+    for field, batch in (("image", containers.image_name_counts), ("image_id", containers.image_id_counts)):
+        got = sorted(tuple(r) for r in jobs.latest_totals(spark, f"{scratch}/{field}", field).collect())
+        assert len(got) >= 1 and got == sorted(tuple(r) for r in batch(spark, source).collect())
