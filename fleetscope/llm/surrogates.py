Surrogates (op7): ask once for the beginning that kinds of personal data share

Symptom: Texts with personal data still spend most of their search at characters where nothing can begin.
Evidence: Each of 17 alternatives looks behind and ahead for itself at every character. On texts with signs of personal data the search took 829 ns a character.
Fix: Kinds that begin at the start of a word, and those that begin at a few letters, stand in two groups that check this once. Matches stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 625 -> 196 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 50 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5017 -> 836 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 128 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 337 -> 152 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 28 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -66,32 +66,35 @@ CAPITAL = "".join(filter(str.isupper, CHARACTERS))
 MARKS = "".join(c for c in CHARACTERS if unicodedata.category(c) in ("Mn", "Mc"))
 PART = rf"[^\W\d_][\w{MARKS}'-]*"
 NAME = rf"(?![{SMALL}])(?!(?:{'|'.join(OFFICES)})\b)(?:[^\W\d_][\w{MARKS}'-]+|(?![{CAPITAL}])[^\W\d_])"
-PERSON = rf"\b(?P<title>{'|'.join(t for ts in TITLES.values() for t in ts)})\b\.?\s(?P<person>{NAME}(?:\s{NAME})?)"
+CALLED = "|".join([*(t for ts in TITLES.values() for t in ts), *(n for names in GIVEN_NAMES for n in names)])
+INITIALS = "".join(sorted({name[0] for name in CALLED.split("|")}))
+PERSON = rf"(?P<title>{'|'.join(t for ts in TITLES.values() for t in ts)})\b\.?\s(?P<person>{NAME}(?:\s{NAME})?)"
+# Most entities begin either at one of a few letters and signs, or at the start of a word with a digit or capital. Each group
+# asks for that once, so that other places cost two short looks and not one for every kind.
 FOUND = re.compile(
     r"""(?<![\w.+-])(?P<email>[\w.+-]{1,64}+@[\w-]{1,63}+(?:\.[\w-]{1,63}+)+)"""
     # Key words may end a longer name, as in DB_PASSWORD or accessToken, and may stand in quotes.
-    r"""|(?=[apstAPST])(?i:password|passwd|pwd|(?:secret|token|api)(?:[_-]?access)?[_-]?key|secret|token)"""
+    r"""|(?=[abgpstABPST:-])(?:(?i:password|passwd|pwd|(?:secret|token|api)(?:[_-]?access)?[_-]?key|secret|token)"""
     r"""(?:\\?["'])?\s{0,3}[=:]\s{0,3}(?:\\?["'])?"""
     # Code that gets a secret from elsewhere, and names of types, are none.
     r"""(?![A-Za-z_$][A-Za-z_.$]*\(|(?:string|number|boolean|object|undefined|required|optional)(?:[\s"',;|)\]}]|$))"""
     r"""(?P<secret>[^\s"']{5,}[^\s"'\\])"""
-    r"""|\bAKIA(?P<access_key>[0-9A-Z]{16})\b"""
     r"""|gh[oprsu]_(?P<token>[A-Za-z0-9]{20,})\b|[Bb]earer\s(?P<bearer>[\w.~+/-]{16,})"""
     r"""|://(?P<login>[^\s:/@]{1,64}:[^\s/@]{1,128})@"""
-    r"""|-----BEGIN\s(?:[A-Z]+\s){0,3}PRIVATE\sKEY-----(?P<private_key>[^-]{16,})"""
-    r"""|(?=[0-9A-Fa-f]{1,4}:)(?<![\w:.])(?P<ipv6>(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){2,6}(?::[0-9A-Fa-f]{1,4}){1,5})(?![\w:])"""
-    r"""|(?=\d{3}-)(?<![\w-])(?P<social>\d{3}-\d{2}-\d{4})(?![\w-])"""
-    r"""|(?<![\w.])(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?!\.?\w)"""
-    r"""|(?<!\w)(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?![\w-])"""
-    r"""|(?<!\w)(?P<card>\d(?:[ -]?\d){12,18})(?!\w)"""
-    r"""|\b(?P<iban>[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}|(?: \d{4}){3,7}(?: \d{1,3})?))\b"""
-    rf"""|{PERSON}|(?=[{''.join(sorted({n[0] for names in GIVEN_NAMES for n in names}))}])\b(?P<named>(?:{'|'.join(n for names in GIVEN_NAMES for n in names)})\s{NAME})"""
+    r"""|-----BEGIN\s(?:[A-Z]+\s){0,3}PRIVATE\sKEY-----(?P<private_key>[^-]{16,}))"""
+    rf"""|(?<!\w)(?=[\d+(A-Z{INITIALS}]|[a-f][0-9A-Fa-f]{{0,3}}:)(?:AKIA(?P<access_key>[0-9A-Z]{{16}})\b"""
+    r"""|(?=[0-9A-Fa-f]{1,4}:)(?<![:.])(?P<ipv6>(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){2,6}(?::[0-9A-Fa-f]{1,4}){1,5})(?![\w:])"""
+    r"""|(?=\d{3}-)(?<!-)(?P<social>\d{3}-\d{2}-\d{4})(?![\w-])"""
+    r"""|(?<!\.)(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?!\.?\w)"""
+    r"""|(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?![\w-])"""
+    r"""|(?P<card>\d(?:[ -]?\d){12,18})(?!\w)"""
+    r"""|(?P<iban>[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}|(?: \d{4}){3,7}(?: \d{1,3})?))\b"""
+    rf"""|{PERSON}|(?P<named>(?:{'|'.join(n for names in GIVEN_NAMES for n in names)})\s{NAME}))"""
 )
 
 # A text without any of these signs has no entity. Arrow looks for them in one pass, many times faster than ``FOUND``,
 # which sees more closely. A sign may be looser than its entity, never stricter. Here, \W is all but ASCII letters, digits and _.
 DIGIT = f"[{''.join(filter(str.isdecimal, CHARACTERS))}]"
-CALLED = "|".join([*(t for ts in TITLES.values() for t in ts), *(n for names in GIVEN_NAMES for n in names)])
 SIGNS = "|".join(
     [
         "@",
